@@ -177,3 +177,101 @@ def fill_missing_genres(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "fill-genres")
     copy_tables(spark, root, work, ["artists"])
     return Q.fill_missing_genres(spark, work)
+
+
+# ------------------------------------------------------------ feeds and load
+
+
+def _feeds(spark: SparkSession, root: str):
+    from crateflow.sources import feeds as FD
+
+    return (
+        FD.open_feed(spark, root, "playlist_listings"),
+        FD.open_feed(spark, root, "track_pages"),
+        FD.open_feed(spark, root, "artist_lookups"),
+    )
+
+
+def read_playlist_listings(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.sources import feeds as FD
+
+    listings, _, _ = _feeds(spark, root)
+    return FD.playlist_listings(listings)
+
+
+def read_track_pages(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.sources import feeds as FD
+
+    listings, pages, _ = _feeds(spark, root)
+    return FD.track_pages(pages, listings)
+
+
+def read_artist_lookups(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.sources import feeds as FD
+
+    _, _, lookups = _feeds(spark, root)
+    return FD.artist_lookups(lookups)
+
+
+def flatten_track_items(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import normalize as N
+
+    listings, pages, lookups = _feeds(spark, root)
+    return N.flatten_track_items(pages, listings, lookups)
+
+
+def _load_into_copy(spark: SparkSession, root: str, tables: list[str], purpose: str) -> str:
+    """Copy the stored ``tables`` to a fresh folder and load the feeds of ``root`` into it."""
+    from crateflow.plans.load import load_library as run_load
+
+    work = new_work_dir(spark, purpose)
+    copy_tables(spark, root, work, tables)
+    run_load(spark, root, work, tables=tables)
+    return work
+
+
+def _build(spark: SparkSession, root: str, table: str) -> DataFrame:
+    from crateflow.library import read_table
+
+    work = _load_into_copy(spark, root, [table], f"build-{table}")
+    return read_table(spark, work, table)
+
+
+def build_playlists(spark: SparkSession, root: str) -> DataFrame:
+    return _build(spark, root, "playlists")
+
+
+def build_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return _build(spark, root, "tracks")
+
+
+def build_albums(spark: SparkSession, root: str) -> DataFrame:
+    return _build(spark, root, "albums")
+
+
+def build_artists(spark: SparkSession, root: str) -> DataFrame:
+    return _build(spark, root, "artists")
+
+
+def build_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return _build(spark, root, "playlist_tracks")
+
+
+def load_library(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feeds into a copy of the stored library; row counts per table."""
+    from crateflow.plans.load import table_counts
+
+    work = _load_into_copy(spark, root, list(_TABLES), "load")
+    return table_counts(spark, work)
+
+
+def resume_load_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Stop a load after its third table write, restart it; keyed rows per table."""
+    from crateflow.plans.load import resume_load
+
+    work = new_work_dir(spark, "resume")
+    copy_tables(spark, root, work)
+    return resume_load(spark, root, work, stop_after_writes=3)
+
+
+_TABLES = ("artists", "albums", "tracks", "playlists", "playlist_tracks")
