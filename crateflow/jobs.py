@@ -275,3 +275,40 @@ def resume_load_after_stop(spark: SparkSession, root: str) -> DataFrame:
 
 
 _TABLES = ("artists", "albums", "tracks", "playlists", "playlist_tracks")
+
+
+# ------------------------------------------------------------ feed reports
+
+
+def compact_landed_feeds(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import feed_reports as R
+
+    return R.compact_feeds(spark, root, new_work_dir(spark, "compacted-feeds"))
+
+
+def batch_fetch_report(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import feed_reports as R
+
+    listings, pages, lookups = _feeds(spark, root)
+    return R.batch_fetch_report(listings, pages, lookups)
+
+
+def track_popularity_history(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import feed_reports as R
+
+    return R.track_popularity_history(flatten_track_items(spark, root))
+
+
+def playlist_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import feed_reports as R
+
+    listings, pages, _ = _feeds(spark, root)
+    return R.playlist_changes_between_runs(listings, pages, flatten_track_items(spark, root))
+
+
+def feed_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import feed_reports as R
+    from crateflow.plans import normalize as N
+
+    listings, pages, lookups = _feeds(spark, root)
+    return R.feed_growth_by_month(N.flatten_track_items(pages, listings, lookups, keep_artists=True))
