@@ -312,3 +312,56 @@ def feed_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
 
     listings, pages, lookups = _feeds(spark, root)
     return R.feed_growth_by_month(N.flatten_track_items(pages, listings, lookups, keep_artists=True))
+
+
+# ------------------------------------------------------ similarity, sketches
+
+
+def duplicate_recordings(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import similarity as S
+
+    return S.duplicate_recordings(_lib(spark, root))
+
+
+def playlist_overlap(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import similarity as S
+
+    return S.playlist_overlap(_lib(spark, root))
+
+
+def artist_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import similarity as S
+
+    return S.artist_cooccurrence(_lib(spark, root))
+
+
+def similar_playlists_minhash(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import similarity as S
+
+    return S.similar_playlists_minhash(_lib(spark, root))
+
+
+def approx_distinct_artists_per_playlist(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import similarity as S
+
+    return S.approx_distinct_artists_per_playlist(_lib(spark, root))
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import similarity as S
+
+    return S.approx_duration_quantiles(_lib(spark, root))
+
+
+def approx_top_featured_artists(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import similarity as S
+
+    _, _, lookups = _feeds(spark, root)
+    return S.top_featured_artists(lookups)
+
+
+def exploration_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the standard analyses under a fresh folder; row count per analysis."""
+    from crateflow.plans.report import exploration_report as run_report
+
+    return run_report(spark, _lib(spark, root), new_work_dir(spark, "exploration"))
