@@ -365,3 +365,25 @@ def exploration_report(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans.report import exploration_report as run_report
 
     return run_report(spark, _lib(spark, root), new_work_dir(spark, "exploration"))
+
+
+# ------------------------------------------------------------------ graph
+
+
+def _credited_items(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import normalize as N
+
+    listings, pages, lookups = _feeds(spark, root)
+    return N.flatten_track_items(pages, listings, lookups, keep_artists=True)
+
+
+def artist_components(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import graph as G
+
+    return G.artist_components(_credited_items(spark, root))
+
+
+def artist_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import graph as G
+
+    return G.artist_pagerank(_credited_items(spark, root))
