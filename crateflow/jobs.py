@@ -387,3 +387,19 @@ def artist_pagerank(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import graph as G
 
     return G.artist_pagerank(_credited_items(spark, root))
+
+
+# ----------------------------------------------------------------- models
+
+
+def recommend_tracks(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import learn as ML
+
+    lib = _lib(spark, root)
+    return ML.recommend_tracks(ML.membership_pairs(lib), ML.track_artists(lib))
+
+
+def predict_missing_explicit(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import learn as ML
+
+    return ML.predict_missing_explicit(_lib(spark, root))
