@@ -403,3 +403,32 @@ def predict_missing_explicit(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import learn as ML
 
     return ML.predict_missing_explicit(_lib(spark, root))
+
+
+# -------------------------------------------------------------- streaming
+
+
+def stream_hourly_fetch_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Pages, failed pages and items per fetch hour, drained from the track pages stream."""
+    from crateflow.sources.feeds import feed_path
+    from crateflow.streaming import feed_stats as FS
+
+    return FS.hourly_fetch_volume(spark, feed_path(root, "track_pages"), new_work_dir(spark, "hourly-volume"))
+
+
+def stream_playlist_membership_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tracks and runs per playlist, kept current as track pages stream in."""
+    from crateflow.sources.feeds import feed_path, open_feed
+    from crateflow.streaming import feed_stats as FS
+
+    listings = open_feed(spark, root, "playlist_listings")
+    return FS.membership_counts(
+        spark, feed_path(root, "track_pages"), listings, new_work_dir(spark, "membership-counts")
+    )
+
+
+def stream_load_library(spark: SparkSession, root: str) -> DataFrame:
+    """The library load driven by the three feeds read as streams; row counts per table."""
+    from crateflow.streaming import load as SL
+
+    return SL.stream_load(spark, root, root, new_work_dir(spark, "stream-load"))

@@ -26,10 +26,11 @@ def arrival_order() -> list[Column]:
     return [F.col(c).asc() for c in ARRIVAL]
 
 
-def usable_track(track: str = "item.track") -> Column:
+def usable_track(track: str | Column = "item.track") -> Column:
     """A track that is present and has at least one non-null field."""
-    any_field = reduce(lambda a, b: a | b, [F.col(f"{track}.{f}").isNotNull() for f in _TRACK_FIELDS])
-    return F.col(track).isNotNull() & any_field
+    col = F.col(track) if isinstance(track, str) else track
+    any_field = reduce(lambda a, b: a | b, [col.getField(f).isNotNull() for f in _TRACK_FIELDS])
+    return col.isNotNull() & any_field
 
 
 def exploded_items(pages: DataFrame, listings: DataFrame, max_playlists: int = 30) -> DataFrame:
