@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crateflow.functions.columns import genre_list
 from crateflow.library import Library
+from crateflow.operators.first_wins import first_per_key
 
 
 # ------------------------------------------------------------ recommend
@@ -114,12 +115,17 @@ def recommend_tracks(
 
 
 def track_artists(lib: Library) -> DataFrame:
-    """Stored track IDs with the artist of their album."""
+    """Stored track IDs with the artist of their album, one artist per track.
+
+    Where repeated track or album keys give a track several artists, the
+    smallest artist ID stands for it.
+    """
     return (
         lib.tracks.filter(F.col("track_id").isNotNull())
         .select("track_id", "album_id")
         .join(lib.albums.filter(F.col("album_id").isNotNull()).select("album_id", "artist_id"), "album_id")
-        .select("track_id", "artist_id")
+        .groupBy("track_id")
+        .agg(F.min("artist_id").alias("artist_id"))
     )
 
 
@@ -127,15 +133,30 @@ def track_artists(lib: Library) -> DataFrame:
 
 
 def _track_tokens(lib: Library, use_words: bool = True) -> DataFrame:
-    """Stored tracks with one token array of name words, album, artist and genres."""
-    albums = lib.albums.filter(F.col("album_id").isNotNull()).select("album_id", "artist_id")
-    artists = lib.artists.filter(F.col("artist_id").isNotNull()).select("artist_id", "genres")
-    t = (
+    """Stored tracks with one token array of name words, album, artist and genres.
+
+    One row per track ID and label state: a track ID stored both with and
+    without a flag yields a labelled row and an unlabelled one. Repeated
+    album and artist keys are reduced to one row each before joining, so
+    no track fans out.
+    """
+    albums = (
+        lib.albums.filter(F.col("album_id").isNotNull())
+        .groupBy("album_id")
+        .agg(F.min("artist_id").alias("artist_id"))
+    )
+    artists = (
+        lib.artists.filter(F.col("artist_id").isNotNull()).groupBy("artist_id").agg(F.max("genres").alias("genres"))
+    )
+    tracks = first_per_key(
         lib.tracks.filter(F.col("track_id").isNotNull())
         .select("track_id", "name", "album_id", "explicit", "popularity")
-        .join(albums, "album_id", "left")
-        .join(artists, "artist_id", "left")
-    )
+        .withColumn("_unlabelled", F.col("explicit").isNull()),
+        ["track_id", "_unlabelled"],
+        [F.col("explicit").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("album_id").asc_nulls_last(),
+         F.col("popularity").asc_nulls_last()],
+    ).drop("_unlabelled")
+    t = tracks.join(albums, "album_id", "left").join(artists, "artist_id", "left")
     words = F.filter(F.split(F.lower(F.coalesce("name", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     genres = F.coalesce(genre_list(F.col("genres")), F.array().cast("array<string>"))
     # Single words of the genre names ("hip", "hop", "trap") carry across artists.
