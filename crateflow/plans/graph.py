@@ -115,9 +115,15 @@ def weighted_pagerank(
     """Stationary PageRank over symmetric weights ``(a, b, w)``.
 
     rank(a) = (1 - d) / N + d * sum_b rank(b) * w(a, b) / W(b). Iterates
-    until no rank moves by more than ``tol`` relative to it; with d = 0.85
-    the remaining error is then below 6 * tol relative. Mass held by nodes
-    whose links carry no weight is spread evenly, so ranks sum to 1.
+    until no rank moves by more than ``tol`` relative to it in one step;
+    with d = 0.85 the remaining error is then below 6 * tol relative. Mass
+    held by nodes whose links carry no weight is spread evenly, so ranks
+    sum to 1.
+
+    Each step is a join of the transition weights with the ranks and a
+    grouped sum, cut from earlier steps by a checkpoint. One aggregate per
+    step yields both the largest change and the dangling mass that the
+    next step spreads.
     """
     n = nodes.count()
     if n == 0:
@@ -125,27 +131,35 @@ def weighted_pagerank(
     out_w = weights.groupBy("b").agg(F.sum("w").alias("wb"))
     trans = weights.join(out_w, "b").select("a", "b", (F.col("w") / F.col("wb")).alias("p")).checkpoint()
     base = (1.0 - damping) / n
-    ranks = nodes.select("artist_id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = (
+        nodes.join(out_w.withColumnRenamed("b", "artist_id"), "artist_id", "left")
+        .select("artist_id", F.col("wb").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
+        .checkpoint()
+    )
+    dangling_mass = float(ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0)
     for _ in range(max_iter):
         flow = (
             trans.join(ranks.select(F.col("artist_id").alias("b"), "rank"), "b")
             .groupBy("a")
             .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
+            .withColumnRenamed("a", "artist_id")
         )
+        new_rank = F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))
         step = (
-            ranks.select("artist_id", F.col("rank").alias("old"))
-            .join(flow.withColumnRenamed("a", "artist_id"), "artist_id", "left")
-            .select("artist_id", "old", F.coalesce("inflow", F.lit(0.0)).alias("inflow"))
+            ranks.select("artist_id", "dangling", F.col("rank").alias("old"))
+            .join(flow, "artist_id", "left")
+            .select("artist_id", "dangling", "old", new_rank.alias("rank"))
             .checkpoint()
         )
-        total_in = step.agg(F.sum("inflow")).first()[0] or 0.0
-        leak = max(0.0, 1.0 - total_in) / n
-        new_rank = F.lit(base) + F.lit(damping) * (F.col("inflow") + F.lit(leak))
-        delta = step.agg(F.max(F.abs(new_rank - F.col("old")) / new_rank)).first()[0]
-        ranks = step.select("artist_id", new_rank.alias("rank"))
-        if delta is not None and delta < tol:
+        stats = step.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("dm"),
+        ).first()
+        ranks = step.drop("old")
+        dangling_mass = float(stats["dm"] or 0.0)
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
-    return ranks
+    return ranks.select("artist_id", "rank")
 
 
 def artist_pagerank(items: DataFrame, damping: float = 0.85) -> DataFrame:
