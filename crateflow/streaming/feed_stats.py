@@ -9,7 +9,7 @@
 * :func:`membership_counts` keeps, per playlist, the distinct tracks and
   runs seen on kept pages. Whether a page is kept depends on the pages
   before it, which may land later, so each micro-batch stores its pages
-  durably (partitioned by run) and re-decides only the (run, playlist)
+  durably (in folders of consecutive runs) and re-decides only the (run, playlist)
   chains it touched, reading just those runs back. Keeping a page is
   monotone: a page that joins the unbroken prefix of its chain never
   leaves it, so re-deciding a chain only ever adds pairs.
@@ -109,28 +109,38 @@ def membership_counts(
     work: str,
     max_playlists: int = 30,
     max_files_per_trigger: int | None = None,
+    runs_per_folder: int = 64,
 ) -> DataFrame:
     """Drain the track pages at ``pages_path``; return distinct tracks and runs per playlist.
 
     ``listings`` (a batch DataFrame) decides which playlists each run keeps.
+    Stored pages are grouped in folders of ``runs_per_folder`` consecutive
+    runs; pages land roughly in run order, so a micro-batch touches few.
     """
     seen = f"{work}/pages"
     kept_listing = feeds.playlist_listings(listings, max_playlists).select("batch_id", "playlist_id").distinct()
+    block = F.floor(F.col("batch_id") / F.lit(runs_per_folder)).cast("bigint")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        new = compact_pages(feeds.drop_redeliveries(df, "track_pages")).join(
-            kept_listing, ["batch_id", "playlist_id"], "left_semi"
+        new = (
+            compact_pages(feeds.drop_redeliveries(df, "track_pages"))
+            .join(kept_listing, ["batch_id", "playlist_id"], "left_semi")
+            .withColumn("run_block", block)
+            .persist()
         )
         # Appends may repeat on a replay; copies of a page are identical
-        # and kept_pages keeps one per page number.
-        new.write.mode("append").partitionBy("batch_id").parquet(seen)
-        touched = new.select("batch_id", "playlist_id").distinct()
-        stored = spark.read.parquet(seen).join(touched, ["batch_id", "playlist_id"], "left_semi")
-        kept = feeds.kept_pages(stored, touched)
+        # and kept_pages keeps one per page number. One file per folder of
+        # consecutive runs keeps the file count low.
+        new.repartition("run_block").write.mode("append").partitionBy("run_block").parquet(seen)
+        touched = new.select("run_block", "batch_id", "playlist_id").distinct()
+        # Joining on the folder column lets Spark read only touched folders.
+        stored = spark.read.parquet(seen).join(touched, ["run_block", "batch_id", "playlist_id"], "left_semi")
+        kept = feeds.kept_pages(stored.drop("run_block"), touched)
         pairs = kept.select("playlist_id", F.explode("payload.track_ids").alias("track_id")).distinct()
         runs = kept.filter(F.col("payload.usable_items") > 0).select("playlist_id", "batch_id").distinct()
         pairs.write.mode("overwrite").parquet(f"{work}/tracks/mb={batch_id}")
         runs.write.mode("overwrite").parquet(f"{work}/runs/mb={batch_id}")
+        new.unpersist()
 
     drain(feed_stream(spark, pages_path, "track_pages", max_files_per_trigger), handle, f"{work}/_checkpoint")
     return current_membership_counts(spark, work)
