@@ -1,15 +1,21 @@
-"""Counting co-occurring pairs without gathering any group into one task.
+"""Counting co-occurring pairs exactly without pairing every member of a group.
 
-Pairs are produced by a self-join on the shared key, so each group's pairs
-are generated inside the join and spread over many tasks; adaptive skew
-handling splits the partitions of hot keys. Members that cannot reach the
-threshold are pruned before the join, and the pair counts are reduced with
-a map-side partial aggregate before their shuffle.
+A pair of members sharing at least ``t`` groups is found by prefix
+filtering, as in exact set-similarity joins. Order all groups by size,
+largest last, and keep for each member only its *prefix*: its groups
+without its ``t - 1`` largest. Two members sharing ``t`` groups share a
+group in their prefixes, so joining prefixes on the group proposes every
+qualifying pair. The largest groups (the shared editorial playlist, the
+artist on a tenth of all items) sit at the end of every member's order,
+so they never pair their members. Each proposed pair is then verified by
+expanding the smaller member's groups and counting those the other member
+holds: a join with a fan-out bounded by one member's set, never by a
+group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,22 +28,56 @@ def pair_counts(
 ) -> DataFrame:
     """Pairs of members sharing at least ``min_count`` distinct groups.
 
-    ``memberships`` holds (group, member) rows; duplicates are ignored.
-    Returns ``{prefix}_a < {prefix}_b`` in binary string order with
-    ``shared`` = number of distinct groups holding both.
+    ``memberships`` holds (group, member) rows; duplicates and nulls are
+    ignored. Returns ``{prefix}_a < {prefix}_b`` in binary string order
+    with ``shared`` = number of distinct groups holding both.
     """
-    distinct = memberships.select(group_col, member_col).filter(
-        F.col(group_col).isNotNull() & F.col(member_col).isNotNull()
-    ).distinct()
-    # A member in fewer than ``min_count`` groups can reach no pair; a
-    # group with a single remaining member forms no pair.
-    eligible = distinct.groupBy(member_col).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_count)
-    kept = distinct.join(eligible.select(member_col), member_col, "left_semi")
-    left = kept.select(F.col(group_col).alias("_g"), F.col(member_col).alias(f"{prefix}_a"))
-    right = kept.select(F.col(group_col).alias("_g"), F.col(member_col).alias(f"{prefix}_b"))
-    pairs = left.join(right, "_g").filter(F.col(f"{prefix}_a") < F.col(f"{prefix}_b"))
+    if min_count < 1:
+        raise ValueError("min_count must be at least 1")
+    g, m = "_g", "_m"
+    distinct = (
+        memberships.select(F.col(group_col).alias(g), F.col(member_col).alias(m))
+        .filter(F.col(g).isNotNull() & F.col(m).isNotNull())
+        .distinct()
+    )
+    member_sizes = distinct.groupBy(m).agg(F.count(F.lit(1)).alias("_ms"))
+    # A member in fewer than ``min_count`` groups can reach no pair.
+    eligible = distinct.join(member_sizes.filter(F.col("_ms") >= min_count), m).checkpoint()
+    group_sizes = eligible.groupBy(g).agg(F.count(F.lit(1)).alias("_gs"))
+
+    # Each member's groups from largest to smallest; the first t - 1 are
+    # left out of its prefix.
+    order = Window.partitionBy(m).orderBy(F.col("_gs").desc(), F.col(g).desc())
+    prefixes = (
+        eligible.join(group_sizes, g)
+        .withColumn("_pos", F.row_number().over(order))
+        .filter(F.col("_pos") >= min_count)
+        .select(g, m)
+    )
+    left = prefixes.select(g, F.col(m).alias("_x"))
+    right = prefixes.select(g, F.col(m).alias("_y"))
+    candidates = left.join(right, g).filter(F.col("_x") < F.col("_y")).select("_x", "_y").distinct()
+
+    # Verify from the smaller side: expand its groups, keep those the
+    # other member holds, count.
+    sizes = member_sizes.select(m, "_ms")
+    oriented = (
+        candidates.join(sizes.select(F.col(m).alias("_x"), F.col("_ms").alias("_nx")), "_x")
+        .join(sizes.select(F.col(m).alias("_y"), F.col("_ms").alias("_ny")), "_y")
+        .select(
+            "_x",
+            "_y",
+            F.when((F.col("_nx") < F.col("_ny")) | ((F.col("_nx") == F.col("_ny")) & (F.col("_x") < F.col("_y"))),
+                   F.col("_x")).otherwise(F.col("_y")).alias("_small"),
+        )
+        .select("_x", "_y", "_small", F.when(F.col("_small") == F.col("_x"), F.col("_y")).otherwise(F.col("_x")).alias("_big"))
+    )
+    held = eligible.select(g, m)
+    expanded = oriented.join(held.select(F.col(m).alias("_small"), g), "_small")
+    shared = expanded.join(held.select(F.col(m).alias("_big"), g), ["_big", g], "left_semi")
     return (
-        pairs.groupBy(f"{prefix}_a", f"{prefix}_b")
+        shared.groupBy("_x", "_y")
         .agg(F.count(F.lit(1)).alias("shared"))
         .filter(F.col("shared") >= min_count)
+        .select(F.col("_x").alias(f"{prefix}_a"), F.col("_y").alias(f"{prefix}_b"), "shared")
     )
