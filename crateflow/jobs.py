@@ -299,6 +299,20 @@ def track_popularity_history(spark: SparkSession, root: str) -> DataFrame:
     return R.track_popularity_history(flatten_track_items(spark, root))
 
 
+def artist_genre_drift(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import feed_reports as R
+
+    _, _, lookups = _feeds(spark, root)
+    return R.artist_genre_drift(lookups)
+
+
+def playlist_rename_history(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import feed_reports as R
+
+    listings, _, _ = _feeds(spark, root)
+    return R.playlist_rename_history(listings)
+
+
 def playlist_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import feed_reports as R
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crateflow import schemas
 from crateflow.plans import normalize
+from crateflow.operators.first_wins import first_per_key
 from crateflow.sources import feeds
 
 
@@ -309,3 +310,114 @@ FROM tc FULL OUTER JOIN ac ON tc.month = ac.month
 
 
 FEED_GROWTH_BY_MONTH_SQL = _growth_sql()
+
+
+# ------------------------------------------------------ genre drift
+
+
+def artist_genre_drift(lookups: DataFrame) -> DataFrame:
+    """Changes of each artist's genre list between the runs that looked it up.
+
+    Each run's first lookup of an artist is the one a load would store;
+    failed lookups are skipped, so a change is always between two lists
+    the service returned. A row is a run whose list (as stored text)
+    differs from the artist's previous successful lookup, with the genres
+    it added and dropped, sorted. The window runs per artist over its
+    runs, one row per run, never over its items.
+    """
+    firsts = first_per_key(
+        lookups.filter(F.col("artist_id").isNotNull()), ["batch_id", "artist_id"], [F.col("seq").asc()]
+    ).filter(F.col("payload").isNotNull())
+    genres = F.filter(F.coalesce(F.col("payload.genres"), F.array().cast("array<string>")), lambda g: g.isNotNull())
+    listed = firsts.select(
+        "artist_id",
+        "batch_id",
+        F.coalesce(F.array_join(F.col("payload.genres"), ","), F.lit("")).alias("genres"),
+        genres.alias("_list"),
+    )
+    w = Window.partitionBy("artist_id").orderBy("batch_id")
+    paired = listed.select(
+        "*",
+        F.lag("batch_id").over(w).alias("previous_batch_id"),
+        F.lag("genres").over(w).alias("previous_genres"),
+        F.lag("_list").over(w).alias("_prev_list"),
+    )
+    return paired.filter(F.col("previous_batch_id").isNotNull() & (F.col("genres") != F.col("previous_genres"))).select(
+        "artist_id",
+        "batch_id",
+        "previous_batch_id",
+        "previous_genres",
+        "genres",
+        F.array_sort(F.array_except("_list", "_prev_list")).alias("genres_added"),
+        F.array_sort(F.array_except("_prev_list", "_list")).alias("genres_removed"),
+    )
+
+
+ARTIST_GENRE_DRIFT_SQL = """
+WITH f AS (
+  SELECT batch_id, artist_id, payload
+  FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, artist_id ORDER BY seq) AS rn
+        FROM artist_lookups WHERE artist_id IS NOT NULL) x
+  WHERE rn = 1 AND payload IS NOT NULL
+),
+l AS (
+  SELECT artist_id, batch_id, coalesce(array_to_string(payload.genres, ','), '') AS genres,
+         list_filter(coalesce(payload.genres, []::VARCHAR[]), lambda g: g IS NOT NULL) AS lst
+  FROM f
+),
+p AS (
+  SELECT *, lag(batch_id) OVER w AS previous_batch_id, lag(genres) OVER w AS previous_genres, lag(lst) OVER w AS prev_lst
+  FROM l WINDOW w AS (PARTITION BY artist_id ORDER BY batch_id)
+)
+SELECT artist_id, batch_id, previous_batch_id, previous_genres, genres,
+       list_sort(list_distinct(list_filter(lst, lambda g: NOT list_contains(prev_lst, g)))) AS genres_added,
+       list_sort(list_distinct(list_filter(prev_lst, lambda g: NOT list_contains(lst, g)))) AS genres_removed
+FROM p
+WHERE previous_batch_id IS NOT NULL AND genres <> previous_genres
+"""
+
+
+# ---------------------------------------------------- playlist renames
+
+
+def playlist_rename_history(listings: DataFrame, max_playlists: int = 30) -> DataFrame:
+    """Runs in which a kept playlist carried a different name than in its previous run.
+
+    Names are compared exactly (case, spaces and accents count) and a null
+    name differs from any text. A playlist listed twice in one run takes
+    the name at its first position. The window runs per playlist over its
+    runs, one row per run.
+    """
+    kept = feeds.playlist_listings(listings, max_playlists)
+    per_run = first_per_key(kept, ["playlist_id", "batch_id"], [F.col("playlist_pos").asc()])
+    w = Window.partitionBy("playlist_id").orderBy("batch_id")
+    paired = per_run.select(
+        "playlist_id",
+        "batch_id",
+        "name",
+        F.lag("batch_id").over(w).alias("previous_batch_id"),
+        F.lag("name").over(w).alias("previous_name"),
+    )
+    return paired.filter(
+        F.col("previous_batch_id").isNotNull() & ~F.col("name").eqNullSafe(F.col("previous_name"))
+    ).select("playlist_id", "batch_id", "previous_batch_id", "previous_name", "name")
+
+
+def _rename_sql() -> str:
+    return f"""
+WITH k AS (
+  SELECT playlist_id, batch_id, name
+  FROM (SELECT *, row_number() OVER (PARTITION BY playlist_id, batch_id ORDER BY playlist_pos) AS rn
+        FROM ({feeds.READ_PLAYLIST_LISTINGS_SQL}) x) y
+  WHERE rn = 1
+),
+p AS (
+  SELECT *, lag(batch_id) OVER w AS previous_batch_id, lag(name) OVER w AS previous_name
+  FROM k WINDOW w AS (PARTITION BY playlist_id ORDER BY batch_id)
+)
+SELECT playlist_id, batch_id, previous_batch_id, previous_name, name
+FROM p WHERE previous_batch_id IS NOT NULL AND name IS DISTINCT FROM previous_name
+"""
+
+
+PLAYLIST_RENAME_HISTORY_SQL = _rename_sql()
