@@ -2,8 +2,8 @@
 
 Each feed is drained by its own streaming query whose micro-batches are
 staged durably under ``work/landed/<feed>/mb=<batch id>`` (a replay
-rewrites its own folder). After each micro-batch of track pages, and once
-more at the end, the tables are refreshed: the rows a load offers are
+rewrites its own folder). After each micro-batch of track pages, and at
+the end if rows were staged since, the tables are refreshed: the rows a load offers are
 derived from everything staged so far and the new keys are chosen
 first-write-wins by arrival tuple against the stored tables, exactly as
 the batch load chooses them. Deriving from all staged rows is what lets a
@@ -95,16 +95,26 @@ def stream_load(
     its first unfinished micro-batch.
     """
 
+    # A marker says whether rows were staged after the last published
+    # refresh; it is kept with the staged rows, so it survives a stop.
+    pending = f"{work}/PENDING"
+
     def stage(feed: str, refresh_after: bool):
         def handle(df: DataFrame, batch_id: int) -> None:
+            files.write_text(spark, pending, "1")
             feeds.drop_redeliveries(df, feed).write.mode("overwrite").parquet(f"{work}/landed/{feed}/mb={batch_id}")
             if refresh_after and batch_id % refresh_every == 0:
                 refresh(spark, root, work, f"{feed}-{batch_id}", max_playlists)
+                files.write_text(spark, pending, "0")
 
         return handle
 
     for feed in FEED_ORDER:
         stream = feed_stream(spark, feeds.feed_path(landing, feed), feed, max_files_per_trigger)
         drain(stream, stage(feed, feed == "track_pages"), f"{work}/_checkpoints/{feed}")
-    refresh(spark, root, work, "final", max_playlists)
+    # Listings and lookups drain before pages, so a refresh after the last
+    # page micro-batch has already seen every staged row.
+    if files.read_text(spark, pending) != "0" or files.read_text(spark, f"{work}/CURRENT") is None:
+        refresh(spark, root, work, "final", max_playlists)
+        files.write_text(spark, pending, "0")
     return library_counts(current_library(spark, root, work))

@@ -103,3 +103,25 @@ def test_stream_load_ends_where_the_batch_load_ends(spark, small, tmp_path):
     con = duck(small)
     for table, sql in builds.items():
         assert_same_rows(lib.table(table), con, sql)
+
+
+def test_stream_load_resumes_after_rows_staged_without_a_refresh(spark, small, tmp_path):
+    landing = tmp_path / "landing"
+    parts = {feed: _land_in_parts(spark, small, feed, landing, parts=2) for feed in
+             ("playlist_listings", "artist_lookups", "track_pages")}
+    for feed in ("playlist_listings", "artist_lookups", "track_pages"):
+        _copy(parts[feed][:1])
+    work = str(tmp_path / "work")
+    SL.stream_load(spark, str(landing), small, work, max_files_per_trigger=1)
+    # Only listings and lookups land next: no page micro-batch refreshes,
+    # so the final refresh must pick them up.
+    _copy(parts["playlist_listings"][1:])
+    _copy(parts["artist_lookups"][1:])
+    SL.stream_load(spark, str(landing), small, work, max_files_per_trigger=1)
+    _copy(parts["track_pages"][1:])
+    counts = SL.stream_load(spark, str(landing), small, work, max_files_per_trigger=1)
+    assert_same_rows(counts, duck(small), LOAD_LIBRARY_SQL)
+    con = duck(small)
+    lib = SL.current_library(spark, small, work)
+    assert_same_rows(lib.table("artists"), con, N.BUILD_ARTISTS_SQL)
+    assert_same_rows(lib.table("playlists"), con, N.BUILD_PLAYLISTS_SQL)
