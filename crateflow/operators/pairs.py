@@ -41,8 +41,10 @@ def pair_counts(
         .distinct()
     )
     member_sizes = distinct.groupBy(m).agg(F.count(F.lit(1)).alias("_ms"))
-    # A member in fewer than ``min_count`` groups can reach no pair.
-    eligible = distinct.join(member_sizes.filter(F.col("_ms") >= min_count), m).checkpoint()
+    # A member in fewer than ``min_count`` groups can reach no pair. The
+    # eligible memberships feed four branches of the plan, so they are
+    # cached (memory and disk; a lost block is recomputed from lineage).
+    eligible = distinct.join(member_sizes.filter(F.col("_ms") >= min_count), m).persist()
     group_sizes = eligible.groupBy(g).agg(F.count(F.lit(1)).alias("_gs"))
 
     # Each member's groups from largest to smallest; the first t - 1 are
