@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from conftest import duck
+from support import duck
 
 from crateflow import jobs
 

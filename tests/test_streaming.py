@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pathlib
 
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from crateflow.plans import normalize as N
