@@ -90,3 +90,52 @@ def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n
         .filter(F.col(pos_col) <= n)
         .withColumn(pos_col, F.col(pos_col).cast("bigint"))
     )
+
+
+# Largest histogram of values that is broadcast to every task.
+_BROADCAST_VALUES = 1_000_000
+
+
+def tie_hash(key: str) -> Column:
+    """The tie-break used with :func:`numbered_top`: a 64-bit hash of ``key``."""
+    return F.xxhash64(F.col(key))
+
+
+def numbered_top(df: DataFrame, value: str, key: str, limit: int, rank_col: str = "r", bucket_rows: int = 200_000) -> DataFrame:
+    """The ``limit`` rows with the highest ``value``, numbered 1.. in order.
+
+    Order is ``value`` descending, then :func:`tie_hash` of ``key``, then
+    ``key``; ``key`` must be unique. No task sees more than about
+    ``bucket_rows`` rows of one value, however many rows share it:
+
+    * a histogram of ``value`` gives each value its count; values whose
+      count exceeds ``bucket_rows`` are split into sub-buckets by ranges of
+      the tie hash (a monotone cut, so the order is kept);
+    * offsets come from a running sum over the non-empty (value,
+      sub-bucket) cells, a table far smaller than the input;
+    * rows are numbered inside each needed cell and shifted by its offset.
+
+    The histogram is broadcast only when it has at most a million values;
+    beyond that it is joined by a shuffle.
+    """
+    h = tie_hash(key)
+    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_hv"))
+    hist = hist.select(value, F.greatest(F.lit(1), F.ceil(F.col("_hv") / F.lit(bucket_rows))).cast("bigint").alias("_s"))
+    if hist.count() <= _BROADCAST_VALUES:
+        hist = F.broadcast(hist)
+    # Map the signed hash onto [0, 1) and cut it into _s equal ranges.
+    unit = (h.cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
+    sub = F.least(F.floor(unit * F.col("_s")), F.col("_s") - 1).cast("bigint")
+    tagged = df.join(hist, value).select("*", h.alias("_h")).withColumn("_sub", sub).drop("_s")
+    cells = tagged.groupBy(value, "_sub").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(F.col(value).desc(), F.col("_sub").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = cells.select(value, "_sub", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")).filter(
+        F.col("_off") < limit
+    )
+    inner = Window.partitionBy(value, "_sub").orderBy(F.col("_h").asc(), F.col(key).asc())
+    return (
+        tagged.join(offsets, [value, "_sub"])
+        .withColumn(rank_col, (F.col("_off") + F.row_number().over(inner)).cast("bigint"))
+        .filter(F.col(rank_col) <= limit)
+        .drop("_h", "_sub", "_off")
+    )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crateflow.functions.columns import genre_list
 from crateflow.library import Library
 from crateflow.operators.first_wins import first_per_key
+from crateflow.operators.ranking import numbered_top, tie_hash
 
 
 # ------------------------------------------------------------ recommend
@@ -71,21 +72,21 @@ def recommend_tracks(
     n_p = held.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n"))
     aff = held.join(ta, "track_id").groupBy("playlist_id", "artist_id").agg(F.count(F.lit(1)).alias("m")).checkpoint()
 
-    # The most held tracks, as deep as the largest playlist's request: a
-    # top-k (per-partition top then merge), so at most that many rows meet.
+    # The most held tracks, numbered as deep as the largest playlist's
+    # request, in parallel over value ranges: no task sees them all.
     top_need = n_p.select("playlist_id", _size_class(F.col("n") + 1).alias("c")).checkpoint()
     max_c = top_need.agg(F.max("c")).first()[0] or 0
-    ranked_top = pop.orderBy(F.col("pop").desc(), F.col("track_id").asc()).limit(k + (1 << int(max_c)))
-    ranked = ranked_top.select(
-        "track_id", F.row_number().over(Window.orderBy(F.col("pop").desc(), F.col("track_id").asc())).alias("r")
-    )
+    ranked = numbered_top(pop, "pop", "track_id", k + (1 << int(max_c))).select("track_id", "r")
     glob = top_need.select("playlist_id", F.explode(F.sequence(F.lit(1), F.lit(k) + _pow2(F.col("c")))).alias("r"))
     cand_glob = glob.join(ranked, "r").select("playlist_id", "track_id")
 
     # Per-artist ranking, limited to the deepest request any playlist makes.
     max_m = aff.agg(F.max("m")).first()[0] or 0
     depth = k + (1 << int(max_m).bit_length())
-    wa = Window.partitionBy("artist_id").orderBy(F.col("pop").desc(), F.col("track_id").asc())
+    # Ties everywhere fall to the same order as in numbered_top.
+    wa = Window.partitionBy("artist_id").orderBy(
+        F.col("pop").desc(), tie_hash("track_id").asc(), F.col("track_id").asc()
+    )
     by_artist = (
         pop_a.filter(F.col("artist_id").isNotNull())
         .select("artist_id", "track_id", F.row_number().over(wa).alias("r"))
@@ -106,7 +107,9 @@ def recommend_tracks(
             (F.log1p("pop") + F.lit(affinity_weight) * F.log1p(F.coalesce("m", F.lit(0)))).alias("score"),
         )
     )
-    w = Window.partitionBy("playlist_id").orderBy(F.col("score").desc(), F.col("track_id").asc())
+    w = Window.partitionBy("playlist_id").orderBy(
+        F.col("score").desc(), tie_hash("track_id").asc(), F.col("track_id").asc()
+    )
     return (
         scored.withColumn("position", F.row_number().over(w).cast("bigint"))
         .filter(F.col("position") <= k)
