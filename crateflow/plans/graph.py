@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crateflow.session import checkpoint_dir
+from crateflow.operators.components import component_roots
+from crateflow.session import stored
 
 
 def _credit_lists(items: DataFrame) -> DataFrame:
@@ -40,52 +41,13 @@ def _star_edges(items: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("x").alias("u"), F.col("y").alias("v")).unionByName(
-        edges.select(F.col("y").alias("u"), F.col("x").alias("v"))
-    )
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return both.join(low, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("x"), F.col("m").alias("y")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    # Edges are stored with x > y; each edge is handled at its larger end x.
-    low = edges.groupBy("x").agg(F.min("y").alias("m"))
-    j = edges.join(low, "x")
-    moved = j.select(F.when(F.col("y") == F.col("m"), F.col("x")).otherwise(F.col("y")).alias("x"), F.col("m").alias("y"))
-    return moved.distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(artist_id, component_id)`` with component_id the smallest ID reachable.
-
-    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
-    every component into a star around its smallest node in a logarithmic
-    number of rounds. ``edges`` holds ``(x, y)`` with ``x > y``.
-    """
-    ckpt = checkpoint_dir(nodes.sparkSession)
-    cur = edges.checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(cur)).checkpoint()
-        # Converged when every edge points from a leaf to a root: no x has
-        # two parents and no parent is itself a child.
-        many = nxt.groupBy("x").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") > 1).limit(1).count()
-        chained = nxt.select(F.col("y").alias("x")).join(nxt.select("x"), "x", "left_semi").limit(1).count()
-        cur = nxt
-        if many == 0 and chained == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds (checkpoints under {ckpt})")
-    parent = cur.select(F.col("x").alias("artist_id"), F.col("y").alias("component_id"))
-    return nodes.join(parent, "artist_id", "left").select(
-        "artist_id", F.coalesce("component_id", "artist_id").alias("component_id")
-    )
-
-
 def artist_components(items: DataFrame) -> DataFrame:
     """Every credited artist with its component's smallest ID and size."""
     nodes = credited_artists(items)
-    comp = connected_components(nodes, _star_edges(items))
+    roots = component_roots(_star_edges(items)).withColumnRenamed("node", "artist_id")
+    comp = nodes.join(roots, "artist_id", "left").select(
+        "artist_id", F.coalesce("component", "artist_id").alias("component_id")
+    )
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component_id").select("artist_id", "component_id", "component_size")
 
@@ -121,7 +83,7 @@ def weighted_pagerank(
     sum to 1.
 
     Each step is a join of the transition weights with the ranks and a
-    grouped sum, cut from earlier steps by a checkpoint. One aggregate per
+    grouped sum, stored in the shared folder. One aggregate per
     step yields both the largest change and the dangling mass that the
     next step spreads.
     """
@@ -129,12 +91,12 @@ def weighted_pagerank(
     if n == 0:
         return nodes.select("artist_id", F.lit(None).cast("double").alias("rank"))
     out_w = weights.groupBy("b").agg(F.sum("w").alias("wb"))
-    trans = weights.join(out_w, "b").select("a", "b", (F.col("w") / F.col("wb")).alias("p")).checkpoint()
+    trans = stored(weights.join(out_w, "b").select("a", "b", (F.col("w") / F.col("wb")).alias("p")), "transitions")
     base = (1.0 - damping) / n
-    ranks = (
+    ranks = stored(
         nodes.join(out_w.withColumnRenamed("b", "artist_id"), "artist_id", "left")
-        .select("artist_id", F.col("wb").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank"))
-        .checkpoint()
+        .select("artist_id", F.col("wb").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank")),
+        "ranks",
     )
     dangling_mass = float(ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0)
     for _ in range(max_iter):
@@ -145,11 +107,11 @@ def weighted_pagerank(
             .withColumnRenamed("a", "artist_id")
         )
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))
-        step = (
+        step = stored(
             ranks.select("artist_id", "dangling", F.col("rank").alias("old"))
             .join(flow, "artist_id", "left")
-            .select("artist_id", "dangling", "old", new_rank.alias("rank"))
-            .checkpoint()
+            .select("artist_id", "dangling", "old", new_rank.alias("rank")),
+            "ranks",
         )
         stats = step.agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
@@ -158,8 +120,8 @@ def weighted_pagerank(
         ranks = step.drop("old")
         dangling_mass = float(stats["dm"] or 0.0)
         if stats["delta"] is not None and stats["delta"] < tol:
-            break
-    return ranks.select("artist_id", "rank")
+            return ranks.select("artist_id", "rank")
+    raise RuntimeError(f"ranks did not settle in {max_iter} steps")
 
 
 def artist_pagerank(items: DataFrame, damping: float = 0.85) -> DataFrame:

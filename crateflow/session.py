@@ -8,9 +8,11 @@ executor never takes written state with it.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on; a cluster's own values win where already set.
 RECOMMENDED_CONF: dict[str, str] = {
@@ -35,19 +37,32 @@ def build_session(master: str | None = None, app_name: str = "crateflow", **conf
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Raises when neither ``spark.checkpoint.dir`` nor the context's checkpoint
-    folder is set: writing to a machine-local folder on a cluster would lose
-    data with the executor that wrote it.
+    A session with a local master may run without the setting; it then gets a
+    temporary folder of its own. On a cluster a missing setting raises: data
+    written to a machine-local folder is lost with the executor that wrote it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can read and write")
-    spark.sparkContext.setCheckpointDir(path)
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can read and write")
+        path = tempfile.mkdtemp(prefix="crateflow-")
+        spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint folder for one run of one job."""
     return f"{checkpoint_dir(spark)}/crateflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Cuts the lineage at the cost of one write. Unlike ``DataFrame.checkpoint``
+    it runs the plan once, and columns can still be pruned when it is read.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
