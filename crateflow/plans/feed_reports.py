@@ -89,10 +89,10 @@ def batch_fetch_report(listings: DataFrame, pages: DataFrame, lookups: DataFrame
     pages_kept = kept_pg.groupBy("batch_id").agg(F.count(F.lit(1)).alias("pages_kept"))
     entries = normalize.exploded_items(pages, listings, max_playlists)
     usable = normalize.usable_track()
-    items = entries.groupBy("batch_id").agg(
-        F.count_if(usable).alias("items_kept"),
-        F.count_if(~F.coalesce(usable, F.lit(False))).alias("items_skipped"),
-    )
+    items = entries.filter(usable).groupBy("batch_id").agg(F.count(F.lit(1)).alias("items_kept"))
+    # Counted by page: a playlist that is listed twice in a run has its pages once.
+    unusable = F.filter("payload.items", lambda item: ~F.coalesce(normalize.usable_track(item["track"]), F.lit(False)))
+    skipped = kept_pg.groupBy("batch_id").agg(F.sum(F.size(F.coalesce(unusable, F.array()))).alias("items_skipped"))
     failed_lookups = (
         feeds.drop_redeliveries(lookups, "artist_lookups")
         .filter(F.col("payload").isNull())
@@ -100,7 +100,7 @@ def batch_fetch_report(listings: DataFrame, pages: DataFrame, lookups: DataFrame
         .agg(F.count(F.lit(1)).alias("lookups_failed"))
     )
     report = runs
-    for part in (kept, landed, pages_kept, items, failed_lookups):
+    for part in (kept, landed, pages_kept, items, skipped, failed_lookups):
         report = report.join(part, "batch_id", "left")
     return report.select(
         "batch_id",
@@ -275,7 +275,8 @@ def feed_growth_by_month(items: DataFrame) -> DataFrame:
 
     ``items`` must carry ``fetched_at`` (flattened with ``keep_artists``).
     """
-    month = F.date_format(F.col("first_seen"), "yyyy-MM")
+    zone = items.sparkSession.conf.get("spark.sql.session.timeZone")
+    month = F.date_format(F.to_utc_timestamp("first_seen", zone), "yyyy-MM")
 
     def firsts(col: str, out: str) -> DataFrame:
         return (

@@ -34,8 +34,11 @@ def create_tables(spark: SparkSession, root: str) -> None:
 
 
 def copy_tables(spark: SparkSession, src_root: str, dst_root: str, tables: list[str] | None = None) -> None:
-    """Copy library tables to another root with a distributed read and write."""
+    """Copy the library tables that exist to another root."""
     for name in tables or list(schemas.TABLE_SCHEMAS):
+        restore_if_interrupted(spark, src_root, name)
+        if not files.path_exists(spark, table_path(src_root, name)):
+            continue
         read_table(spark, src_root, name).write.mode("errorifexists").parquet(table_path(dst_root, name))
 
 

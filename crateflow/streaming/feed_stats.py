@@ -134,7 +134,8 @@ def membership_counts(
         new.repartition("run_block").write.mode("append").partitionBy("run_block").parquet(seen)
         touched = new.select("run_block", "batch_id", "playlist_id").distinct()
         # Joining on the folder column lets Spark read only touched folders.
-        stored = spark.read.parquet(seen).join(touched, ["run_block", "batch_id", "playlist_id"], "left_semi")
+        # A first batch without kept pages leaves nothing to infer a schema from.
+        stored = spark.read.schema(new.schema).parquet(seen).join(touched, ["run_block", "batch_id", "playlist_id"], "left_semi")
         kept = feeds.kept_pages(stored.drop("run_block"), touched)
         pairs = kept.select("playlist_id", F.explode("payload.track_ids").alias("track_id")).distinct()
         runs = kept.filter(F.col("payload.usable_items") > 0).select("playlist_id", "batch_id").distinct()
