@@ -46,29 +46,3 @@ def exploration_report(spark: SparkSession, lib: Library, out_dir: str) -> DataF
             )
         )
     return reduce(DataFrame.unionByName, parts)
-
-
-def _report_sql() -> str:
-    names = {
-        "playlist_sizes": A.PLAYLIST_SIZES_SQL,
-        "top_tracks": A.TOP_TRACKS_SQL,
-        "artist_popularity_tiers": A.ARTIST_POPULARITY_TIERS_SQL,
-        "playlist_diversity": A.PLAYLIST_DIVERSITY_SQL,
-        "playlist_avg_duration": A.PLAYLIST_AVG_DURATION_SQL,
-        "playlist_explicit_share": A.PLAYLIST_EXPLICIT_SHARE_SQL,
-        "most_featured_artists": A.MOST_FEATURED_ARTISTS_SQL,
-        "artist_popularity_rank": A.ARTIST_POPULARITY_RANK_SQL,
-        "album_release_sequence": A.ALBUM_RELEASE_SEQUENCE_SQL,
-        "playlist_size_categories": A.PLAYLIST_SIZE_CATEGORIES_SQL,
-        "album_release_years": A.ALBUM_RELEASE_YEARS_SQL,
-        "track_playlist_counts": A.TRACK_PLAYLIST_COUNTS_SQL,
-        "unnamed_tracks": Q.UNNAMED_TRACKS_SQL,
-        "missing_genre_count": Q.MISSING_GENRE_COUNT_SQL,
-    }
-    return "\nUNION ALL\n".join(
-        f"SELECT '{n}' AS analysis, (SELECT count(*) FROM ({sql}) q_{i})::BIGINT AS row_count"
-        for i, (n, sql) in enumerate(names.items())
-    )
-
-
-EXPLORATION_REPORT_SQL = _report_sql()
