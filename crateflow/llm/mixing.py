@@ -10,16 +10,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crateflow.session import stored
 
 DOMAINS = ("good", "poor", "toxic")
+SIGNS = b"#*$%&|<>!"
+CAPITALS = bytes(range(65, 91))
+#: Turns ASCII punctuation into spaces.
+SIGNS_TO_SPACE = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def label_domain() -> Column:
@@ -27,45 +30,104 @@ def label_domain() -> Column:
     return F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 0)
 
 
+def text_words(text: str | None) -> tuple[int, set[bytes]]:
+    """How many words a text has, and which, with marks for how much of it is signs and capitals."""
+    raw = (text or "").encode()
+    words = raw.lower().translate(SIGNS_TO_SPACE).split()
+    found = {*words}
+    if raw:
+        for mark, chars in ((b"#signs", SIGNS), (b"#capitals", CAPITALS)):
+            if level := min(5, 20 * (len(raw) - len(raw.translate(None, chars))) // len(raw)):
+                found.add(mark + b"%d" % level)
+    return len(words), found
+
+
 @dataclass
 class DomainModel:
-    """Gives domain probabilities; without a classifier, all documents belong to ``only``."""
+    """Logistic regression on which words a text holds; the last row of ``weights`` stands for any text."""
 
-    classifier: PipelineModel | None
-    only: int = 0
+    index: dict[bytes, int]
+    weights: np.ndarray
+
+    def shares(self, words: set[bytes]) -> np.ndarray:
+        rows = [self.index[w] for w in words if w in self.index]
+        score = self.weights[rows].sum(axis=0) + self.weights[-1]
+        score = np.exp(score - score.max())
+        return score / score.sum()
 
     def posteriors(self, docs: DataFrame) -> DataFrame:
-        """``docs`` inside the column ``doc``, with ``mass`` (tokens) and ``shares`` by domain."""
-        texts = docs.select(F.struct("*").alias("doc"), F.coalesce("text", F.lit("")).alias("_text"))
-        if self.classifier is None:
-            shares = F.array(*(F.lit(float(k == self.only)) for k in range(len(DOMAINS))))
-            return texts.select("doc", F.size(F.split(F.trim("_text"), r"\s+")).cast("double").alias("mass"), shares.alias("shares"))
-        found = vector_to_array("_share")
-        padded = F.array(*(F.coalesce(F.get(found, F.lit(k)), F.lit(0.0)) for k in range(len(DOMAINS))))
-        return self.classifier.transform(texts).select("doc", F.size("_tokens").cast("double").alias("mass"), padded.alias("shares"))
+        """``docs`` inside the column ``doc``, with ``mass`` (words) and ``shares`` by domain."""
+
+        @F.pandas_udf("mass double, shares array<double>")
+        def of(texts: pd.Series) -> pd.DataFrame:
+            found = [text_words(t) for t in texts]
+            return pd.DataFrame({"mass": [float(n) for n, _ in found], "shares": [self.shares(words) for _, words in found]})
+
+        return docs.select(F.struct("*").alias("doc"), of("text").alias("found")).select("doc", "found.*")
+
+
+def fit_sparse(rows: list[np.ndarray], labels: np.ndarray, width: int, penalty: float = 5e-4, steps: int = 300) -> np.ndarray:
+    """Weights of a multinomial logistic regression that uses few words.
+
+    Accelerated proximal gradient descent on the likelihood with an absolute
+    penalty. ``rows`` lists the columns that are 1; the last column always is,
+    and carries no penalty.
+    """
+    columns = np.concatenate([np.append(r, width) for r in rows]).astype(np.int64)
+    sizes = np.array([len(r) + 1 for r in rows])
+    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(rows)), sizes)
+    truth = np.eye(len(DOMAINS))[labels]
+
+    def across(weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(weights[columns], starts)
+
+    def down(values: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(columns, v[owner], width + 1) for v in values.T], axis=1)
+
+    # The largest curvature, by power iteration.
+    probe = np.ones((width + 1, 1))
+    for _ in range(12):
+        probe = down(across(probe))
+        top = np.linalg.norm(probe)
+        probe /= top
+    rate = 1.8 * len(rows) / top
+    weights = ahead = np.zeros((width + 1, len(DOMAINS)))
+    for step in range(steps):
+        score = across(ahead)
+        score = np.exp(score - score.max(axis=1, keepdims=True))
+        moved = ahead - rate * down(score / score.sum(axis=1, keepdims=True) - truth) / len(rows)
+        moved[:-1] = np.sign(moved[:-1]) * np.maximum(0, np.abs(moved[:-1]) - rate * penalty)
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    return weights
 
 
 def train_domain_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 8000, min_docs: int = 5) -> DomainModel:
-    """Fits a sparse logistic regression on which words a text holds.
+    """Fits the classifier on at most ``sample_docs`` labelled documents, the same ones in every run.
 
-    Trains on at most ``sample_docs`` labelled documents, the same ones in
-    every run, and on words that ``min_docs`` of them hold. Labels with nulls
-    are left out. With fewer than two domains there is nothing to tell apart.
+    It uses words that ``min_docs`` of them hold. Labels with nulls are left
+    out. A domain without labels gets next to no share; without any labels all
+    domains get equal ones.
     """
-    known = labels.select("doc_id", label_domain().cast("double").alias("_label")).dropna().dropDuplicates(["doc_id"])
+    known = labels.select("doc_id", label_domain().alias("label")).dropna().dropDuplicates(["doc_id"])
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    rows = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")).join(F.broadcast(sample), "doc_id"), "labelled")
-    present = sorted(int(r[0]) for r in rows.select("_label").distinct().collect())
-    if len(present) < 2:
-        return DomainModel(None, *present)
-    # Words, and runs of signs between them.
-    split = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"\p{L}+|[^\p{L}\s]+", gaps=False, toLowercase=True)
-    words = CountVectorizer(inputCol="_tokens", outputCol="_words", binary=True, minDF=float(min_docs))
-    regression = LogisticRegression(
-        featuresCol="_words", labelCol="_label", probabilityCol="_share", rawPredictionCol="_raw", predictionCol="_domain",
-        family="multinomial", elasticNetParam=1.0, regParam=5e-4, standardization=False, maxIter=80,
-    )
-    return DomainModel(Pipeline(stages=[split, words, regression]).fit(rows))
+
+    @F.pandas_udf("array<binary>")
+    def words(texts: pd.Series) -> pd.Series:
+        return pd.Series([[*text_words(t)[1]] for t in texts], dtype=object)
+
+    held = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", words("text").alias("words"))
+    held = stored(held, "labelled")
+    common = held.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).filter(F.col("n") >= min_docs)
+    index = {bytes(r.word): k for k, r in enumerate(common.select("word").orderBy("word").collect())}
+
+    @F.pandas_udf("array<int>")
+    def columns(lists: pd.Series) -> pd.Series:
+        return pd.Series([[index[w] for w in words if w in index] for words in lists], dtype=object)
+
+    rows = held.select("label", columns("words").alias("columns")).toPandas()
+    if rows.empty:
+        return DomainModel({}, np.zeros((1, len(DOMAINS))))
+    return DomainModel(index, fit_sparse([np.asarray(r, np.int64) for r in rows["columns"]], rows["label"].to_numpy(int), len(index)))
 
 
 @dataclass
@@ -77,12 +139,20 @@ class MixPlan:
     steps: list[list[float]] = field(default_factory=list)
 
     def rate(self, shares: str | Column = "shares") -> Column:
+        """The rate of a document with these shares, by all steps taken so far."""
         if not self.steps:
             return F.lit(1.0)
-        shares = F.col(shares) if isinstance(shares, str) else shares
-        history = F.array(*(F.array(*map(F.lit, step)) for step in self.steps))
-        moved = lambda rate, step: rate - sum(shares[k] * step[k] for k in range(len(self.targets)))
-        return F.aggregate(history, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), moved(rate, step)))
+        steps = np.array(self.steps)
+
+        @F.arrow_udf("double")
+        def of(rows: pa.Array) -> pa.Array:
+            moves = rows.flatten().to_numpy().reshape(-1, steps.shape[1]) @ steps.T
+            rates = np.ones(len(moves))
+            for move in moves.T:
+                rates = np.maximum(0.0, rates - move)
+            return pa.array(rates)
+
+        return of(shares)
 
 
 def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int = 60, tolerance: float = 1e-3) -> MixPlan:
@@ -101,7 +171,8 @@ def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int =
     shares = [weights.get(d, 0.0) / whole for d in DOMAINS]
 
     def totals(rate: Column) -> list[float]:
-        row = posteriors.select(*(F.coalesce(F.sum(rate * F.col("mass") * F.col("shares")[k]), F.lit(0.0)) for k in range(n))).first()
+        used = posteriors.select((rate * F.col("mass")).alias("used"), "shares")
+        row = used.agg(*(F.coalesce(F.sum(F.col("used") * F.col("shares")[k]), F.lit(0.0)) for k in range(n))).first()
         return [float(x) for x in row]
 
     have = totals(F.lit(1.0))
