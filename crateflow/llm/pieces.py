@@ -11,6 +11,7 @@ out otherwise. Exactly one path per word survives: the one merging yields.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -19,14 +20,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: A word with the spaces before it. No piece crosses the start of the next one, nor a line end.
-UNIT = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+LETTER = r"[^\W\d_]"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1) << 60
+#: Leaves 20 bits of a hash, by which most substrings that are no piece are told at once.
+FILTER_SHIFT = np.uint64(44)
 #: Slots for remembered answers on neighbouring pieces; a power of two.
 PAIR_SLOTS = 1 << 20
 #: Words whose pieces a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+#: Texts that are encoded together, which bounds a task's memory.
+BLOCK_TEXTS = 1000
+
+
+def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Splits a text where no piece can reach across.
+
+    That is before the spaces in front of a word, at line ends, and between a
+    letter and a sign that follows a letter in none of the ``pieces``.
+    """
+    joined = {m[1] for p in pieces for m in re.finditer(f"(?<={LETTER})([^\\w{SPACE}])", p)}
+    free = "".join(re.escape(c) for c in map(chr, range(33, 127)) if not c.isalnum() and c != "_" and c not in joined)
+    if not free:
+        return re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
+    return re.compile(f"{SPACE}*[^{SPACE}\n](?:[^{SPACE}\n{free}]|(?<!{LETTER})[{free}])*|{SPACE}+|\n")
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -71,11 +88,15 @@ class PieceModel:
         for p, i in reached:
             by_length.setdefault(len(p), []).append((p, i))
         self.tables = {}
+        self.likely = np.zeros(1 << 20, bool)
         for length, found in by_length.items():
             keys = _prefix_hashes(_codes([p for p, _ in found]))[-1]
             order = np.argsort(keys)
             self.tables[length] = keys[order], np.array([i for _, i in found], np.int64)[order]
-        self.forget()
+            self.likely[(keys >> FILTER_SHIFT).astype(np.int64)] = True
+        self.unit = unit_pattern(p for p, _ in reached)
+        self.known: dict[str, bytes] = {}
+        self.slots: np.ndarray | None = None
 
     @staticmethod
     def _halves(piece: str, rank: dict[str, int]) -> tuple[str, str] | None:
@@ -88,10 +109,6 @@ class PieceModel:
             parts[best : best + 2] = [parts[best] + parts[best + 1]]
         return parts[0], parts[1]
 
-    def forget(self) -> None:
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.slots: np.ndarray | None = None
-
     def __getstate__(self) -> dict:
         return self.__dict__ | {"known": {}, "slots": None}
 
@@ -131,8 +148,8 @@ class PieceModel:
             self.slots[slot[new]] = held[new]
         return (held & 1).astype(bool)
 
-    def search(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Piece IDs of words of one length."""
+    def search(self, words: list[str]) -> list[bytes]:
+        """Piece IDs of words of one length, as 32-bit numbers."""
         codes = _codes(words)
         n, length = codes.shape
         hashes = _prefix_hashes(codes)
@@ -144,50 +161,66 @@ class PieceModel:
                 if start < 0:
                     continue
                 probe = hashes[end] - hashes[start] * powers[size]
+                hit = np.flatnonzero(self.likely[(probe >> FILTER_SHIFT).astype(np.int64)])
+                if start:
+                    hit = hit[last[start, hit] >= 0]
+                if not len(hit):
+                    continue
+                probe = probe[hit]
                 where = np.minimum(np.searchsorted(keys, probe), len(keys) - 1)
-                hit = np.flatnonzero(keys[where] == probe)
-                piece = ids[where[hit]]
+                found = keys[where] == probe
+                hit, piece = hit[found], ids[where[found]]
                 if start:
-                    before = last[start, hit]
-                    follows = before >= 0
-                    follows[follows] = self.may_follow(before[follows], piece[follows])
+                    follows = self.may_follow(last[start, hit], piece)
                     hit, piece = hit[follows], piece[follows]
                 better = size > back[end, hit]
                 last[end, hit[better]], back[end, hit[better]] = piece[better], size
             # A character without a piece of its own merges with nothing.
-            single_keys, _ = self.tables[1]
-            probe = hashes[end] - hashes[end - 1] * powers[1]
-            lone = single_keys[np.minimum(np.searchsorted(single_keys, probe), len(single_keys) - 1)] != probe
-            last[end, lone], back[end, lone] = self.unspelt, 1
-        found: list[list[int]] = [[] for _ in words]
-        at, rows = np.full(n, length), np.arange(n)
+            lone = np.flatnonzero(last[end] < 0)
+            if len(lone):
+                single_keys, _ = self.tables[1]
+                probe = (hashes[end] - hashes[end - 1] * powers[1])[lone]
+                lone = lone[single_keys[np.minimum(np.searchsorted(single_keys, probe), len(single_keys) - 1)] != probe]
+                last[end, lone], back[end, lone] = self.unspelt, 1
+        at, rows, steps = np.full(n, length), np.arange(n), []
         while len(rows):
-            for row, piece, end in zip(rows.tolist(), last[at, rows].tolist(), at.tolist(), strict=True):
-                if piece == self.unspelt:
-                    spelt = [self.byte_ids[b] for b in words[row][end - 1].encode()] if self.byte_ids else [self.unknown_id]
-                    found[row].extend(reversed(spelt))
-                else:
-                    found[row].append(piece)
+            steps.append((rows, last[at, rows], at))
             at = at - back[at, rows]
-            at, rows = at[at > 0], rows[at > 0]
-        return [tuple(reversed(x)) for x in found]
-
-    def encode(self, texts: list[str | None]) -> list[list[int] | None]:
-        """Piece IDs of each text: none for an empty one, None for None."""
+            rows, at = rows[at > 0], at[at > 0]
+        row, piece, end = (np.concatenate(x) for x in zip(*steps, strict=True))
+        order = np.lexsort((end, row))
+        row, piece, end = row[order], piece[order], end[order]
+        flat, stops = piece.astype("<i4").tobytes(), (4 * np.cumsum(np.bincount(row, minlength=n))).tolist()
+        found = [flat[a:b] for a, b in zip([0, *stops], stops, strict=False)]
+        for k in np.unique(row[piece == self.unspelt]).tolist():
+            here = row == k
+            found[k] = np.array(self._spelt(words[k], piece[here].tolist(), end[here].tolist()), "<i4").tobytes()
+        return found
+
+    def _spelt(self, word: str, pieces: list[int], ends: list[int]) -> list[int]:
+        """``pieces`` with characters that have no piece written as bytes, or as unknown."""
+        out = []
+        for piece, end in zip(pieces, ends, strict=True):
+            if piece != self.unspelt:
+                out.append(piece)
+            else:
+                out.extend([self.byte_ids[b] for b in word[end - 1].encode()] if self.byte_ids else [self.unknown_id])
+        return out
+
+    def encode(self, texts: list[str | None]) -> list[bytes | None]:
+        """Piece IDs of each text as 32-bit numbers: none for an empty text, None for None."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        split = [UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [self.unit.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         by_length: dict[int, list[str]] = {}
         for word in {*chain.from_iterable(split)}.difference(self.known):
             by_length.setdefault(len(word), []).append(word)
         for words in by_length.values():
             self.known.update(zip(words, self.search(words), strict=True))
-        return [None if t is None else [*chain.from_iterable(map(self.known.__getitem__, s))] for t, s in zip(texts, split, strict=True)]
+        return [None if t is None else b"".join(map(self.known.__getitem__, s)) for t, s in zip(texts, split, strict=True)]
 
-    def decode(self, ids: list[int] | None) -> str | None:
+    def decode(self, ids: list[int]) -> str:
         """The text of piece IDs; bytes that are not UTF-8 become replacement characters."""
-        if ids is None:
-            return None
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace")[1:]
 
 
@@ -202,17 +235,15 @@ def load_pieces(model_file: str) -> PieceModel:
     return PieceModel([m.id_to_piece(i) for i in ids], [m.get_score(i) for i in ids], ordinary, byte_ids, m.unk_id())
 
 
-#: Texts that are encoded together, which bounds a task's memory.
-BLOCK_TEXTS = 500
-
-
 def encode_text(text: str | Column, model: PieceModel) -> Column:
     """Piece IDs of a text column, as ``array<int>``; null for a null text."""
 
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(model.encode(texts[k : k + BLOCK_TEXTS].to_pylist()), pa.list_(pa.int32())) for k in range(0, len(texts), BLOCK_TEXTS)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        coded = [x for k in range(0, len(texts), BLOCK_TEXTS) for x in model.encode(texts[k : k + BLOCK_TEXTS].to_pylist())]
+        stops = np.cumsum([0, *(len(x) // 4 if x else 0 for x in coded)])
+        values = pa.array(np.frombuffer(b"".join(x for x in coded if x), "<i4"))
+        return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), values, mask=pa.array([x is None for x in coded], pa.bool_()))
 
     return of(text)
 
@@ -222,6 +253,8 @@ def decode_ids(ids: str | Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def of(rows: pa.Array) -> pa.Array:
-        return pa.array([model.decode(x.as_py()) for x in rows], pa.string())
+        values, stops = rows.values.to_numpy(), rows.offsets.tolist()
+        known = rows.is_valid().to_pylist()
+        return pa.array([model.decode(values[a:b].tolist()) if ok else None for ok, a, b in zip(known, stops, stops[1:], strict=False)], pa.string())
 
     return of(ids)
