@@ -245,7 +245,8 @@ def encode_text(text: str | Column, model: PieceModel) -> Column:
         values = pa.array(np.frombuffer(b"".join(x for x in coded if x), "<i4"))
         return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), values, mask=pa.array([x is None for x in coded], pa.bool_()))
 
-    return of(text)
+    # Otherwise Spark encodes anew for each column that is made from the result.
+    return of.asNondeterministic()(text)
 
 
 def decode_ids(ids: str | Column, model: PieceModel) -> Column:
