@@ -20,14 +20,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-LETTER = r"[^\W\d_]"
+#: Superscripts and fractions count as signs: pieces join them with a full stop, and letters never.
+LETTER = r"[^\W\d_¹²³¼½¾]"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1) << 60
 #: Leaves 20 bits of a hash, by which most substrings that are no piece are told at once.
 FILTER_SHIFT = np.uint64(44)
 #: Slots for remembered answers on neighbouring pieces; a power of two.
 PAIR_SLOTS = 1 << 20
-#: Words whose pieces a task remembers before it starts afresh.
+#: Words whose pieces a task remembers before it forgets those not in use.
 REMEMBERED_WORDS = 200_000
 #: Texts that are encoded together, which bounds a task's memory.
 BLOCK_TEXTS = 1000
@@ -43,7 +44,7 @@ def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
     free = "".join(re.escape(c) for c in map(chr, range(33, 127)) if not c.isalnum() and c != "_" and c not in joined)
     if not free:
         return re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
-    return re.compile(f"{SPACE}*[^{SPACE}\n](?:[^{SPACE}\n{free}]|(?<!{LETTER})[{free}])*|{SPACE}+|\n")
+    return re.compile(f"{SPACE}*[^{SPACE}\n](?:[^\\W_]++|[^{SPACE}\n{free}]|(?<!{LETTER})[{free}])*+|{SPACE}+|\n")
 
 
 def _codes(words: list[str]) -> np.ndarray:
@@ -209,11 +210,12 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
         """Piece IDs of each text as 32-bit numbers: none for an empty text, None for None."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
         split = [self.unit.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        present = {*chain.from_iterable(split)}
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {w: self.known[w] for w in present.intersection(self.known)}
         by_length: dict[int, list[str]] = {}
-        for word in {*chain.from_iterable(split)}.difference(self.known):
+        for word in present.difference(self.known):
             by_length.setdefault(len(word), []).append(word)
         for words in by_length.values():
             self.known.update(zip(words, self.search(words), strict=True))
