@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ FILTER_SHIFT = np.uint64(44)
 PAIR_SLOTS = 1 << 20
 #: Words whose pieces a task remembers before it forgets those not in use.
 REMEMBERED_WORDS = 200_000
-#: Texts that are encoded together, which bounds a task's memory.
-BLOCK_TEXTS = 1000
+#: Bytes of text that are encoded together, which bounds a task's memory.
+BLOCK_BYTES = 2_000_000
 
 
 def unit_pattern(pieces: Iterable[str]) -> re.Pattern:
@@ -242,7 +243,9 @@ def encode_text(text: str | Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
-        coded = [x for k in range(0, len(texts), BLOCK_TEXTS) for x in model.encode(texts[k : k + BLOCK_TEXTS].to_pylist())]
+        block = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+        coded = [x for a, b in pairwise(cuts) for x in model.encode(texts[a:b].to_pylist())]
         stops = np.cumsum([0, *(len(x) // 4 if x else 0 for x in coded)])
         values = pa.array(np.frombuffer(b"".join(x for x in coded if x), "<i4"))
         return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), values, mask=pa.array([x is None for x in coded], pa.bool_()))
