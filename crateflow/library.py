@@ -2,7 +2,8 @@
 
 A root holds ``artists``, ``albums``, ``tracks``, ``playlists`` and
 ``playlist_tracks`` as ``<root>/<table>.parquet``. Opening a root reads each
-table lazily; nothing is scanned until an action runs.
+table lazily; nothing is scanned until an action runs. Updates write new
+versions of a table beside it, and opening the root picks the last one.
 """
 
 from __future__ import annotations
@@ -14,31 +15,42 @@ from pyspark.sql import DataFrame, SparkSession
 from crateflow import schemas
 from crateflow.sources import files
 
+#: Ending of the files that name a version's folder.
+POINTER = ".version"
+
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def aside_path(root: str, table: str) -> str:
-    """Where an update parks the previous copy of a table while swapping."""
-    return f"{root.rstrip('/')}/_{table}.previous"
+def versions_path(root: str, table: str) -> str:
+    """Folder of the versions that updates have written, and of the pointers that publish them."""
+    return f"{root.rstrip('/')}/_{table}.versions"
+
+
+def pointer_path(root: str, table: str, number: int) -> str:
+    return f"{versions_path(root, table)}/{number:010d}{POINTER}"
 
 
-def restore_if_interrupted(spark: SparkSession, root: str, table: str) -> None:
-    """Finish a swap that stopped between its two renames.
+def latest_version(spark: SparkSession, root: str, table: str) -> tuple[int, str]:
+    """Number and folder of the table's last published version.
 
-    An update renames the live copy aside and then renames the staged copy
-    in. If it stopped in between, the live path is missing and the aside copy
-    is the last committed state, so it is moved back.
+    A table that was never updated has version 0, in its own folder. Only
+    reads: a version without a pointer is one whose update did not finish.
     """
-    live, aside = table_path(root, table), aside_path(root, table)
-    if not files.path_exists(spark, live) and files.path_exists(spark, aside):
-        files.rename(spark, aside, live)
+    numbers = [int(n.removesuffix(POINTER)) for n in files.list_names(spark, versions_path(root, table)) if n.endswith(POINTER)]
+    if not numbers:
+        return 0, table_path(root, table)
+    last = max(numbers)
+    return last, f"{versions_path(root, table)}/{files.read_text(spark, pointer_path(root, table, last))}"
+
+
+def read_folder(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spark.read.schema(schemas.TABLE_SCHEMAS[table]).parquet(folder)
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    restore_if_interrupted(spark, root, table)
-    return spark.read.schema(schemas.TABLE_SCHEMAS[table]).parquet(table_path(root, table))
+    return read_folder(spark, latest_version(spark, root, table)[1], table)
 
 
 @dataclass(frozen=True)

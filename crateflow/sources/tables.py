@@ -7,9 +7,11 @@ readable table when it stops part way:
 * :func:`insert_if_absent` appends only rows whose key is new. Appends go
   through Spark's commit protocol, and rerunning one is harmless because
   keys already stored are filtered out again.
-* :func:`update_where` writes the changed table to a staging folder, moves
-  the live copy aside, moves the staged copy in and only then removes the
-  old copy. Opening a table finishes a swap that stopped in between.
+* :func:`update_where` writes the changed table to a folder of its own and
+  then publishes it with a pointer file. Nothing is moved or removed, so
+  readers keep what they opened, and an update that stops changes nothing.
+
+Inserts and updates of one table must not run at the same time.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crateflow import schemas
-from crateflow.library import aside_path, read_table, restore_if_interrupted, table_path
+from crateflow.library import latest_version, pointer_path, read_folder, read_table, table_path, versions_path
 from crateflow.operators.first_wins import first_per_key
 from crateflow.sources import files
 
@@ -28,18 +30,17 @@ from crateflow.sources import files
 def create_tables(spark: SparkSession, root: str) -> None:
     """Create the five empty tables under ``root``; existing ones are left alone."""
     for name, schema in schemas.TABLE_SCHEMAS.items():
-        restore_if_interrupted(spark, root, name)
-        if not files.path_exists(spark, table_path(root, name)):
+        if not files.path_exists(spark, latest_version(spark, root, name)[1]):
             spark.createDataFrame([], schema).write.mode("ignore").parquet(table_path(root, name))
 
 
 def copy_tables(spark: SparkSession, src_root: str, dst_root: str, tables: list[str] | None = None) -> None:
     """Copy the library tables that exist to another root."""
     for name in tables or list(schemas.TABLE_SCHEMAS):
-        restore_if_interrupted(spark, src_root, name)
-        if not files.path_exists(spark, table_path(src_root, name)):
+        _, folder = latest_version(spark, src_root, name)
+        if not files.path_exists(spark, folder):
             continue
-        read_table(spark, src_root, name).write.mode("errorifexists").parquet(table_path(dst_root, name))
+        read_folder(spark, folder, name).write.mode("errorifexists").parquet(table_path(dst_root, name))
 
 
 def new_rows_for(rows: DataFrame, stored: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
@@ -77,28 +78,27 @@ def insert_if_absent(
     """
     schema = schemas.TABLE_SCHEMAS[table]
     keys = list(schemas.PRIMARY_KEYS[table])
-    stored = read_table(spark, root, table)
+    _, folder = latest_version(spark, root, table)
+    stored = read_folder(spark, folder, table)
     out = new_rows_for(rows, stored, keys, order_by).select(*schema.names)
-    out.write.mode("append").parquet(table_path(root, table))
+    out.write.mode("append").parquet(folder)
     return None
 
 
-def replace_table(spark: SparkSession, root: str, table: str, new_df: DataFrame) -> None:
-    """Replace a table with ``new_df``, even when ``new_df`` reads that table.
+def publish_version(spark: SparkSession, root: str, table: str, rows: DataFrame, after: int) -> None:
+    """Make ``rows`` the table's version after number ``after``; they may read that version.
 
-    The new rows are first written in full to a staging folder; the live
-    table is untouched until that write has committed, so a failure leaves
-    the old table intact and readable.
+    The pointer is written under another name and renamed, so readers see it
+    whole or not at all. Raises if another update came first.
     """
-    live, aside = table_path(root, table), aside_path(root, table)
-    staging = f"{root.rstrip('/')}/_{table}.staging-{uuid.uuid4().hex[:8]}"
-    new_df.select(*schemas.TABLE_SCHEMAS[table].names).write.mode("errorifexists").parquet(staging)
-    restore_if_interrupted(spark, root, table)
-    if files.path_exists(spark, aside):
-        raise RuntimeError(f"an earlier swap of {table} left {aside}; resolve it before updating")
-    files.rename(spark, live, aside)
-    files.rename(spark, staging, live)
-    files.delete_own(spark, aside)
+    name = f"rows-{uuid.uuid4().hex}"
+    rows.select(*schemas.TABLE_SCHEMAS[table].names).write.parquet(f"{versions_path(root, table)}/{name}")
+    pointer, draft = pointer_path(root, table, after + 1), f"{versions_path(root, table)}/{name}.draft"
+    files.write_text(spark, draft, name)
+    if not files.path_exists(spark, pointer):
+        files.rename(spark, draft, pointer)
+    if files.read_text(spark, pointer) != name:
+        raise RuntimeError(f"{table} was updated by another job in the meantime; run the update again")
 
 
 def update_where(
@@ -107,11 +107,13 @@ def update_where(
     """Durably set columns on rows where ``predicate`` is true; return the reopened table.
 
     A projection over all rows with no shuffle, written through
-    :func:`replace_table`. Rows where the predicate is false or null are
+    :func:`publish_version`. Rows where the predicate is false or null are
     unchanged.
     """
-    current = read_table(spark, root, table)
+    number, folder = latest_version(spark, root, table)
     hit = F.coalesce(predicate, F.lit(False))
-    updated = current.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
-    replace_table(spark, root, table, updated)
+    updated = read_folder(spark, folder, table).withColumns(
+        {c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()}
+    )
+    publish_version(spark, root, table, updated, after=number)
     return read_table(spark, root, table)
