@@ -92,10 +92,6 @@ def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n
     )
 
 
-# Largest histogram of values that is broadcast to every task.
-_BROADCAST_VALUES = 1_000_000
-
-
 def tie_hash(key: str) -> Column:
     """The tie-break used with :func:`numbered_top`: a 64-bit hash of ``key``."""
     return F.xxhash64(F.col(key))
@@ -114,15 +110,10 @@ def numbered_top(df: DataFrame, value: str, key: str, limit: int, rank_col: str
     * offsets come from a running sum over the non-empty (value,
       sub-bucket) cells, a table far smaller than the input;
     * rows are numbered inside each needed cell and shifted by its offset.
-
-    The histogram is broadcast only when it has at most a million values;
-    beyond that it is joined by a shuffle.
     """
     h = tie_hash(key)
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_hv"))
     hist = hist.select(value, F.greatest(F.lit(1), F.ceil(F.col("_hv") / F.lit(bucket_rows))).cast("bigint").alias("_s"))
-    if hist.count() <= _BROADCAST_VALUES:
-        hist = F.broadcast(hist)
     # Map the signed hash onto [0, 1) and cut it into _s equal ranges.
     unit = (h.cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
     sub = F.least(F.floor(unit * F.col("_s")), F.col("_s") - 1).cast("bigint")

@@ -114,45 +114,45 @@ def membership_counts(
     """Drain the track pages at ``pages_path``; return distinct tracks and runs per playlist.
 
     ``listings`` (a batch DataFrame) decides which playlists each run keeps.
-    Stored pages are grouped in folders of ``runs_per_folder`` consecutive
+    That is applied when counting, so pages may land before their listing:
+    call again with the same ``work`` once more listings are there. Stored pages are grouped in folders of ``runs_per_folder`` consecutive
     runs; pages land roughly in run order, so a micro-batch touches few.
     """
     seen = f"{work}/pages"
-    kept_listing = feeds.playlist_listings(listings, max_playlists).select("batch_id", "playlist_id").distinct()
     block = F.floor(F.col("batch_id") / F.lit(runs_per_folder)).cast("bigint")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        new = (
-            compact_pages(feeds.drop_redeliveries(df, "track_pages"))
-            .join(kept_listing, ["batch_id", "playlist_id"], "left_semi")
-            .withColumn("run_block", block)
-            .persist()
-        )
+        new = compact_pages(feeds.drop_redeliveries(df, "track_pages")).withColumn("run_block", block).persist()
         # Appends may repeat on a replay; copies of a page are identical
         # and kept_pages keeps one per page number. One file per folder of
         # consecutive runs keeps the file count low.
         new.repartition("run_block").write.mode("append").partitionBy("run_block").parquet(seen)
         touched = new.select("run_block", "batch_id", "playlist_id").distinct()
         # Joining on the folder column lets Spark read only touched folders.
-        # A first batch without kept pages leaves nothing to infer a schema from.
+        # A first batch without pages leaves nothing to infer a schema from.
         stored = spark.read.schema(new.schema).parquet(seen).join(touched, ["run_block", "batch_id", "playlist_id"], "left_semi")
         kept = feeds.kept_pages(stored.drop("run_block"), touched)
-        pairs = kept.select("playlist_id", F.explode("payload.track_ids").alias("track_id")).distinct()
+        pairs = kept.select("playlist_id", "batch_id", F.explode("payload.track_ids").alias("track_id")).distinct()
         runs = kept.filter(F.col("payload.usable_items") > 0).select("playlist_id", "batch_id").distinct()
         pairs.write.mode("overwrite").parquet(f"{work}/tracks/mb={batch_id}")
         runs.write.mode("overwrite").parquet(f"{work}/runs/mb={batch_id}")
         new.unpersist()
 
     drain(feed_stream(spark, pages_path, "track_pages", max_files_per_trigger), handle, f"{work}/_checkpoint")
-    return current_membership_counts(spark, work)
+    return current_membership_counts(spark, listings, work, max_playlists)
+
+
+def current_membership_counts(spark: SparkSession, listings: DataFrame, work: str, max_playlists: int = 30) -> DataFrame:
+    """Distinct tracks and runs per playlist from the pairs written so far, for runs whose listing keeps it."""
+    kept = feeds.playlist_listings(listings, max_playlists).select("playlist_id", "batch_id").distinct()
 
+    def listed(name: str) -> DataFrame:
+        return spark.read.parquet(f"{work}/{name}").join(kept, ["playlist_id", "batch_id"], "left_semi")
 
-def current_membership_counts(spark: SparkSession, work: str) -> DataFrame:
-    """Distinct tracks and runs per playlist from the pairs written so far."""
-    runs = spark.read.parquet(f"{work}/runs").groupBy("playlist_id").agg(
+    runs = listed("runs").groupBy("playlist_id").agg(
         F.count_distinct("batch_id").cast("bigint").alias("runs")
     )
-    tracks = spark.read.parquet(f"{work}/tracks").groupBy("playlist_id").agg(
+    tracks = listed("tracks").groupBy("playlist_id").agg(
         F.count_distinct("track_id").cast("bigint").alias("distinct_tracks")
     )
     return runs.join(tracks, "playlist_id", "left").select(

@@ -84,6 +84,14 @@ def test_membership_counts_ignore_a_replayed_micro_batch(spark, small, tmp_path)
     assert sorted(again.collect()) == before
 
 
+def test_membership_counts_take_pages_that_land_before_their_listing(spark, small, tmp_path):
+    listings = open_feed(spark, small, "playlist_listings")
+    pages_path, work = f"{small}/track_pages.parquet", str(tmp_path / "work")
+    assert FS.membership_counts(spark, pages_path, listings.filter("false"), work).count() == 0
+    result = FS.membership_counts(spark, pages_path, listings, work)
+    assert_same_rows(result, duck(small), FS.MEMBERSHIP_COUNTS_SQL)
+
+
 def test_stream_load_ends_where_the_batch_load_ends(spark, small, tmp_path):
     landing = tmp_path / "landing"
     for feed in ("playlist_listings", "artist_lookups", "track_pages"):
