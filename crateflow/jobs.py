@@ -296,7 +296,7 @@ def batch_fetch_report(spark: SparkSession, root: str) -> DataFrame:
 def track_popularity_history(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import feed_reports as R
 
-    return R.track_popularity_history(flatten_track_items(spark, root))
+    return R.track_popularity_history(_credited_items(spark, root))
 
 
 def artist_genre_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -317,15 +317,13 @@ def playlist_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import feed_reports as R
 
     listings, pages, _ = _feeds(spark, root)
-    return R.playlist_changes_between_runs(listings, pages, flatten_track_items(spark, root))
+    return R.playlist_changes_between_runs(listings, pages, _credited_items(spark, root))
 
 
 def feed_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import feed_reports as R
-    from crateflow.plans import normalize as N
 
-    listings, pages, lookups = _feeds(spark, root)
-    return R.feed_growth_by_month(N.flatten_track_items(pages, listings, lookups, keep_artists=True))
+    return R.feed_growth_by_month(_credited_items(spark, root))
 
 
 # ------------------------------------------------------ similarity, sketches
@@ -385,10 +383,11 @@ def exploration_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _credited_items(spark: SparkSession, root: str) -> DataFrame:
+    """Usable playlist items with all their artists, without reading the genre lookups."""
     from crateflow.plans import normalize as N
 
-    listings, pages, lookups = _feeds(spark, root)
-    return N.flatten_track_items(pages, listings, lookups, keep_artists=True)
+    listings, pages, _ = _feeds(spark, root)
+    return N.flatten_track_items(pages, listings, None, keep_artists=True)
 
 
 def artist_components(spark: SparkSession, root: str) -> DataFrame:

@@ -59,14 +59,20 @@ def co_credit_weights(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Weighted links ``(a, b, w)`` with w the distinct tracks crediting both,
     and the linked artists ``(artist_id)``.
 
-    Pairs are formed only inside one track's credit list, whose length is
-    bounded by the credits of a single recording; repeats of a track across
-    items are removed first, so a popular track costs one credit list.
+    Pairs are formed only inside one item's credit list, whose length is
+    bounded by the credits of a single recording. Equal lists of a track are
+    merged first, so a popular track costs one list for each set of credits
+    it was landed with. The lists are stored, so the items are read once.
     """
-    lists = _credit_lists(items)
-    creds = lists.filter(F.col("track_id").isNotNull()).select("track_id", F.explode("ids").alias("a")).distinct()
-    linked_ids = lists.filter(F.size("ids") > 1).select(F.explode("ids").alias("artist_id")).distinct()
-    pairs = creds.join(creds.withColumnRenamed("a", "b"), "track_id").filter(F.col("a") != F.col("b"))
+    lists = stored(_credit_lists(items).filter(F.size("ids") > 1).distinct(), "credits")
+    linked_ids = lists.select(F.explode("ids").alias("artist_id")).distinct()
+    pairs = (
+        lists.filter(F.col("track_id").isNotNull())
+        .select("track_id", "ids", F.explode("ids").alias("a"))
+        .select("track_id", "a", F.explode("ids").alias("b"))
+        .filter(F.col("a") != F.col("b"))
+        .distinct()
+    )
     weights = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("w"))
     return weights, linked_ids
 

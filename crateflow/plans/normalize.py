@@ -49,13 +49,14 @@ def exploded_items(pages: DataFrame, listings: DataFrame, max_playlists: int = 3
 
 
 def flatten_track_items(
-    pages: DataFrame, listings: DataFrame, lookups: DataFrame, max_playlists: int = 30, keep_artists: bool = False
+    pages: DataFrame, listings: DataFrame, lookups: DataFrame | None, max_playlists: int = 30, keep_artists: bool = False
 ) -> DataFrame:
     """One flat row per usable playlist item.
 
     Track and album fields are copied verbatim; the first credited artist
     gives ``artist_id`` and ``artist_name``; ``genres`` comes from that
-    artist's first lookup in the same run, or '' when there is none. With
+    artist's first lookup in the same run, or '' when there is none; without
+    ``lookups`` that column is left out and the feed is not read. With
     ``keep_artists`` the full credited-artist list and fetch time are kept
     as well, for analyses of co-credits and feed growth.
     """
@@ -79,6 +80,8 @@ def flatten_track_items(
         first_artist.getField("name").alias("artist_name"),
         *([F.col("item.track.artists").alias("artists"), "fetched_at"] if keep_artists else []),
     )
+    if lookups is None:
+        return flat
     genres = feeds.artist_lookups(lookups).select("batch_id", "artist_id", F.col("genres").alias("_genres"))
     joined = flat.join(genres, ["batch_id", "artist_id"], "left")
     cols = [c for c in flat.columns if c != "artists" and c != "fetched_at"]

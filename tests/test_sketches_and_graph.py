@@ -8,6 +8,7 @@ import numpy as np
 from support import duck
 
 from crateflow import jobs
+from crateflow.plans.graph import co_credit_weights
 
 
 def _credit_lists(spark, root):
@@ -47,19 +48,18 @@ def test_components_match_union_find(spark, small):
 
 def test_pagerank_matches_power_iteration(spark, small):
     lists = _credit_lists(spark, small)
-    per_track: dict[str, set[str]] = {}
+    tracks_of: dict[tuple[str, str], set[str]] = {}
     for tid, ids in lists:
-        if tid is not None:
-            per_track.setdefault(tid, set()).update(ids)
-    linked = sorted({a for ids in per_track.values() if len(ids) > 1 for a in ids})
+        for a in ids:
+            for b in ids:
+                if a != b and tid is not None:
+                    tracks_of.setdefault((a, b), set()).add(tid)
+    linked = sorted({a for ids in map(set, (ids for _, ids in lists)) if len(ids) > 1 for a in ids})
     idx = {a: k for k, a in enumerate(linked)}
     n = len(linked)
     w = np.zeros((n, n))
-    for ids in per_track.values():
-        for a in ids:
-            for b in ids:
-                if a != b:
-                    w[idx[a], idx[b]] += 1
+    for (a, b), tracks in tracks_of.items():
+        w[idx[a], idx[b]] = len(tracks)
     col = w.sum(axis=0)
     p = np.divide(w, col, out=np.zeros_like(w), where=col > 0)
     r = np.full(n, 1.0 / n)
@@ -75,6 +75,14 @@ def test_pagerank_matches_power_iteration(spark, small):
     assert max(abs(got[a] - r[idx[a]]) / r[idx[a]] for a in linked) < 1e-3
 
 
+def test_artists_are_linked_by_items_not_by_tracks(spark):
+    rows = [("t1", ["A", "B"]), ("t1", ["A", "C"]), ("t1", ["A", "B"]), ("t2", ["B", "A", None]), (None, ["D", "E"]), ("t3", ["F"])]
+    items = spark.createDataFrame([(t, [(i,) for i in ids]) for t, ids in rows], "track_id string, artists array<struct<id: string>>")
+    weights, linked = co_credit_weights(items)
+    assert {(r.a, r.b): r.w for r in weights.collect()} == {("A", "B"): 2, ("B", "A"): 2, ("A", "C"): 1, ("C", "A"): 1}
+    assert {r.artist_id for r in linked.collect()} == set("ABCDE")
+
+
 def test_minhash_finds_every_similar_pair_with_exact_jaccard(spark, small):
     con = duck(small)
     pairs = con.sql(
