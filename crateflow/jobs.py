@@ -409,7 +409,7 @@ def recommend_tracks(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import learn as ML
 
     lib = _lib(spark, root)
-    return ML.recommend_tracks(ML.membership_pairs(lib), ML.track_artists(lib))
+    return ML.recommend_tracks(ML.membership_pairs(lib), lib.tracks)
 
 
 def predict_missing_explicit(spark: SparkSession, root: str) -> DataFrame:

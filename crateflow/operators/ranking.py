@@ -1,10 +1,9 @@
 """Ranking operators that do not funnel every row into one task.
 
 ``Window.orderBy`` without ``partitionBy`` moves the whole input to a single
-partition. :func:`global_rank` instead splits the value range into buckets
-at approximate quantiles, ranks inside each bucket in parallel and adds the
-number of rows in all earlier buckets. Equal values always land in the same
-bucket, so ties share a rank exactly as ``rank()`` gives them.
+partition. :func:`global_rank` instead counts the rows of each distinct
+value, ranks the values range by range in parallel, and joins the ranks back.
+Ties share a rank exactly as ``rank()`` gives them.
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crateflow.session import stored
+
 
 def global_rank(
     df: DataFrame,
@@ -23,43 +24,34 @@ def global_rank(
     """Add ``rank_col`` = 1 + number of rows with a strictly better ``value``.
 
     Better means higher when ``descending``; null values rank after all
-    others and share one rank. Works in parallel across ``buckets`` ranges.
+    others and share one rank. Only distinct values with their counts are
+    ranked, in parallel across ``buckets`` ranges, so a value that most rows
+    share costs no more than any other.
     """
     spark = df.sparkSession
     if buckets is None:
         buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), 1)
+    rows = stored(df, "ranking")
+    values = stored(rows.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n")), "ranking-values")
     # Quantile cut points are a bounded list of ``buckets`` numbers.
+    v = F.col("_value").cast("double")
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = []
-    if probs:
-        row = df.agg(F.percentile_approx(F.col(value).cast("double"), probs, 1000).alias("q")).first()
-        cuts = sorted({float(v) for v in (row["q"] or [])})
-    v = F.col(value).cast("double")
-    cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
-    if descending:
-        # Bucket 0 holds the highest values: count cut points strictly above v.
-        bucket = F.size(F.filter(cut_array, lambda c: c > v))
-        order: Column = F.col(value).desc_nulls_last()
-    else:
-        bucket = F.size(F.filter(cut_array, lambda c: c < v))
-        order = F.col(value).asc_nulls_last()
-    bucket = F.when(F.col(value).isNull(), F.lit(len(cuts) + 1)).otherwise(bucket)
-
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most buckets + 2 rows: the running total runs in one small task.
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+    found = values.agg(F.percentile_approx(v, probs, 1000)).first()[0] if probs else None
+    cuts = F.array(*[F.lit(float(c)) for c in sorted(set(found or []))]).cast("array<double>")
+    # Bucket 0 holds the best values; nulls come after the last.
+    better = F.size(F.filter(cuts, lambda c: c > v if descending else c < v))
+    tagged = values.withColumn("_bucket", F.when(v.isNull(), F.lit(buckets + 1)).otherwise(better))
+    # At most buckets + 1 rows: the running total runs in one small task.
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_bucket").agg(F.sum("_n").alias("_rows")).select(
+        "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
     )
-    ranked = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        rank_col,
-        (F.col("_offset") + F.rank().over(Window.partitionBy("_bucket").orderBy(order))).cast("bigint"),
+    order = F.col("_value").desc_nulls_last() if descending else F.col("_value").asc_nulls_last()
+    before = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = tagged.join(F.broadcast(offsets), "_bucket").select(
+        "_value", (F.col("_offset") + F.coalesce(F.sum("_n").over(before), F.lit(0)) + 1).cast("bigint").alias(rank_col)
     )
-    return ranked.drop("_bucket", "_offset")
+    return rows.join(ranks, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")
 
 
 def rank_prefix(df: DataFrame, value: str, tie_cols: list[str], limit: int, rank_col: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Models learned from the library: track recommendations and explicit-flag prediction.
 
-Recommendations are scored from membership counts that Spark aggregates
-and joins; the explicit-flag model is Spark ML logistic regression over
-hashed sparse features, whose gradients are summed with a tree reduce. No
-playlist, track or label set passes through the driver.
+Recommendations come from Spark ML's alternating least squares over the
+playlists' memberships; the explicit-flag model is Spark ML logistic
+regression over hashed sparse features, whose gradients are summed with a
+tree reduce. No playlist, track or label set passes through the driver.
 """
 
 from __future__ import annotations
@@ -11,13 +11,20 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crateflow.functions.columns import genre_list
 from crateflow.library import Library
 from crateflow.operators.first_wins import first_per_key
-from crateflow.operators.ranking import numbered_top, tie_hash
+from crateflow.operators.ranking import numbered_top, top_n_per_group
+from crateflow.session import checkpoint_dir, stored
+
+#: ALS takes playlist and track numbers up to this.
+MAX_ID = 2**31 - 1
+#: Memberships in one block of ALS, about.
+BLOCK_RATINGS = 2_000_000
 
 
 # ------------------------------------------------------------ recommend
@@ -34,102 +41,69 @@ def membership_pairs(lib: Library) -> DataFrame:
     )
 
 
-def _size_class(n: Column) -> Column:
-    """Smallest c with 2**c >= n: requests sized by powers of two."""
-    return F.ceil(F.log2(F.greatest(n, F.lit(1)))).cast("int")
-
-
-def _pow2(c: Column) -> Column:
-    return F.pow(F.lit(2), c).cast("int")
-
-
 def recommend_tracks(
     pairs: DataFrame,
-    track_artists: DataFrame,
+    tracks: DataFrame,
     k: int = 10,
     affinity_weight: float = 1.0,
+    dimensions: int = 8,
 ) -> DataFrame:
-    """Top ``k`` unheld tracks per playlist, scored from co-membership counts.
+    """The ``k`` best tracks that each playlist of ``pairs`` does not hold, out of ``tracks``.
 
-    A track's score for a playlist is ``log(1 + playlists holding it) +
-    affinity_weight * log(1 + tracks of its album artist the playlist
-    holds)``: tracks many playlists share, lifted by the artists this
-    playlist already collects. ``track_artists`` maps track_id to artist_id.
+    Implicit-feedback ALS learns from all memberships which tracks are held
+    together. A track scores ``log(1 + playlists holding it) + affinity_weight *
+    affinity``, where affinity is the product of the playlist's and the track's
+    factors.
 
-    Only two kinds of track can reach a playlist's top ``k``, and both are
-    generated by equi-joins with a bounded fan-out, never by pairing all
-    members of a group:
-
-    * the globally most held tracks: a playlist holding ``n`` tracks needs
-      at most ``k + n`` of them, requested in powers of two;
-    * for each artist the playlist holds ``m`` tracks of, that artist's
-      ``k + m`` most held tracks, joined on (artist_id, rank).
+    Nothing scores every playlist against every track. A playlist holding ``n``
+    tracks considers two lists of ``k + n``: the most held tracks, and those
+    strongest in the playlist's own strongest dimension. The first alone holds
+    ``k`` tracks it lacks, so a playlist gets fewer only if there are no more.
     """
+    spark = pairs.sparkSession
+    checkpoint_dir(spark)  # ALS cuts its lineage there
     held = pairs.select("playlist_id", "track_id")
     pop = held.groupBy("track_id").agg(F.count(F.lit(1)).alias("pop"))
-    ta = track_artists.filter(F.col("artist_id").isNotNull()).select("track_id", "artist_id").distinct()
-    pop_a = pop.join(ta, "track_id", "left")
-    n_p = held.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n"))
-    aff = held.join(ta, "track_id").groupBy("playlist_id", "artist_id").agg(F.count(F.lit(1)).alias("m")).checkpoint()
-
-    # The most held tracks, numbered as deep as the largest playlist's
-    # request, in parallel over value ranges: no task sees them all.
-    top_need = n_p.select("playlist_id", _size_class(F.col("n") + 1).alias("c")).checkpoint()
-    max_c = top_need.agg(F.max("c")).first()[0] or 0
-    ranked = numbered_top(pop, "pop", "track_id", k + (1 << int(max_c))).select("track_id", "r")
-    glob = top_need.select("playlist_id", F.explode(F.sequence(F.lit(1), F.lit(k) + _pow2(F.col("c")))).alias("r"))
-    cand_glob = glob.join(ranked, "r").select("playlist_id", "track_id")
-
-    # Per-artist ranking, limited to the deepest request any playlist makes.
-    max_m = aff.agg(F.max("m")).first()[0] or 0
-    depth = k + (1 << int(max_m).bit_length())
-    # Ties everywhere fall to the same order as in numbered_top.
-    wa = Window.partitionBy("artist_id").orderBy(
-        F.col("pop").desc(), tie_hash("track_id").asc(), F.col("track_id").asc()
-    )
-    by_artist = (
-        pop_a.filter(F.col("artist_id").isNotNull())
-        .select("artist_id", "track_id", F.row_number().over(wa).alias("r"))
-        .filter(F.col("r") <= depth)
+    known = tracks.filter(F.col("track_id").isNotNull()).select("track_id").distinct()
+    # A track's number is its place among the most held, so the head of that list needs no join.
+    ranked = stored(numbered_top(known.join(pop, "track_id", "left").fillna(0, ["pop"]), "pop", "track_id", MAX_ID), "tracks")
+    sizes = held.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n"))
+    playlists = stored(numbered_top(sizes, "n", "playlist_id", MAX_ID, "p"), "playlists")
+    numbers = held.join(ranked.select("track_id", "r"), "track_id").join(playlists.select("playlist_id", "p"), "playlist_id")
+    ratings = stored(numbers.select("p", "r", F.lit(1.0).alias("held")), "memberships")
+    n_ratings, n_tracks = ratings.count(), ranked.count()
+    if n_ratings == 0:
+        return spark.createDataFrame([], "playlist_id string, position bigint, track_id string, score double")
+
+    als = ALS(
+        rank=dimensions, implicitPrefs=True, nonnegative=True, alpha=10.0, regParam=0.1, seed=7,
+        userCol="p", itemCol="r", ratingCol="held",
     )
-    art = aff.select(
-        "playlist_id", "artist_id", F.explode(F.sequence(F.lit(1), F.lit(k) + _pow2(_size_class(F.col("m") + 1)))).alias("r")
+    model = als.setNumBlocks(max(8, n_ratings // BLOCK_RATINGS)).fit(ratings)
+    taste = playlists.join(model.userFactors.select(F.col("id").alias("p"), F.col("features").alias("likes")), "p")
+    traits = model.itemFactors.select(F.col("id").alias("r"), F.col("features").alias("traits"))
+
+    wanted = F.sequence(F.lit(1), F.least(F.col("n") + k, F.lit(n_tracks)).cast("int"))
+    popular = taste.select("p", F.explode(wanted).alias("r"))
+    depth = k + playlists.agg(F.max("n")).first()[0]
+    strongest = Window.partitionBy("dimension").orderBy(F.col("strength").desc(), F.col("r"))
+    lists = (
+        traits.select("r", F.posexplode("traits").alias("dimension", "strength"))
+        .withColumn("place", F.row_number().over(strongest))
+        .filter(F.col("place") <= depth)
     )
-    cand_art = art.join(by_artist, ["artist_id", "r"]).select("playlist_id", "track_id")
+    own = F.array_position("likes", F.array_max("likes")).cast("int") - 1
+    similar = taste.select("p", own.alias("dimension"), F.explode(wanted).alias("place")).join(lists, ["dimension", "place"])
 
-    cand = cand_glob.unionByName(cand_art).distinct().join(held, ["playlist_id", "track_id"], "left_anti")
+    candidates = popular.unionByName(similar.select("p", "r")).distinct().join(ratings, ["p", "r"], "left_anti")
+    affinity = F.aggregate(F.zip_with("likes", "traits", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
     scored = (
-        cand.join(pop_a, "track_id")
-        .join(aff, ["playlist_id", "artist_id"], "left")
-        .select(
-            "playlist_id",
-            "track_id",
-            (F.log1p("pop") + F.lit(affinity_weight) * F.log1p(F.coalesce("m", F.lit(0)))).alias("score"),
-        )
-    )
-    w = Window.partitionBy("playlist_id").orderBy(
-        F.col("score").desc(), tie_hash("track_id").asc(), F.col("track_id").asc()
-    )
-    return (
-        scored.withColumn("position", F.row_number().over(w).cast("bigint"))
-        .filter(F.col("position") <= k)
-        .select("playlist_id", "position", "track_id", "score")
-    )
-
-
-def track_artists(lib: Library) -> DataFrame:
-    """Stored track IDs with the artist of their album, one artist per track.
-
-    Where repeated track or album keys give a track several artists, the
-    smallest artist ID stands for it.
-    """
-    return (
-        lib.tracks.filter(F.col("track_id").isNotNull())
-        .select("track_id", "album_id")
-        .join(lib.albums.filter(F.col("album_id").isNotNull()).select("album_id", "artist_id"), "album_id")
-        .groupBy("track_id")
-        .agg(F.min("artist_id").alias("artist_id"))
+        candidates.join(ranked.join(traits, "r", "left"), "r")
+        .join(taste.select("p", "playlist_id", "likes"), "p")
+        .withColumn("score", F.log1p("pop") + F.lit(affinity_weight) * F.coalesce(affinity, F.lit(0.0)))
     )
+    best = top_n_per_group(scored, ["playlist_id"], [F.col("score").desc(), F.col("r")], k, "position")
+    return best.select("playlist_id", "position", "track_id", "score")
 
 
 # --------------------------------------------------------- explicit flag

@@ -15,29 +15,43 @@ def mid(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
-def test_recommendations_beat_most_held_tracks_on_withheld_pairs(spark, mid):
-    lib = open_library(spark, mid)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_most_held_tracks_on_withheld_pairs(spark, data_dir, scale):
+    lib = open_library(spark, str(data_dir / scale))
     pairs = ML.membership_pairs(lib).cache()
     bucket = F.pmod(F.xxhash64("playlist_id", "track_id"), F.lit(10))
     test, train = pairs.filter(bucket == 0), pairs.filter(bucket != 0)
-    recs = ML.recommend_tracks(train, ML.track_artists(lib))
-    hits = recs.join(test, ["playlist_id", "track_id"]).count()
+    hits = ML.recommend_tracks(train, lib.tracks).join(test, ["playlist_id", "track_id"]).count()
     top = train.groupBy("track_id").count().orderBy(F.desc("count"), "track_id").limit(10)
     # Recommending the ten most held tracks to every playlist hits exactly
-    # the withheld pairs of those tracks in playlists that have training pairs.
-    baseline = (
-        test.join(top.select("track_id"), "track_id", "left_semi")
-        .join(train.select("playlist_id").distinct(), "playlist_id", "left_semi")
-        .count()
-    )
+    # the withheld pairs of those tracks.
+    baseline = test.join(top.select("track_id"), "track_id", "left_semi").count()
     assert hits > baseline
 
 
+def test_of_equally_held_tracks_the_one_held_together_with_the_playlists_own_comes_first(spark):
+    # Made-up playlists of two tastes; "a5" and "b5" are held equally often.
+    rows = [(f"{taste}-{i}", f"{taste}{j}") for taste in "ab" for i in range(6) for j in range(6) if j != 5 or i < 4]
+    pairs = spark.createDataFrame(rows, "playlist_id string, track_id string")
+    recs = ML.recommend_tracks(pairs, pairs.select("track_id").distinct()).collect()
+    place = {(r.playlist_id, r.track_id): r.position for r in recs}
+    assert place["a-5", "a5"] < place["a-5", "b5"]
+    assert place["b-5", "b5"] < place["b-5", "a5"]
+
+
+def test_a_lone_playlist_gets_every_track_it_lacks(spark):
+    pairs = spark.createDataFrame([("p", "t1"), ("p", "t2")], "playlist_id string, track_id string")
+    tracks = spark.createDataFrame([(f"t{i}",) for i in range(1, 6)] + [(None,)], "track_id string")
+    recs = ML.recommend_tracks(pairs, tracks).collect()
+    assert sorted(r.track_id for r in recs) == ["t3", "t4", "t5"]
+    assert ML.recommend_tracks(pairs.limit(0), tracks).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_recommendations_are_unheld_distinct_and_ordered(spark, request, folder):
     lib = open_library(spark, request.getfixturevalue(folder))
     pairs = ML.membership_pairs(lib)
-    recs = ML.recommend_tracks(pairs, ML.track_artists(lib)).cache()
+    recs = ML.recommend_tracks(pairs, lib.tracks).cache()
     assert recs.join(pairs, ["playlist_id", "track_id"]).count() == 0
     assert recs.groupBy("playlist_id", "track_id").count().filter("count > 1").count() == 0
     w = Window.partitionBy("playlist_id").orderBy("position")
