@@ -441,7 +441,9 @@ def stream_playlist_membership_counts(spark: SparkSession, root: str) -> DataFra
 
 
 def stream_load_library(spark: SparkSession, root: str) -> DataFrame:
-    """The library load driven by the three feeds read as streams; row counts per table."""
+    """Load the feeds, read as streams, into a copy of the stored library; row counts per table."""
     from crateflow.streaming import load as SL
 
-    return SL.stream_load(spark, root, root, new_work_dir(spark, "stream-load"))
+    copy = new_work_dir(spark, "streamed-library")
+    copy_tables(spark, root, copy)
+    return SL.stream_load(spark, root, copy, new_work_dir(spark, "stream-load"))

@@ -7,10 +7,12 @@ without its ``t - 1`` largest. Two members sharing ``t`` groups share a
 group in their prefixes, so joining prefixes on the group proposes every
 qualifying pair. The largest groups (the shared editorial playlist, the
 artist on a tenth of all items) sit at the end of every member's order,
-so they never pair their members. Each proposed pair is then verified by
-expanding the smaller member's groups and counting those the other member
-holds: a join with a fan-out bounded by one member's set, never by a
-group.
+so they never pair their members.
+
+The join also counts the groups that both prefixes hold. Of the two
+members, take the one whose prefix ends first: what the other left out is
+larger than all of its prefix. So only its own ``t - 1`` groups outside
+the prefix are left to look up in the other's set.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crateflow.session import stored
+
 
 def pair_counts(
     memberships: DataFrame,
@@ -40,46 +44,37 @@ def pair_counts(
         .filter(F.col(g).isNotNull() & F.col(m).isNotNull())
         .distinct()
     )
-    member_sizes = distinct.groupBy(m).agg(F.count(F.lit(1)).alias("_ms"))
-    # A member in fewer than ``min_count`` groups can reach no pair. The
-    # eligible memberships feed four branches of the plan, so they are
-    # cached (memory and disk; a lost block is recomputed from lineage).
-    eligible = distinct.join(member_sizes.filter(F.col("_ms") >= min_count), m).persist()
-    group_sizes = eligible.groupBy(g).agg(F.count(F.lit(1)).alias("_gs"))
-
-    # Each member's groups from largest to smallest; the first t - 1 are
-    # left out of its prefix.
-    order = Window.partitionBy(m).orderBy(F.col("_gs").desc(), F.col(g).desc())
-    prefixes = (
-        eligible.join(group_sizes, g)
-        .withColumn("_pos", F.row_number().over(order))
-        .filter(F.col("_pos") >= min_count)
-        .select(g, m)
+    sizes = distinct.groupBy(g).agg(F.count(F.lit(1)).alias("_gs"))
+    # Each member's groups from largest to smallest. The first t - 1 are
+    # outside its prefix, whose end is the t-th; with fewer there is no pair.
+    largest_first = Window.partitionBy(m).orderBy(F.col("_gs").desc(), F.col(g).desc())
+    whole = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    held = stored(
+        distinct.join(sizes, g)
+        .withColumn("_pos", F.row_number().over(largest_first))
+        .withColumn("_end", F.nth_value(F.struct("_gs", g), min_count).over(whole))
+        .filter(F.col("_end").isNotNull())
+        .select(g, m, "_pos", "_end"),
+        "pair-groups",
     )
-    left = prefixes.select(g, F.col(m).alias("_x"))
-    right = prefixes.select(g, F.col(m).alias("_y"))
-    candidates = left.join(right, g).filter(F.col("_x") < F.col("_y")).select("_x", "_y").distinct()
-
-    # Verify from the smaller side: expand its groups, keep those the
-    # other member holds, count.
-    sizes = member_sizes.select(m, "_ms")
-    oriented = (
-        candidates.join(sizes.select(F.col(m).alias("_x"), F.col("_ms").alias("_nx")), "_x")
-        .join(sizes.select(F.col(m).alias("_y"), F.col("_ms").alias("_ny")), "_y")
-        .select(
-            "_x",
-            "_y",
-            F.when((F.col("_nx") < F.col("_ny")) | ((F.col("_nx") == F.col("_ny")) & (F.col("_x") < F.col("_y"))),
-                   F.col("_x")).otherwise(F.col("_y")).alias("_small"),
-        )
-        .select("_x", "_y", "_small", F.when(F.col("_small") == F.col("_x"), F.col("_y")).otherwise(F.col("_x")).alias("_big"))
+    prefixes = held.filter(F.col("_pos") >= min_count)
+    left = prefixes.select(g, F.struct("_end", m).alias("_l"))
+    right = prefixes.select(g, F.struct("_end", m).alias("_r"))
+    pairs = (
+        left.join(right, g)
+        .filter(F.col("_l") < F.col("_r"))
+        .groupBy(F.col(f"_l.{m}").alias("_x"), F.col(f"_r.{m}").alias("_y"))
+        .agg(F.count(F.lit(1)).alias("_both"))
     )
-    held = eligible.select(g, m)
-    expanded = oriented.join(held.select(F.col(m).alias("_small"), g), "_small")
-    shared = expanded.join(held.select(F.col(m).alias("_big"), g), ["_big", g], "left_semi")
-    return (
-        shared.groupBy("_x", "_y")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .filter(F.col("shared") >= min_count)
-        .select(F.col("_x").alias(f"{prefix}_a"), F.col("_y").alias(f"{prefix}_b"), "shared")
+    if min_count > 1:
+        outside = held.filter(F.col("_pos") < min_count).select(F.col(m).alias("_x"), g)
+        found = held.select(F.col(m).alias("_y"), g, F.lit(1).alias("_hit"))
+        pairs = (
+            pairs.join(outside, "_x")
+            .join(found, ["_y", g], "left")
+            .groupBy("_x", "_y")
+            .agg((F.first("_both") + F.count("_hit")).alias("_both"))
+        )
+    return pairs.filter(F.col("_both") >= min_count).select(
+        F.least("_x", "_y").alias(f"{prefix}_a"), F.greatest("_x", "_y").alias(f"{prefix}_b"), F.col("_both").alias("shared")
     )

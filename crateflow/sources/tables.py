@@ -85,13 +85,17 @@ def insert_if_absent(
     return None
 
 
-def publish_version(spark: SparkSession, root: str, table: str, rows: DataFrame, after: int) -> None:
+def publish_version(
+    spark: SparkSession, root: str, table: str, rows: DataFrame, after: int, name: str | None = None
+) -> None:
     """Make ``rows`` the table's version after number ``after``; they may read that version.
 
+    ``name`` is the version's folder, which must be new; by default it gets one of its own.
+
     The pointer is written under another name and renamed, so readers see it
     whole or not at all. Raises if another update came first.
     """
-    name = f"rows-{uuid.uuid4().hex}"
+    name = name or f"rows-{uuid.uuid4().hex}"
     rows.select(*schemas.TABLE_SCHEMAS[table].names).write.parquet(f"{versions_path(root, table)}/{name}")
     pointer, draft = pointer_path(root, table, after + 1), f"{versions_path(root, table)}/{name}.draft"
     files.write_text(spark, draft, name)

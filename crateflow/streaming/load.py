@@ -10,27 +10,30 @@ the batch load chooses them. Deriving from all staged rows is what lets a
 late page of an earlier run still win over a later run's page that landed
 first.
 
-The stored tables are never rewritten: the library after a refresh is the
-stored tables plus one folder of added rows per table, written under
-``work/added/v<version>/`` and published by a pointer file written last,
-so a reader never sees a half-written version.
-
-A refresh costs one pass over the staged feeds; on a busy stream, refresh
-every few micro-batches (``refresh_every``) rather than after each one.
+A refresh publishes a new version of each table in the library itself: the
+rows stored before the stream began, plus those the staged feeds add. Readers
+keep the version they opened. ``work/versions/<table>`` names the version
+below the stream's own rows; when another job has updated a table since, that
+update becomes the version to add to. As in any second load of the same feeds,
+keys it holds are left alone and rows without a key are added again.
+
+A refresh costs one pass over the staged feeds and one copy of the tables; on
+a busy stream, refresh every few micro-batches (``refresh_every``) rather than
+after each one.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crateflow import schemas
-from crateflow.library import Library, library_from_frames, read_table
+from crateflow.library import latest_version, read_folder, versions_path
 from crateflow.plans import normalize
+from crateflow.plans.load import table_counts
 from crateflow.sources import feeds, files
-from crateflow.sources.tables import new_rows_for
+from crateflow.sources.tables import create_tables, new_rows_for, publish_version
 from crateflow.streaming.sources import drain, feed_stream
 
 FEED_ORDER = ("playlist_listings", "artist_lookups", "track_pages")
@@ -44,40 +47,36 @@ def _staged(spark: SparkSession, work: str, feed: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def refresh(spark: SparkSession, root: str, work: str, version: str, max_playlists: int = 30) -> None:
-    """Derive the added rows of every table from the staged feeds; publish them as ``version``."""
+def _publish_with(spark: SparkSession, root: str, work: str, table: str, rows: DataFrame, order: list) -> None:
+    """Publish ``table`` as its rows from before the stream plus what ``rows`` adds to them."""
+    record = f"{work}/versions/{table}"
+    number, folder = latest_version(spark, root, table)
+    # The record lists the version from before the stream, then the stream's own.
+    known = (files.read_text(spark, record) or "").split("\n")
+    base = known[0] if folder in known else folder
+    name = f"rows-{uuid.uuid4().hex}"
+    # Written first: should the job stop after publishing, the version is still known as its own.
+    files.write_text(spark, record, "\n".join([base, folder, f"{versions_path(root, table)}/{name}"]))
+    before = read_folder(spark, base, table)
+    columns = schemas.TABLE_SCHEMAS[table].names
+    added = new_rows_for(rows, before, list(schemas.PRIMARY_KEYS[table]), order).select(*columns)
+    publish_version(spark, root, table, before.unionByName(added), after=number, name=name)
+
+
+def refresh(spark: SparkSession, root: str, work: str, max_playlists: int = 30) -> None:
+    """Bring the library at ``root`` to what all feeds staged so far make of it."""
     listings = _staged(spark, work, "playlist_listings")
-    pages = _staged(spark, work, "track_pages")
-    lookups = _staged(spark, work, "artist_lookups")
-    kept_listing = feeds.playlist_listings(listings, max_playlists)
-    items = normalize.flatten_track_items(pages, listings, lookups, max_playlists)
-    out = f"{work}/added/v{version}"
+    items = normalize.flatten_track_items(
+        _staged(spark, work, "track_pages"), listings, _staged(spark, work, "artist_lookups"), max_playlists
+    )
+    # Four tables read the items, which are worked out once.
+    folder = f"{work}/items-{uuid.uuid4().hex}"
+    items.write.parquet(folder)
+    items = spark.read.schema(items.schema).parquet(folder)
     for table in schemas.WRITE_ORDER:
-        rows, order = normalize.offered_rows(table, kept_listing, items)
-        added = new_rows_for(rows, read_table(spark, root, table), list(schemas.PRIMARY_KEYS[table]), order)
-        added.select(*schemas.TABLE_SCHEMAS[table].names).write.mode("overwrite").parquet(f"{out}/{table}")
-    files.write_text(spark, f"{work}/CURRENT", version)
-
-
-def current_library(spark: SparkSession, root: str, work: str) -> Library:
-    """The stored tables plus the rows added by the latest published refresh."""
-    version = files.read_text(spark, f"{work}/CURRENT")
-    frames = {}
-    for table, schema in schemas.TABLE_SCHEMAS.items():
-        stored = read_table(spark, root, table)
-        if version is not None:
-            added = spark.read.schema(schema).parquet(f"{work}/added/v{version.strip()}/{table}")
-            stored = stored.unionByName(added)
-        frames[table] = stored
-    return library_from_frames(spark, **frames)
-
-
-def library_counts(lib: Library) -> DataFrame:
-    parts = [
-        lib.table(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
-        for t in schemas.TABLE_SCHEMAS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+        rows, order = normalize.offered_rows(table, feeds.playlist_listings(listings, max_playlists), items)
+        _publish_with(spark, root, work, table, rows, order)
+    files.delete_own(spark, folder)
 
 
 def stream_load(
@@ -94,7 +93,7 @@ def stream_load(
     Draining again with the same ``work`` after a stop resumes each feed at
     its first unfinished micro-batch.
     """
-
+    create_tables(spark, root)
     # A marker says whether rows were staged after the last published
     # refresh; it is kept with the staged rows, so it survives a stop.
     pending = f"{work}/PENDING"
@@ -104,7 +103,7 @@ def stream_load(
             files.write_text(spark, pending, "1")
             feeds.drop_redeliveries(df, feed).write.mode("overwrite").parquet(f"{work}/landed/{feed}/mb={batch_id}")
             if refresh_after and batch_id % refresh_every == 0:
-                refresh(spark, root, work, f"{feed}-{batch_id}", max_playlists)
+                refresh(spark, root, work, max_playlists)
                 files.write_text(spark, pending, "0")
 
         return handle
@@ -114,7 +113,7 @@ def stream_load(
         drain(stream, stage(feed, feed == "track_pages"), f"{work}/_checkpoints/{feed}")
     # Listings and lookups drain before pages, so a refresh after the last
     # page micro-batch has already seen every staged row.
-    if files.read_text(spark, pending) != "0" or files.read_text(spark, f"{work}/CURRENT") is None:
-        refresh(spark, root, work, "final", max_playlists)
+    if files.read_text(spark, pending) == "1":
+        refresh(spark, root, work, max_playlists)
         files.write_text(spark, pending, "0")
-    return library_counts(current_library(spark, root, work))
+    return table_counts(spark, root)

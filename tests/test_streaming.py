@@ -14,9 +14,11 @@ import pathlib
 from support import assert_same_rows, duck
 from pyspark.sql import functions as F
 
+from crateflow.library import open_library
 from crateflow.plans import normalize as N
 from crateflow.plans.load import LOAD_LIBRARY_SQL
 from crateflow.sources.feeds import open_feed
+from crateflow.sources.tables import copy_tables, update_where
 from crateflow.streaming import feed_stats as FS
 from crateflow.streaming import load as SL
 
@@ -97,10 +99,12 @@ def test_stream_load_ends_where_the_batch_load_ends(spark, small, tmp_path):
     for feed in ("playlist_listings", "artist_lookups", "track_pages"):
         _copy(_land_in_parts(spark, small, feed, landing, parts=3))
     work = str(tmp_path / "work")
-    counts = SL.stream_load(spark, str(landing), small, work, max_files_per_trigger=1)
+    root = str(tmp_path / "library")
+    copy_tables(spark, small, root)
+    counts = SL.stream_load(spark, str(landing), root, work, max_files_per_trigger=1)
     assert_same_rows(counts, duck(small), LOAD_LIBRARY_SQL)
-    # Every table holds row for row what the batch load builds.
-    lib = SL.current_library(spark, small, work)
+    # Opened anew, every table holds row for row what the batch load builds.
+    lib = open_library(spark, root)
     builds = {
         "artists": N.BUILD_ARTISTS_SQL,
         "albums": N.BUILD_ALBUMS_SQL,
@@ -119,17 +123,34 @@ def test_stream_load_resumes_after_rows_staged_without_a_refresh(spark, small, t
              ("playlist_listings", "artist_lookups", "track_pages")}
     for feed in ("playlist_listings", "artist_lookups", "track_pages"):
         _copy(parts[feed][:1])
-    work = str(tmp_path / "work")
-    SL.stream_load(spark, str(landing), small, work, max_files_per_trigger=1)
+    work, root = str(tmp_path / "work"), str(tmp_path / "library")
+    copy_tables(spark, small, root)
+    SL.stream_load(spark, str(landing), root, work, max_files_per_trigger=1)
     # Only listings and lookups land next: no page micro-batch refreshes,
     # so the final refresh must pick them up.
     _copy(parts["playlist_listings"][1:])
     _copy(parts["artist_lookups"][1:])
-    SL.stream_load(spark, str(landing), small, work, max_files_per_trigger=1)
+    SL.stream_load(spark, str(landing), root, work, max_files_per_trigger=1)
     _copy(parts["track_pages"][1:])
-    counts = SL.stream_load(spark, str(landing), small, work, max_files_per_trigger=1)
+    counts = SL.stream_load(spark, str(landing), root, work, max_files_per_trigger=1)
     assert_same_rows(counts, duck(small), LOAD_LIBRARY_SQL)
     con = duck(small)
-    lib = SL.current_library(spark, small, work)
+    lib = open_library(spark, root)
     assert_same_rows(lib.table("artists"), con, N.BUILD_ARTISTS_SQL)
     assert_same_rows(lib.table("playlists"), con, N.BUILD_PLAYLISTS_SQL)
+
+
+def test_stream_load_keeps_updates_made_between_refreshes_and_versions_in_use(spark, small, tmp_path):
+    work, root = str(tmp_path / "work"), str(tmp_path / "library")
+    copy_tables(spark, small, root)
+    SL.stream_load(spark, small, root, work)
+    opened = open_library(spark, root).artists
+    rows = opened.count()
+    update_where(spark, root, "artists", {"genres": F.lit("none")}, F.col("genres") == "")
+    # A refresh over the same staged rows is what a replay after a stop does.
+    SL.refresh(spark, root, work)
+    again = open_library(spark, root).artists
+    keyed = F.col("artist_id").isNotNull()
+    assert again.filter(keyed).count() == opened.filter(keyed).count()
+    assert again.filter(F.col("genres") == "").filter(keyed).count() == 0
+    assert opened.count() == rows
