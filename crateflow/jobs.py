@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crateflow.library import open_library
 from crateflow.plans import analyses as A
 from crateflow.plans import quality as Q
-from crateflow.session import new_work_dir
+from crateflow.session import new_work_dir, stored
 from crateflow.sources.tables import copy_tables
 
 
@@ -257,6 +257,13 @@ def build_playlist_tracks(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root, "playlist_tracks")
 
 
+def build_track_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Write the bridge of tracks and all their credited artists; return it as stored."""
+    from crateflow.plans import normalize as N
+
+    return stored(N.track_artists(_credited_items(spark, root)), "track-artists")
+
+
 def load_library(spark: SparkSession, root: str) -> DataFrame:
     """Load the feeds into a copy of the stored library; row counts per table."""
     from crateflow.plans.load import table_counts
@@ -306,6 +313,12 @@ def artist_genre_drift(spark: SparkSession, root: str) -> DataFrame:
     return R.artist_genre_drift(lookups)
 
 
+def refetch_worklist(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import feed_reports as R
+
+    return R.refetch_worklist(*_feeds(spark, root))
+
+
 def playlist_rename_history(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import feed_reports as R
 

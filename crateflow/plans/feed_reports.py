@@ -422,3 +422,57 @@ FROM p WHERE previous_batch_id IS NOT NULL AND name IS DISTINCT FROM previous_na
 
 
 PLAYLIST_RENAME_HISTORY_SQL = _rename_sql()
+
+
+# ------------------------------------------------------ what to fetch again
+
+
+def refetch_worklist(listings: DataFrame, pages: DataFrame, lookups: DataFrame, max_playlists: int = 30) -> DataFrame:
+    """What to request again, as (kind, id, batch_id, page_no).
+
+    * ``tracks``: playlists whose latest fetch did not reach a page without a
+      ``next`` link, with the first page to request. An earlier complete fetch
+      does not help, since the playlist may have changed.
+    * ``genres``: artists whose lookups failed in every run. An empty genre
+      list is an answer.
+    """
+    latest = (
+        feeds.playlist_listings(listings, max_playlists)
+        .filter(F.col("playlist_id").isNotNull())
+        .groupBy("playlist_id")
+        .agg(F.max("batch_id").alias("batch_id"))
+    )
+    fetched = feeds.kept_pages(pages, latest).groupBy("batch_id", "playlist_id").agg(
+        F.count(F.lit(1)).alias("page_no"), F.bool_or(F.col("payload.next").isNull()).alias("complete")
+    )
+    tracks = (
+        latest.join(fetched, ["batch_id", "playlist_id"], "left")
+        .filter(~F.coalesce("complete", F.lit(False)))
+        .select(F.lit("tracks").alias("kind"), F.col("playlist_id").alias("id"), "batch_id", _zero("page_no"))
+    )
+    genres = (
+        lookups.filter(F.col("artist_id").isNotNull())
+        .groupBy("artist_id")
+        .agg(F.max("batch_id").alias("batch_id"), F.bool_or(F.col("payload.genres").isNotNull()).alias("answered"))
+        .filter(~F.col("answered"))
+        .select(F.lit("genres").alias("kind"), F.col("artist_id").alias("id"), "batch_id", F.lit(None).cast("bigint").alias("page_no"))
+    )
+    return tracks.unionByName(genres)
+
+
+REFETCH_WORKLIST_SQL = f"""
+WITH latest AS (
+  SELECT playlist_id, max(batch_id) AS batch_id FROM ({feeds.READ_PLAYLIST_LISTINGS_SQL}) l
+  WHERE playlist_id IS NOT NULL GROUP BY playlist_id
+),
+kept AS ({feeds.KEPT_PAGE_KEYS_SQL}),
+ends AS (SELECT DISTINCT batch_id, playlist_id, page_no FROM track_pages WHERE payload IS NOT NULL AND payload.next IS NULL)
+SELECT 'tracks' AS kind, playlist_id AS id, batch_id,
+       (SELECT count(*) FROM kept k WHERE k.playlist_id = l.playlist_id AND k.batch_id = l.batch_id)::BIGINT AS page_no
+FROM latest l
+WHERE NOT EXISTS (SELECT 1 FROM kept k JOIN ends e USING (batch_id, playlist_id, page_no)
+                  WHERE k.playlist_id = l.playlist_id AND k.batch_id = l.batch_id)
+UNION ALL
+SELECT 'genres', artist_id, max(batch_id), NULL FROM artist_lookups
+WHERE artist_id IS NOT NULL GROUP BY artist_id HAVING count(payload.genres) = 0
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crateflow import schemas
+from crateflow.operators.first_wins import first_per_key
 from crateflow.sources import feeds
 from crateflow.sources.feeds import KEPT_PAGE_KEYS_SQL, READ_ARTIST_LOOKUPS_SQL, READ_PLAYLIST_LISTINGS_SQL
 
@@ -97,6 +98,22 @@ FLATTENED_COLUMNS = (
 )
 
 
+def track_artists(items: DataFrame) -> DataFrame:
+    """Every credited artist of each track in credit order, from the track's earliest item.
+
+    ``items`` must carry the credited artists (flattened with ``keep_artists``).
+    Loading keeps only the first artist, and only on the album.
+    """
+    firsts = first_per_key(items.filter(F.col("track_id").isNotNull()), ["track_id"], arrival_order())
+    credits = firsts.select("track_id", F.posexplode("artists").alias("position", "artist"))
+    return credits.filter(F.col("artist").isNotNull()).select(
+        "track_id",
+        F.col("position").cast("bigint").alias("position"),
+        F.col("artist.id").alias("artist_id"),
+        F.col("artist.name").alias("artist_name"),
+    )
+
+
 # ------------------------------------------------ rows offered to each table
 
 
@@ -201,3 +218,18 @@ BUILD_PLAYLIST_TRACKS_SQL = _build_sql(
     "playlist_tracks", "playlist_id, track_id", FLATTEN_TRACK_ITEMS_SQL,
     "playlist_id IS NOT NULL AND track_id IS NOT NULL", "playlist_id, track_id", _ITEMS_ORDER,
 )
+
+TRACK_ARTISTS_SQL = f"""
+WITH firsts AS (
+  SELECT * FROM ({FLATTEN_TRACK_ITEMS_SQL}) i WHERE track_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY {_ITEMS_ORDER}) = 1
+),
+pages AS (SELECT DISTINCT ON (batch_id, playlist_id, page_no) batch_id, playlist_id, page_no, payload FROM track_pages),
+lists AS (
+  SELECT f.track_id, p.payload.items[f.item_pos + 1].track.artists AS artists
+  FROM firsts f JOIN pages p USING (batch_id, playlist_id, page_no)
+),
+credits AS (SELECT track_id, unnest(artists) AS artist, generate_subscripts(artists, 1) - 1 AS position FROM lists)
+SELECT track_id, position::BIGINT AS position, artist.id AS artist_id, artist.name AS artist_name
+FROM credits WHERE artist IS NOT NULL
+"""

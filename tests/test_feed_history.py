@@ -6,6 +6,7 @@ import datetime as dt
 
 from crateflow import schemas
 from crateflow.plans import feed_reports as R
+from crateflow.plans import normalize as N
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -83,3 +84,34 @@ def test_rename_history_only_sees_the_first_listed_playlists(spark):
     listings = _listings(spark, [(1, many), (2, renamed)])
     assert R.playlist_rename_history(listings, max_playlists=30).count() == 0
     assert R.playlist_rename_history(listings, max_playlists=31).count() == 1
+
+
+def _page(spark, rows):
+    """Page rows (batch_id, playlist_id, page_no, next link, items or None for a failed page)."""
+    data = [(b, p, n, T0, None if items is None else {"next": link, "items": items}) for b, p, n, link, items in rows]
+    return spark.createDataFrame(data, schemas.TRACK_PAGES)
+
+
+def test_refetch_worklist_names_the_first_page_missing_from_the_latest_fetch(spark):
+    # Made-up feeds: "cut" was complete in run 1 only, "none" never landed.
+    listings = _listings(spark, [(1, [("cut", "a"), ("whole", "b")]), (2, [("cut", "a"), ("none", "c")])])
+    pages = _page(
+        spark,
+        [(1, "cut", 0, None, []), (1, "whole", 0, None, []), (2, "cut", 0, "more", []), (2, "cut", 1, None, None)],
+    )
+    lookups = _lookups(spark, [(1, "lost", 0, None), (2, "lost", 0, None), (1, "empty", 0, []), (2, "empty", 0, None)])
+    got = sorted(tuple(r) for r in R.refetch_worklist(listings, pages, lookups).collect())
+    assert got == [("genres", "lost", 2, None), ("tracks", "cut", 2, 1), ("tracks", "none", 2, 0)]
+
+
+def test_track_artists_come_whole_from_the_earliest_item(spark):
+    def item(*artists):
+        credits = [a and {"id": a, "name": a.upper()} for a in artists]
+        return {"track": {"id": "t", "name": "song", "artists": credits}}
+
+    # Made-up credits: the second run lists another artist, which changes nothing.
+    listings = _listings(spark, [(1, [("p", "a")]), (2, [("p", "a")])])
+    pages = _page(spark, [(2, "p", 0, None, [item("z")]), (1, "p", 0, None, [item("x", None, "y", "x"), item("w")])])
+    items = N.flatten_track_items(pages, listings, None, keep_artists=True)
+    got = sorted(tuple(r) for r in N.track_artists(items).collect())
+    assert got == [("t", 0, "x", "X"), ("t", 2, "y", "Y"), ("t", 3, "x", "X")]
