@@ -8,11 +8,10 @@ of every domain match their targets.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,62 +131,87 @@ def train_domain_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 80
 
 @dataclass
 class MixPlan:
-    """Fitted rates: a document's rate follows from its domain shares and the steps taken."""
+    """Fitted rates: a document's rate follows from its domain shares alone."""
 
+    wanted: list[int]
     targets: list[float]
-    reached: list[float] = field(default_factory=list)
-    steps: list[list[float]] = field(default_factory=list)
+    reached: list[float]
+    #: How much a share of each wanted domain lowers the rate.
+    prices: list[float]
 
-    def rate(self, shares: str | Column = "shares") -> Column:
-        """The rate of a document with these shares, by all steps taken so far."""
-        if not self.steps:
-            return F.lit(1.0)
-        steps = np.array(self.steps)
+    def kept(self, shares: str = "shares") -> Column:
+        """Whether no domain without a target is likelier than all that have one."""
+        best = lambda domains: F.array_max(F.array(*(F.col(shares)[k] for k in domains)))
+        others = [k for k in range(len(DOMAINS)) if k not in self.wanted]
+        return best(self.wanted) >= best(others) if others else F.lit(True)
 
-        @F.arrow_udf("double")
-        def of(rows: pa.Array) -> pa.Array:
-            moves = rows.flatten().to_numpy().reshape(-1, steps.shape[1]) @ steps.T
-            rates = np.ones(len(moves))
-            for move in moves.T:
-                rates = np.maximum(0.0, rates - move)
-            return pa.array(rates)
+    def parts(self, shares: str = "shares") -> list[Column]:
+        """The shares of the wanted domains, given that the document belongs to one of them."""
+        if len(self.wanted) == len(DOMAINS):
+            return [F.col(shares)[k] for k in self.wanted]
+        whole = sum((F.col(shares)[k] for k in self.wanted), F.lit(0.0))
+        return [F.col(shares)[k] / whole for k in self.wanted]
 
-        return of(shares)
+    def rate(self, shares: str = "shares") -> Column:
+        """The rate of a document with these shares."""
+        lowered = sum((F.lit(p) * part for p, part in zip(self.prices, self.parts(shares), strict=True)), F.lit(0.0))
+        return F.when(self.kept(shares), F.greatest(F.lit(0.0), 1 - lowered)).otherwise(0.0)
 
 
 def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int = 60, tolerance: float = 1e-3) -> MixPlan:
-    """Projected-gradient least squares for the documents' rates.
+    """The rates nearest to 1 with which every domain meets its target.
 
     ``weights`` are the domains' target shares of all tokens. The total is set
-    so that the domain with the largest weight keeps the tokens it has. All
-    rates start at 1. Each step sums the expected tokens by domain over all
-    documents, moves every rate against the gradient of the squared errors, and
-    cuts it off at zero. Errors are divided by the tokens of the largest
-    domain, which makes the longest step that never overshoots. Only the sums
-    reach the driver.
+    so that the domain with the largest weight keeps the tokens it has. Every
+    document has some probability for every domain, so a target of zero cannot
+    be met in expectation. Documents that most likely belong to such a domain
+    get the rate 0, and the others are taken to belong to the remaining ones.
+
+    The rates with the least squared change, weighted by tokens, are 1 less a
+    price for each domain's share, cut off at zero. Newton's method finds the
+    prices; each step sums over all documents, and only the sums reach the
+    driver. Raises ``ValueError`` if a domain misses its target by more than
+    ``tolerance`` of that target.
     """
-    n = len(DOMAINS)
-    whole = sum(weights.values())
-    shares = [weights.get(d, 0.0) / whole for d in DOMAINS]
-
-    def totals(rate: Column) -> list[float]:
-        used = posteriors.select((rate * F.col("mass")).alias("used"), "shares")
-        row = used.agg(*(F.coalesce(F.sum(F.col("used") * F.col("shares")[k]), F.lit(0.0)) for k in range(n))).first()
-        return [float(x) for x in row]
-
-    have = totals(F.lit(1.0))
-    main = max(range(n), key=lambda k: shares[k])
-    plan = MixPlan([s * have[main] / shares[main] for s in shares], have)
-    largest = max(have) or 1.0
+    wanted = [k for k, d in enumerate(DOMAINS) if weights.get(d, 0.0) > 0]
+    n = len(wanted)
+    plan = MixPlan(wanted, [], [], [0.0] * n)
+    kept = posteriors.filter(plan.kept()).select("mass", *(part.alias(f"s{k}") for k, part in enumerate(plan.parts())))
+
+    def sums(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Half the squared rates, the tokens by domain, and how these fall with the prices."""
+        lowered = sum((F.lit(float(p)) * F.col(f"s{k}") for k, p in enumerate(prices)), F.lit(0.0))
+        rated = kept.withColumn("rate", F.greatest(F.lit(0.0), 1 - lowered))
+        used, live = F.col("mass") * F.col("rate"), F.when(F.col("rate") > 0, F.col("mass")).otherwise(0.0)
+        terms = [used * F.col("rate") / 2, *(used * F.col(f"s{k}") for k in range(n))]
+        terms += [live * F.col(f"s{i}") * F.col(f"s{k}") for i in range(n) for k in range(n)]
+        row = np.array([x or 0.0 for x in rated.agg(*(F.sum(t).alias(f"t{k}") for k, t in enumerate(terms))).first()])
+        return row[0], row[1 : n + 1], row[n + 1 :].reshape(n, n)
+
+    prices = np.zeros(n)
+    squares, reached, slopes = sums(prices)
+    shares = np.array([weights[DOMAINS[k]] for k in wanted])
+    targets = shares * reached[shares.argmax()] / shares.max()
+    value = squares
     for _ in range(max_steps):
-        errors = [(r - t) / largest for r, t in zip(plan.reached, plan.targets, strict=True)]
-        if max(map(abs, errors)) < tolerance:
+        if (abs(reached - targets) <= tolerance * targets).all() and (targets.any() or not reached.any()):
             break
-        plan.steps.append(errors)
-        before, plan.reached = plan.reached, totals(plan.rate())
-        if all(abs(a - b) <= 0.1 * tolerance * largest for a, b in zip(before, plan.reached, strict=True)):
+        step = np.linalg.lstsq(slopes, reached - targets, rcond=1e-12)[0]
+        gain = step @ (reached - targets)
+        # Shorter steps where the full one overshoots.
+        for length in 0.5 ** np.arange(12):
+            ahead = prices + length * step
+            squares, reached_ahead, slopes_ahead = sums(ahead)
+            if squares + ahead @ targets <= value - 1e-4 * length * gain:
+                break
+        else:
             break
-    return plan
+        prices, reached, slopes, value = ahead, reached_ahead, slopes_ahead, squares + ahead @ targets
+    if (abs(reached - targets) > tolerance * targets).any() or (reached.any() and not targets.any()):
+        names = [DOMAINS[k] for k in wanted]
+        raise ValueError(f"no rates give the domains {names} their targets {targets.tolist()}; the nearest found give {reached.tolist()}")
+    every = lambda values: [float(values[wanted.index(k)]) if k in wanted else 0.0 for k in range(len(DOMAINS))]
+    return MixPlan(wanted, every(targets), every(reached), prices.tolist())
 
 
 def copies(rate: Column, *key: Column, slack: float = 0.25) -> Column:

@@ -138,6 +138,25 @@ def test_rates_reach_targets(spark):
     assert table.filter(plan.rate() < 0).isEmpty()
 
 
+def test_rare_domains_reach_targets(spark):
+    """Half a percent of the text is toxic."""
+    kinds = [2 if i % 200 == 0 else 1 if i % 10 == 1 else 0 for i in range(4000)]
+    rows = [(100.0, kind, [0.98 if k == kind else 0.001 if k == 2 else 0.01 for k in range(3)]) for kind in kinds]
+    table = spark.createDataFrame(rows, "mass double, kind int, shares array<double>").cache()
+    rates = {r.kind: (r.low, r.high) for r in table.groupBy("kind").agg(*_range(fit_rates(table, {"good": 1.0}).rate())).collect()}
+    assert rates == {0: (1.0, 1.0), 1: (0.0, 0.0), 2: (0.0, 0.0)}
+    for toxic in (0.002, 0.02):
+        plan = fit_rates(table, {"good": 0.9, "poor": 0.1 - toxic, "toxic": toxic})
+        used = [table.agg(F.sum(plan.rate() * F.col("mass") * F.col("shares")[k])).first()[0] for k in range(3)]
+        assert [u / sum(used) for u in used] == pytest.approx([0.9, 0.1 - toxic, toxic], rel=0.01)
+    with pytest.raises(ValueError, match="targets"):
+        fit_rates(table.filter("kind = 0"), {"good": 0.5, "toxic": 0.5})
+
+
+def _range(column):
+    return F.min(column).alias("low"), F.max(column).alias("high")
+
+
 def test_mix_drops_toxic_and_keeps_clean(tables):
     docs, labels = tables("documents", "sf0.1"), tables("labels", "sf0.1")
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
