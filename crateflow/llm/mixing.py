@@ -214,16 +214,13 @@ def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int =
     return MixPlan(wanted, every(targets), every(reached), prices.tolist())
 
 
-def copies(rate: Column, *key: Column, slack: float = 0.25) -> Column:
+def copies(rate: Column, *key: Column) -> Column:
     """A whole number of uses for a rate; the same for the same key.
 
-    A rate within ``slack`` of a whole number counts as that number, so that
-    no document is lost to a small correction. Other rates are rounded up or
-    down at random, so that their mean is kept.
+    Rates are rounded up or down at random, so that their mean is kept.
     """
     chance = F.pmod(F.xxhash64(*key), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    drawn = F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")
-    return F.when(F.abs(rate - F.round(rate)) <= slack, F.round(rate)).otherwise(drawn).cast("int")
+    return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).cast("int")
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float]) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from crateflow.llm.mixing import DOMAINS, fit_rates, mix, mixing_rates
+from crateflow.llm.mixing import DOMAINS, copies, fit_rates, mix, mixing_rates
 from crateflow.llm.nearest import nearest_neighbours
 from crateflow.llm.repeats import cut_words, drop_repeats, repeated_passages
 from crateflow.llm.sharding import balanced_shards
@@ -157,6 +157,12 @@ def _range(column):
     return F.min(column).alias("low"), F.max(column).alias("high")
 
 
+def test_copies_keep_the_mean_rate(spark):
+    for rate in (0.08, 0.9, 1.0, 1.13, 2.5):
+        low, high, mean = spark.range(20000).select(copies(F.lit(rate), F.col("id")).alias("n")).agg(F.min("n"), F.max("n"), F.avg("n")).first()
+        assert (low, high) == (int(rate), int(rate) + (rate != 1.0)) and mean == pytest.approx(rate, abs=0.015)
+
+
 def test_mix_drops_toxic_and_keeps_clean(tables):
     docs, labels = tables("documents", "sf0.1"), tables("labels", "sf0.1")
     held_out = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 0
