@@ -5,7 +5,9 @@ at minimisers stay: positions whose next words have the smallest hash in some
 window. Two equal passages pick the same positions, so every repeat that is
 long enough shares at least one. The suffixes are sorted over the whole corpus
 and compared with their neighbours, and each match is extended to the left and
-right, word by word.
+right, word by word. Where many suffixes start alike, the neighbours need not
+be those that share most. There, what is still unmatched is also compared by
+hashes of whole passages of the least length.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ WORD = re.compile(rb"[^ \t\n\v\f\r]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SUFFIXES = "doc_id long, pos int, key long"
 #: A suffix with the first one of another document that starts alike. At the ends of a sorted
-#: part, rows of kind "head" lack it still and rows of kind "tail" offer it.
+#: part, rows of kind "head" lack it still and rows of kind "tail" offer it. Rows of kind "crowd"
+#: are suffixes of which three or more start alike.
 NEIGHBOURS = "kind string, key long, doc_id long, pos int, from_doc long, from_pos int"
 
 
@@ -46,14 +49,9 @@ def minimisers(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarr
     """
     span = min_words // 2 + 1
     window = min_words - span + 1
-    n = len(hashes) - span + 1
-    if n < window:
+    keys = window_hashes(hashes, span)
+    if len(keys) < window:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    keys = np.zeros(n, np.uint64)
-    for k in range(span):
-        keys = keys * MIX + hashes[k : k + n]
-    keys ^= keys >> np.uint64(31)
-    keys *= MIX
     views = np.lib.stride_tricks.sliding_window_view(keys, window)
     at = np.unique(views.argmin(axis=1) + np.arange(len(views)))
     held = keys[at]
@@ -64,6 +62,18 @@ def minimisers(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarr
     return at[stay], held[stay].view(np.int64)
 
 
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` words in a row."""
+    n = len(hashes) - size + 1
+    if n < 1:
+        return np.zeros(0, np.uint64)
+    keys = np.zeros(n, np.uint64)
+    for k in range(size):
+        keys = keys * MIX + hashes[k : k + n]
+    keys ^= keys >> np.uint64(31)
+    return keys * MIX
+
+
 def _suffixes(min_words: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,6 +94,13 @@ def _suffixes(min_words: int):
     return of
 
 
+def in_crowd(keys: np.ndarray) -> np.ndarray:
+    """Which sorted keys stand three or more times in a row; keys at the ends may go on outside, so they count."""
+    same = np.concatenate(([True, True], keys[1:] == keys[:-1], [True, True]))
+    three = same[1:] & same[:-1]
+    return three[:-2] | three[1:-1] | three[2:]
+
+
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Compares sorted suffixes with two others of their run of equal keys: the first, and the last of the document before."""
     opening = None  # the key with which this part of the order begins
@@ -109,7 +126,13 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         match = first_doc != doc
         head = ~match & (key == opening)
         other = match & (last_doc != first_doc)
-        for kind, some, from_doc, from_pos in (("match", match, first_doc, first_pos), ("match", other, last_doc, last_pos), ("head", head, first_doc, first_pos)):
+        kinds = (
+            ("match", match, first_doc, first_pos),
+            ("match", other, last_doc, last_pos),
+            ("head", head, first_doc, first_pos),
+            ("crowd", in_crowd(key), doc, pos),
+        )
+        for kind, some, from_doc, from_pos in kinds:
             if some.any():
                 yield pd.DataFrame({"kind": kind, "key": key[some], "doc_id": doc[some], "pos": pos[some], "from_doc": from_doc[some], "from_pos": from_pos[some]})
         key_before, first, latest, previous = key[-1], (first_doc[-1], first_pos[-1]), (doc[-1], pos[-1]), (last_doc[-1], last_pos[-1])
@@ -117,9 +140,10 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"kind": ["tail"], "key": [key_before], "doc_id": [first[0]], "pos": [first[1]], "from_doc": [first[0]], "from_pos": [first[1]]})
 
 
-def matching_suffixes(suffixes: DataFrame) -> DataFrame:
+def matching_suffixes(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``doc_id, pos, from_doc, from_pos``: suffixes that start like one of a document before theirs.
 
+    Also ``doc_id, pos`` of those of which three or more start alike.
     Sorting by range spreads even a passage that a third of all documents
     hold over many tasks. Where a run of equal suffixes is cut between two
     tasks, the later part finds its first suffix among the ends of the others.
@@ -128,7 +152,8 @@ def matching_suffixes(suffixes: DataFrame) -> DataFrame:
     found = stored(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_neighbours, NEIGHBOURS), "neighbours")
     ends = found.filter("kind = 'tail'").groupBy("key").agg(F.min(F.struct("from_doc", "from_pos")).alias("first"))
     heads = found.filter("kind = 'head'").select("key", "doc_id", "pos").join(ends, "key").filter("first.from_doc < doc_id")
-    return found.filter("kind = 'match'").select("doc_id", "pos", "from_doc", "from_pos").unionByName(heads.select("doc_id", "pos", "first.*"))
+    matches = found.filter("kind = 'match'").select("doc_id", "pos", "from_doc", "from_pos").unionByName(heads.select("doc_id", "pos", "first.*"))
+    return matches, found.filter("kind = 'crowd'").select("doc_id", "pos")
 
 
 def _chains(matches: DataFrame, span: int) -> DataFrame:
@@ -170,6 +195,32 @@ def _surroundings(docs: DataFrame, chains: DataFrame, reach: int) -> DataFrame:
     return docs.join(wanted, "doc_id").select("doc_id", F.explode(around("text", "places")).alias("s")).select("doc_id", "s.*")
 
 
+def _unmatched_windows(docs: DataFrame, crowd: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id, pos, key``: passages of ``min_words`` words around the positions of ``crowd``, but none inside ``passages``."""
+    reach = min_words - (min_words // 2 + 1)
+    places = crowd.groupBy("doc_id").agg(F.collect_set("pos").alias("places"))
+    matched = passages.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("matched"))
+
+    @F.arrow_udf("array<struct<pos: int, key: long>>")
+    def windows(texts: pa.Array, places: pa.Array, matched: pa.Array) -> pa.Array:
+        starts, keys, offsets = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [0]
+        for text, at, done in zip(texts, places, matched, strict=True):
+            found = window_hashes(word_hashes(text.as_py()), min_words)
+            asked = np.zeros(len(found), bool)
+            for k in at.as_py():
+                asked[max(0, k - reach) : k + 1] = True
+            for passage in done.as_py() or ():
+                asked[passage["start_word"] : max(0, passage["end_word"] - min_words + 1)] = False
+            starts.append(np.flatnonzero(asked))
+            keys.append(found[asked])
+            offsets.append(offsets[-1] + len(starts[-1]))
+        columns = [pa.array(np.concatenate(starts), pa.int32()), pa.array(np.concatenate(keys).view(np.int64), pa.int64())]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, names=["pos", "key"]))
+
+    joined = docs.join(places.join(matched, "doc_id", "left"), "doc_id")
+    return joined.select("doc_id", F.explode(windows("text", "places", "matched")).alias("w")).select("doc_id", "w.*")
+
+
 def _common(a: str, b: str) -> Column:
     """How many elements two arrays share from the start on."""
     pairs = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
@@ -183,16 +234,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Documents are ordered by ID. A passage has at least ``min_words`` words,
     equal to those of ``from_doc_id`` from ``from_word`` on; words are runs of
     characters other than ASCII white space. Passages that overlap or touch
-    are joined into one row, which names the longest one's origin. A passage
-    that grew from document to document is compared with the first and the
-    nearest of them, so its end can be reported short. Rows with a null ID
-    take no part; of rows that repeat an ID, one text counts. Texts that are
-    null or too short hold no passages.
+    are joined into one row, which names the longest one's origin. Rows with a
+    null ID take no part; of rows that repeat an ID, one text counts. Texts
+    that are null or too short hold no passages.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
     suffixes = stored(texts.mapInArrow(_suffixes(min_words), SUFFIXES), "suffixes")
     span = min_words // 2 + 1
-    chains = stored(_chains(matching_suffixes(suffixes), span), "chains")
+    matches, crowd = matching_suffixes(suffixes)
+    chains = stored(_chains(matches, span), "chains")
     around = stored(_surroundings(texts, chains, min_words).dropDuplicates(["doc_id", "at"]), "surroundings")
 
     def side(name: str, doc: str, at: Column, column: str) -> tuple[DataFrame, list[Column]]:
@@ -210,8 +260,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         if name == "from_left":
             grown = grown.withColumn("start_word", F.col("start") - _common("left", "from_left")).drop("left", "from_left")
     grown = grown.withColumn("end_word", F.col("end") + _common("right", "from_right"))
-    long_enough = grown.filter(F.col("end_word") - F.col("start_word") >= min_words)
-    return _merged(long_enough.select("doc_id", "start_word", "end_word", "from_doc", "shift"))
+    columns = ["doc_id", "start_word", "end_word", "from_doc", "shift"]
+    passages = stored(grown.filter(F.col("end_word") - F.col("start_word") >= min_words).select(columns), "passages")
+    others, _ = matching_suffixes(_unmatched_windows(texts, crowd, passages, min_words))
+    more = _chains(others, min_words).withColumnsRenamed({"start": "start_word", "end": "end_word"})
+    return _merged(passages.unionByName(more.select(columns)))
 
 
 def _merged(passages: DataFrame) -> DataFrame:

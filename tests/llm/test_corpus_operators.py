@@ -85,9 +85,7 @@ def test_repeats_in_documents(tables):
     for r in repeated_passages(docs).collect():
         got[r.doc_id].update(range(r.start_word, r.end_word))
         assert r.from_doc_id < r.doc_id and r.end_word - r.start_word >= 50
-    assert want and {*got} == {*want}
-    assert all(got[d] <= want[d] for d in want)
-    assert sum(map(len, got.values())) >= 0.999 * sum(map(len, want.values()))
+    assert want and dict(got) == want
 
 
 def test_planted_repeats(spark):
@@ -113,6 +111,25 @@ def test_planted_repeats(spark):
     assert repeated_passages(docs.limit(0)).isEmpty()
 
 
+def test_repeats_among_many_that_share_a_part(spark):
+    """Two documents share 50 to 60 words, of which many others hold 40."""
+    rng = random.Random(6)
+    words = lambda n: [f"w{rng.randrange(100000)}" for _ in range(n)]
+    common, texts = words(40), {}
+    pairs = []
+    for size in (50, 51, 55, 60) * 10:
+        left = rng.randrange(size - 39)
+        pairs += [words(left) + common + words(size - 40 - left)] * 2
+    rng.shuffle(pairs)
+    for doc, passage in enumerate(pairs):
+        texts[doc] = " ".join(words(30) + passage + words(30))
+    got = defaultdict(set)
+    for r in repeated_passages(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect():
+        got[r.doc_id].update(range(r.start_word, r.end_word))
+    want = plain_repeats(texts, 50)
+    assert len(want) == 40 and dict(got) == want
+
+
 def test_cut_words():
     text = " a b\n\nc  d e "
     assert cut_words(text, [{"start_word": 1, "end_word": 3}]) == " a d e "
