@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from crateflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_FORMS
 
-#: A text without any of these states no license.
-HINTS = (b"licens", b"licenc", b"copyright", b"permission", b"redistribut", b"public domain")
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 #: The thorough search for matches matters for texts of a line.
 LEVEL = 19
@@ -34,6 +32,18 @@ def words_of(text: str) -> list[str]:
     return [w.lower() for w in WORD.findall(text)]
 
 
+def _hint() -> re.Pattern:
+    """What every wording holds: a word about licensing, or the words that lead to a license's name in a notice."""
+    leads = {r"[\W_]+".join(map(re.escape, words_of(form.partition("{}")[0])[-2:])) for form in NOTICE_FORMS}
+    return re.compile("|".join(["licen[sc]", "copyright", "permission", "redistribut", r"public[\W_]+domain", *sorted(leads)]))
+
+
+#: A lower-case text without a match states no license.
+HINT = _hint()
+#: Parts of all matches of ``HINT``; looking for them is faster.
+HINT_PARTS = ("under", "licens", "licenc", "copyright", "permission", "redistribut", "public")
+
+
 class LicenseIndex:
     """Wordings of each license, with a compressor for each."""
 
@@ -98,8 +108,8 @@ class LicenseIndex:
 
     @staticmethod
     def hinted(text: str) -> bool:
-        low = text.encode().lower()
-        return any(h in low for h in HINTS)
+        low = text.lower()
+        return any(part in low for part in HINT_PARTS) and HINT.search(low) is not None
 
     def scan(self, text: str | None, tolerance: float = 0.1) -> list[tuple]:
         """Rows of ``MATCH`` for every license that ``text`` states, in order."""

@@ -172,5 +172,12 @@ def test_license_wordings():
     assert index.scan(None) == index.scan("") == []
 
 
+def test_every_wording_is_found():
+    index = license_index()
+    for license_id, wordings in index.wordings.items():
+        for wording in wordings:
+            assert [f[0] for f in index.scan(wording)] == [license_id], (license_id, wording)
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.exists(piece_model_file())
