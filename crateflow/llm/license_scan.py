@@ -1,14 +1,15 @@
 """License notices and license texts inside documents.
 
-A block of lines that may state a license is compressed once on its own and
-once with each license's wording as a Zstandard dictionary. The dictionary
-that saves most names the likeliest license. A comparison word by word then
-confirms it, or not.
+The words around each hint at a license are compressed once on their own and
+once with each possible license's wording as a Zstandard dictionary. The
+dictionary that saves most names the likeliest license. A comparison word by
+word then confirms it, or not.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from difflib import SequenceMatcher
 from functools import cache
 
@@ -22,7 +23,7 @@ from crateflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_FORMS
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 #: The thorough search for matches matters for texts of a line.
 LEVEL = 19
-#: The largest savings whose licenses' wordings are compared; several licenses can save the same.
+#: The largest savings whose licenses' wordings are compared first; several licenses can save the same.
 RANKED = 3
 
 MATCH = "license string, first_line int, last_line int, saved_bytes int, wording string, missing_words array<string>, added_words array<string>"
@@ -53,58 +54,71 @@ class LicenseIndex:
             for license_id, names in LICENSE_NAMES.items()
         }
         self.words = {i: [words_of(w) for w in wordings] for i, wordings in self.wordings.items()}
-        self.vocabulary = {w for wordings in self.words.values() for words in wordings for w in words}
+        self.longest = max(len(words) for wordings in self.words.values() for words in wordings)
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
         self.primed = {}
         for license_id, wordings in self.wordings.items():
             raw = zstandard.ZstdCompressionDict("\n".join(wordings).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             self.primed[license_id] = zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)
 
-    def ranked(self, block: str) -> list[tuple[int, str]]:
-        """The licenses whose wordings save most, with the bytes saved."""
+    def saved(self, block: str, license_id: str) -> int:
+        """The bytes that a license's wordings save when ``block`` is compressed."""
         data = block.encode()
-        alone = len(self.plain.compress(data))
-        saved = {i: alone - len(c.compress(data)) for i, c in self.primed.items()}
-        least = sorted({*saved.values()}, reverse=True)[:RANKED][-1]
-        return [(s, i) for i, s in saved.items() if s >= max(1, least)]
+        return len(self.plain.compress(data)) - len(self.primed[license_id].compress(data))
+
+    def possible(self, words: list[str], tolerance: float) -> dict[str, list[int]]:
+        """The wordings, by license and number, of which ``words`` hold enough."""
+        held, found = {*words}, {}
+        for license_id, wordings in self.words.items():
+            if numbers := [k for k, wording in enumerate(wordings) if sum(w not in held for w in wording) <= tolerance * len(wording)]:
+                found[license_id] = numbers
+        return found
 
-    def closest(self, words: list[str], license_id: str, tolerance: float) -> tuple | None:
-        """The license's wording that differs least from a passage of ``words``.
+    def closest(self, words: list[str], license_id: str, numbers: list[int], tolerance: float) -> tuple | None:
+        """The wording out of ``numbers`` that differs least from a passage of ``words``.
 
         Returns the differences, the wording's length and number, the passage
         and the words missing and added; None if more than ``tolerance`` of
         the wording's words differ.
         """
         best = None
-        for number, wording in enumerate(self.words[license_id]):
-            if len(wording) * (1 - tolerance) > len(words):
-                continue
-            same = [m for m in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if m.size]
-            if not same:
+        whole = SequenceMatcher(None, "", words, autojunk=False)
+        for number in numbers:
+            wording = self.words[license_id][number]
+            whole.set_seq1(wording)
+            anchor = whole.find_longest_match()
+            if not anchor.size:
                 continue
+            # The passage lies where the longest common part puts it, give or take the words that may differ.
+            slack = int(tolerance * len(wording))
+            low = max(0, anchor.b - anchor.a - slack)
+            near = words[low : anchor.b - anchor.a + len(wording) + slack]
+            same = [m for m in SequenceMatcher(None, wording, near, autojunk=False).get_matching_blocks() if m.size]
             start, end = same[0].b, same[-1].b + same[-1].size
             kept_a = {k for m in same for k in range(m.a, m.a + m.size)}
             kept_b = {k for m in same for k in range(m.b, m.b + m.size)}
             missing = [w for k, w in enumerate(wording) if k not in kept_a]
-            added = [words[k] for k in range(start, end) if k not in kept_b]
+            added = [near[k] for k in range(start, end) if k not in kept_b]
             differ = len(missing) + len(added)
             if differ <= tolerance * len(wording) and (best is None or (differ, -len(wording)) < best[:2]):
-                best = differ, -len(wording), number, start, end, missing, added
+                best = differ, -len(wording), number, low + start, low + end, missing, added
         return best
 
-    def blocks(self, text: str) -> list[tuple[int, list[str]]]:
-        """Runs of lines in which most words occur in license wordings: the first line's number, and the lines."""
-        runs, lines = [], text.split("\n")
-        open_run = False
-        for number, line in enumerate(lines):
-            words = words_of(line)
-            fits = 2 * sum(w in self.vocabulary for w in words) > len(words) if words else open_run
-            if fits and open_run:
-                runs[-1][1].append(line)
-            elif fits:
-                runs.append((number, [line]))
-            open_run = fits
-        return [run for run in runs if self.hinted("\n".join(run[1]))]
+    def stated(self, block: str, words: list[str], tolerance: float) -> tuple | None:
+        """The license that ``words``, those of ``block``, state most closely, and what ``closest`` tells from the wording's number on."""
+        possible = self.possible(words, tolerance)
+        if not possible:
+            return None
+        saved = {i: self.saved(block, i) for i in possible}
+        least = sorted({*saved.values()}, reverse=True)[:RANKED][-1]
+        for likely in (True, False):
+            options = []
+            for license_id, numbers in possible.items():
+                if (saved[license_id] >= least) == likely and (match := self.closest(words, license_id, numbers, tolerance)):
+                    options.append((*match[:2], -saved[license_id], license_id, *match[2:]))
+            if options:
+                return min(options, key=lambda o: o[:4])[3:]
+        return None
 
     @staticmethod
     def hinted(text: str) -> bool:
@@ -113,25 +127,35 @@ class LicenseIndex:
 
     def scan(self, text: str | None, tolerance: float = 0.1) -> list[tuple]:
         """Rows of ``MATCH`` for every license that ``text`` states, in order."""
-        found, queue = [], self.blocks(text) if text and self.hinted(text) else []
+        if not text or not self.hinted(text):
+            return []
+        low = text.lower()
+        if len(low) != len(text):  # a few capitals grow in lower case; places must stay the same
+            low = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
+        spans = [m.span() for m in WORD.finditer(low)]
+        words, ends = [low[a:b] for a, b in spans], [b for _, b in spans]
+        hints = sorted({bisect_left(ends, m.start() + 1) for m in HINT.finditer(low)})
+        reach = int(self.longest * (1 + tolerance)) + 1
+        found, queue = [], [(0, len(words))]
         while queue:
-            first, lines = queue.pop()
-            spelt = [(w, k) for k, line in enumerate(lines) for w in words_of(line)]
-            words = [w for w, _ in spelt]
-            options = []
-            for saved, license_id in self.ranked("\n".join(lines)):
-                if match := self.closest(words, license_id, tolerance):
-                    options.append((*match[:2], -saved, license_id, *match[2:]))
-            if not options:
-                continue
-            _, _, saved, license_id, number, start, end, missing, added = min(options, key=lambda o: o[:4])
-            top, bottom = spelt[start][1], spelt[end - 1][1]
-            found.append((license_id, first + top, first + bottom, -saved, self.wordings[license_id][number], missing, added))
-            # What stands above and below may state further licenses.
-            for at, rest in ((first, lines[:top]), (first + bottom + 1, lines[bottom + 1 :])):
-                if rest and self.hinted("\n".join(rest)):
-                    queue.append((at, rest))
-        return sorted(found, key=lambda row: row[1:3])
+            first, last = queue.pop()
+            at = bisect_left(hints, first)
+            while at < len(hints) and hints[at] < last:
+                # Holds every wording around this hint and those within reach.
+                start, end = max(first, hints[at] - reach), min(last, hints[at] + 2 * reach)
+                match = self.stated(text[spans[start][0] : spans[end - 1][1]], words[start:end], tolerance)
+                if match is None:
+                    at = bisect_left(hints, hints[at] + reach)
+                    continue
+                license_id, number, begin, stop, missing, added = match
+                begin, stop = start + begin, start + stop
+                passage = slice(spans[begin][0], spans[stop - 1][1])
+                lines = text.count("\n", 0, passage.start), text.count("\n", 0, passage.stop)
+                found.append((license_id, *lines, self.saved(text[passage], license_id), self.wordings[license_id][number], missing, added, begin))
+                # What stands before and after may state further licenses.
+                queue += [(start, begin), (stop, last)]
+                break
+        return [row[:-1] for row in sorted(found, key=lambda row: row[-1])]
 
 
 @cache

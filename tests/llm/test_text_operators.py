@@ -172,11 +172,14 @@ def test_license_wordings():
     assert index.scan(None) == index.scan("") == []
 
 
-def test_every_wording_is_found():
-    index = license_index()
+def test_every_wording_is_found_inside_a_line():
+    index, prose = license_index(), "Children ran across green meadows while thunder rolled beyond distant hills. " * 8
     for license_id, wordings in index.wordings.items():
         for wording in wordings:
-            assert [f[0] for f in index.scan(wording)] == [license_id], (license_id, wording)
+            for text in (wording, f"{prose}{wording} {prose}"):
+                assert [f[0] for f in index.scan(text)] == [license_id], (license_id, wording)
+    two = f"{prose}\n{prose}Licensed under the MIT License. {prose}Available under CC BY 4.0. {prose}"
+    assert [f[:3] for f in index.scan(two)] == [("MIT", 1, 1), ("CC-BY-4.0", 1, 1)]
 
 
 def test_tokenizer_folder_is_named():
