@@ -22,6 +22,8 @@ from crateflow.session import stored
 SCAN_QUERIES = 2048
 #: Rows of one bucket that a task compares with the bucket's queries at a time.
 PIECE_ROWS = 20_000
+#: Queries whose exact neighbours tell how large the buckets must be.
+SAMPLE_QUERIES = 200
 FOUND = "query_id long, vec_id long, score double"
 
 
@@ -140,6 +142,33 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
+def fitting_hash(
+    rows: DataFrame, queries: DataFrame, k: int, dimensions: int, longest: float, tables: int, probes: int, bucket_rows: int, recall: float
+) -> CrossPolytopeHash:
+    """Hashes with which queries find at least ``recall`` of their neighbours.
+
+    The more buckets there are, the smaller a part of them the same probes
+    reach. So buckets are doubled in size until a sample of queries, compared
+    with all rows, finds enough.
+    """
+    count, sample = rows.count(), None
+    while True:
+        hashing = CrossPolytopeHash.sized(dimensions, longest, count, tables, bucket_rows)
+        if np.prod([2.0 * axes for axes in hashing.axes]) <= probes:
+            return hashing
+        if sample is None:
+            asked = stored(queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_QUERIES), "sample")
+            nearest = _top(scan_nearest(rows, asked, k), k).select("query_id", "vec_id").join(rows, "vec_id").select("query_id", "v").toPandas()
+            sample = asked.toPandas()
+            if nearest.empty:
+                return hashing
+            owner = pd.Index(sample["vec_id"]).get_indexer(nearest["query_id"])
+        probed = hashing.buckets(matrix(sample["v"]), True, probes)[owner]
+        if (probed == hashing.buckets(matrix(nearest["v"]), False)).any(axis=(1, 2)).mean() >= recall:
+            return hashing
+        bucket_rows *= 2
+
+
 def nearest_neighbours(
     table: DataFrame,
     every: int = 20,
@@ -149,6 +178,7 @@ def nearest_neighbours(
     tables: int = 6,
     probes: int = 12,
     bucket_rows: int = 400,
+    recall: float = 0.95,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest found for each query.
 
@@ -158,7 +188,8 @@ def nearest_neighbours(
     part, nor do those of another length than the shortest. Of equal vectors
     only the ``k + 1`` smallest IDs are searched, since no other can be among
     the nearest. A query for which hashing finds fewer than ``k`` rows is
-    compared with all of them.
+    compared with all of them. Buckets hold about ``bucket_rows`` rows, or more
+    where a sample of queries would find less than ``recall`` of the nearest.
     """
     whole = stored(usable_vectors(table, vec_id, vector), "vectors")
     facts = whole.agg(F.min(F.size("v")).alias("d"), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)).alias("square")).first()
@@ -168,7 +199,7 @@ def nearest_neighbours(
     copy = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
     rows = stored(whole.withColumn("copy", copy).filter(F.col("copy") <= k + 1).select("vec_id", "v"), "vectors")
     queries = whole.filter(F.col("vec_id") % every == 0)
-    hashing = CrossPolytopeHash.sized(facts.d, float(facts.square) ** 0.5, rows.count(), tables, bucket_rows)
+    hashing = fitting_hash(rows, queries, k, facts.d, float(facts.square) ** 0.5, tables, probes, bucket_rows, recall)
 
     def placed(query: bool):
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

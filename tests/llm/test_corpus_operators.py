@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crateflow.llm.mixing import DOMAINS, copies, fit_rates, mix, mixing_rates
-from crateflow.llm.nearest import nearest_neighbours
+from crateflow.llm.nearest import fitting_hash, nearest_neighbours
 from crateflow.llm.repeats import cut_words, drop_repeats, repeated_passages
 from crateflow.llm.sharding import balanced_shards
 from crateflow.llm.warc import derive_records, page_text, write_warc
@@ -25,12 +25,14 @@ def tables(spark, data_dir):
 # ----------------------------------------------------------------- vectors
 
 
-def test_nearest_recall(tables):
+@pytest.mark.parametrize("sizes", [{}, {"bucket_rows": 10}])
+def test_nearest_recall(tables, sizes):
+    """Also where the probes reach only some of the buckets."""
     table = tables("embeddings", "sf0.1")
     rows = table.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).toPandas()
     vectors, ids = np.stack(rows["v"]), rows["vec_id"].to_numpy()
     got = defaultdict(list)
-    for r in nearest_neighbours(table).orderBy("query_id", "rank").collect():
+    for r in nearest_neighbours(table, **sizes).orderBy("query_id", "rank").collect():
         got[r.query_id].append((r.vec_id, r.score))
     hits = wanted = 0
     for at in np.flatnonzero(ids % 20 == 0):
@@ -44,6 +46,20 @@ def test_nearest_recall(tables):
     assert hits >= 0.9 * wanted
 
 
+def test_buckets_grow_until_queries_find_enough(spark):
+    rng = np.random.default_rng(1)
+    vectors = np.repeat(rng.normal(size=(250, 16)), 40, axis=0) + 0.35 * rng.normal(size=(10000, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, v array<double>").cache()
+    longest = float(np.linalg.norm(vectors, axis=1).max())
+    hashing = fitting_hash(rows, rows.filter("vec_id % 20 = 0"), 20, 16, longest, tables=6, probes=12, bucket_rows=10, recall=0.95)
+    asked = np.arange(10, 10000, 100)
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(100), asked] = -np.inf
+    filed = hashing.buckets(vectors, False)
+    met = np.stack([(probed == filed).any(axis=(1, 2)) for probed in hashing.buckets(vectors[asked], True, 12)])
+    assert np.take_along_axis(met, np.argsort(-scores, axis=1)[:, :20], axis=1).mean() >= 0.9 and met.mean() < 0.5
+
+
 def test_nearest_of_odd_vectors(spark):
     rows = [(i, [1.0, float(i % 3)]) for i in range(60)]
     rows += [(100, None), (120, [0.0, 0.0]), (140, [float("nan"), 1.0]), (160, [None, 1.0]), (180, [float("inf"), 1.0]), (None, [1.0, 1.0]), (0, [1.0, 0.0])]
