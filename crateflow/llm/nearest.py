@@ -185,21 +185,48 @@ def nearest_neighbours(
     Queries are the rows whose ID is divisible by ``every``; each is compared
     with all other rows. Nearness is the inner product in double precision.
     Vectors that are null, zero, or hold null or non-finite components take no
-    part, nor do those of another length than the shortest. Of equal vectors
-    only the ``k + 1`` smallest IDs are searched, since no other can be among
-    the nearest. A query for which hashing finds fewer than ``k`` rows is
-    compared with all of them. Buckets hold about ``bucket_rows`` rows, or more
-    where a sample of queries would find less than ``recall`` of the nearest.
+    part. Vectors are compared with those that have as many components. Of
+    equal vectors only the ``k + 1`` smallest IDs are searched, since no other
+    can be among the nearest. A query for which hashing finds fewer than ``k``
+    rows is compared with all of them. Buckets hold about ``bucket_rows`` rows,
+    or more where a sample of queries would find less than ``recall`` of the
+    nearest.
     """
     whole = stored(usable_vectors(table, vec_id, vector), "vectors")
-    facts = whole.agg(F.min(F.size("v")).alias("d"), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)).alias("square")).first()
-    if facts.d is None:
-        return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    whole = whole.filter(F.size("v") == facts.d)
+    square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
+    kinds = whole.groupBy(F.size("v").alias("d")).agg(F.max(square).alias("square"), F.count("*").alias("n")).orderBy("d").collect()
+    found = table.sparkSession.createDataFrame([], FOUND)
+    few = [kind.d for kind in kinds if kind.n <= bucket_rows]
+    if few:
+        found = found.unionByName(_compare_all(whole.filter(F.size("v").isin(few)), every, k))
+    for kind in kinds:
+        if kind.n > bucket_rows:
+            alike = whole.filter(F.size("v") == kind.d)
+            found = found.unionByName(_search(alike, every, k, kind.d, float(kind.square) ** 0.5, tables, probes, bucket_rows, recall))
+    return _top(found, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _compare_all(whole: DataFrame, every: int, k: int) -> DataFrame:
+    """Exact search among the few vectors of each number of components."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, vectors = rows["vec_id"].to_numpy(), matrix(rows["v"])
+        asked = ids % every == 0
+        if not asked.any():
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return best_pairs(ids[asked], vectors[asked], ids, vectors, k)
+
+    return whole.groupBy(F.size("v")).applyInPandas(compare, FOUND)
+
+
+def _search(
+    whole: DataFrame, every: int, k: int, dimensions: int, longest: float, tables: int, probes: int, bucket_rows: int, recall: float
+) -> DataFrame:
+    """Rows of ``FOUND`` for vectors that all have ``dimensions`` components."""
     copy = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
     rows = stored(whole.withColumn("copy", copy).filter(F.col("copy") <= k + 1).select("vec_id", "v"), "vectors")
     queries = whole.filter(F.col("vec_id") % every == 0)
-    hashing = fitting_hash(rows, queries, k, facts.d, float(facts.square) ** 0.5, tables, probes, bucket_rows, recall)
+    hashing = fitting_hash(rows, queries, k, dimensions, longest, tables, probes, bucket_rows, recall)
 
     def placed(query: bool):
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,5 +259,4 @@ def nearest_neighbours(
     found = stored(_top(met, k), "found").drop("rank")
     full = found.groupBy("query_id").agg(F.count("*").alias("found")).filter(F.col("found") >= k)
     short = stored(queries.join(full.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti"), "short")
-    more = scan_nearest(rows, short, k)
-    return _top(found.unionByName(more), k).select("query_id", "rank", "vec_id", "score")
+    return found.unionByName(scan_nearest(rows, short, k))

@@ -75,6 +75,13 @@ def test_nearest_of_odd_vectors(spark):
     assert nearest_neighbours(table.filter("vec_id in (0, 1)").distinct()).count() == 1
 
 
+def test_short_vector_among_many(spark):
+    rows = [(i, [1.0, float(i % 7), float(i)]) for i in range(1, 500)] + [(1000, [1.0, 2.0]), (1001, [3.0, 1.0])]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert Counter(r.query_id for r in got) == {**dict.fromkeys(range(20, 500, 20), 20), 1000: 1}
+    assert [(r.vec_id, r.score) for r in got if r.query_id == 1000] == [(1001, 5.0)]
+
+
 # ------------------------------------------------------- repeated passages
 
 
