@@ -22,7 +22,9 @@ HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?
 TITLE = re.compile(r"<title[^>]*>([^<]*)", re.I)
 LANGUAGE = re.compile(r"<html[^>]*?\slang\s*=\s*[\"']?([\w-]+)", re.I)
 LINK = re.compile(r"<a\s[^>]*?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HEAD = re.compile(r"<head\b.*?(?:</head\s*>|(?=<body\b)|\Z)", re.I | re.S)
+HEAD = re.compile(r"<head\b.*?(?:</head\s*>|(?=<body\b))", re.I | re.S)
+#: The one element of a head that holds text, besides those of ``HIDDEN``; pages may leave out the tags around the head.
+HEAD_TEXT = re.compile(r"<title\b[^>]*>(?:.*?</title\s*>|[^<]*)", re.I | re.S)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 GAPS = re.compile(r"[^\S\n]+")
@@ -49,7 +51,7 @@ def one_line(text: str) -> str:
 
 def page_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block."""
-    flat = TAG.sub("", BREAK.sub("\n", HEAD.sub("", page)))
+    flat = TAG.sub("", BREAK.sub("\n", HEAD_TEXT.sub("", HEAD.sub("", page))))
     lines = (line.strip() for line in GAPS.sub(" ", html.unescape(flat)).split("\n"))
     return "\n".join(line for line in lines if line)
 

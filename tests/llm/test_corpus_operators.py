@@ -297,3 +297,10 @@ def test_records_refer_to_their_response(spark, tmp_path):
 
 def test_unclosed_markup():
     assert page_text("a <b>c</b> <3 d") == "a c <3 d"
+
+
+def test_text_after_a_head_without_end():
+    for start in ("<head>", "<html><head>", "", "<html>"):
+        assert page_text(f'{start}<title>T</title><meta charset="utf-8"><link href="x"><p>All the <b>text</b>') == "All the text"
+    assert page_text("<head><title>T</title><body>Text") == page_text("<head><title>T</title></head>Text") == "Text"
+    assert page_text("<head><title>T<p>Text") == "Text"
