@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crateflow.llm.filter_audit import document_filters, filter_interactions
 from crateflow.llm.license_scan import scan_licenses
 from crateflow.llm.line_quality import quality, train_line_model
 from crateflow.llm.mixing import mixing_rates
 from crateflow.llm.nearest import nearest_neighbours
+from crateflow.llm.packing import pack_documents
 from crateflow.llm.pieces import decode_ids, encode_text, load_pieces
 from crateflow.llm.repeats import repeated_passages
 from crateflow.llm.sharding import balanced_shards
@@ -24,6 +26,9 @@ from crateflow.llm.token_counts import PieceCounter, model_pieces, token_counts
 from crateflow.llm.warc import derive_records
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+#: The token that ends each packed document.
+END_TOKEN = 2
 #: Target shares of the corpus by domain.
 MIX_WEIGHTS = {"good": 0.85, "poor": 0.14, "toxic": 0.01}
 
@@ -93,3 +98,17 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """A shard out of 40, and a place in it, for every document."""
     rows = balanced_shards(_table(spark, root, "documents"), shards=40)
     return rows.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    rows = document_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    filters = dict(zip("ABCDE", map(F.col, ("short", "repetitive", "capitals", "symbols", "copy")), strict=True))
+    labels = {"good": F.col("good"), "toxic": F.col("toxic")}
+    return filter_interactions(rows, F.coalesce("source", F.lit("")), filters, labels)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    pieces = pack_documents(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), 4096, END_TOKEN)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
