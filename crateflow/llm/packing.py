@@ -27,8 +27,9 @@ BUCKETS = 1024
 DIMENSIONS = 3
 #: Steps of the curve's grid along each dimension, as a power of two.
 GRID_BITS = 16
-#: Words whose tokens a Python worker remembers.
-REMEMBERED = 1 << 20
+#: Words whose tokens a Python worker remembers, and characters that it encodes together.
+REMEMBERED = 3 << 18
+BLOCK_CHARACTERS = 1 << 20
 #: How the tokenizer cuts normalised text into the pieces that it encodes.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
 TOKEN = np.dtype("<u4")
@@ -67,6 +68,7 @@ class WordEncoder(dict):
         """Encodes ``words`` that are not known yet."""
         if len(self) + len(words) > REMEMBERED:
             self.clear()
+        if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
         new = [w for w in words if w not in self]
         if not new:
@@ -78,10 +80,16 @@ class WordEncoder(dict):
             self._learn_pieces(pieces)
         self.update(zip(new, (b"".join(map(self.pieces.__getitem__, f)) for f in found), strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.encode().split() for t in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The tokens of each text. A few texts at a time are taken apart, which bounds the memory."""
+        split, size = [], 0
+        for at, text in enumerate(texts, 1):
+            split.append(text.encode().split())
+            size += len(text)
+            if size >= BLOCK_CHARACTERS or at == len(texts):
+                self.learn(set().union(*split))
+                yield from (b"".join(map(self.__getitem__, words)) for words in split)
+                split, size = [], 0
 
 
 @lru_cache(maxsize=1)

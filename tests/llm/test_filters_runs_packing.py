@@ -147,7 +147,7 @@ def test_words_encode_as_the_library_does():
     plain = Tokenizer.from_file(TOKENIZER)
     plain.encode_special_tokens = True
     want = [np.array(plain.encode(t, add_special_tokens=False).ids, TOKEN).tobytes() for t in texts]
-    assert word_encoder(TOKENIZER).encode(texts) == want
+    assert [*word_encoder(TOKENIZER).encode(texts)] == want
 
 
 def test_packing_keeps_every_token_once(spark):
