@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from crateflow.session import stored
 
 #: Hashed token buckets, and the dimensions they are projected to.
-BUCKETS = 1024
+BUCKETS = 256
 DIMENSIONS = 3
 #: Steps of the curve's grid along each dimension, as a power of two.
 GRID_BITS = 16
@@ -70,12 +70,12 @@ class WordEncoder(dict):
             self.clear()
         if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
-        new = [w for w in words if w not in self]
+        new = [*(words - self.keys())]
         if not new:
             return
         # Each letter is lowered by itself; Python would lower a sigma by its place in the word.
         plain = unicodedata.normalize("NFC", b" ".join(new).decode()).replace("\u03a3", "\u03c3").lower()
-        found = [*map(PIECE.findall, plain.split(" "))]
+        found = [(w,) if w.isalpha() else PIECE.findall(w) for w in plain.split(" ")]
         if pieces := [*{*chain.from_iterable(found)} - self.pieces.keys()]:
             self._learn_pieces(pieces)
         self.update(zip(new, (b"".join(map(self.pieces.__getitem__, f)) for f in found), strict=True))
@@ -101,7 +101,7 @@ def document_tokens(text: str | Column, tokenizer_file: str, end_token: int | No
     ``end_token`` follows each text, also a null or empty one.
     """
     rng = np.random.default_rng(0)
-    bucket = rng.integers(BUCKETS, size=1 << 17).astype(np.int16)
+    bucket = rng.integers(BUCKETS, size=1 << 17)
     directions = rng.normal(size=(BUCKETS, DIMENSIONS))
     last = b"" if end_token is None else np.array([end_token], TOKEN).tobytes()
 
