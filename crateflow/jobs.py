@@ -281,6 +281,21 @@ def resume_load_after_stop(spark: SparkSession, root: str) -> DataFrame:
     return resume_load(spark, root, work, stop_after_writes=3)
 
 
+def refresh_library(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feeds into a copy of the stored library and refresh it; changes per table."""
+    from crateflow.plans.refresh import refresh_library as run_refresh
+
+    work = _load_into_copy(spark, root, list(_TABLES), "refresh")
+    return run_refresh(spark, root, work)
+
+
+def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored library without key violations, and the rows set aside; rows per table and outcome."""
+    from crateflow.plans.repair import enforce_constraints as run_repair
+
+    return run_repair(_lib(spark, root), new_work_dir(spark, "enforced"))
+
+
 _TABLES = ("artists", "albums", "tracks", "playlists", "playlist_tracks")
 
 
@@ -330,7 +345,28 @@ def playlist_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import feed_reports as R
 
     listings, pages, _ = _feeds(spark, root)
-    return R.playlist_changes_between_runs(listings, pages, _credited_items(spark, root))
+    return R.playlist_changes_between_runs(listings, pages)
+
+
+def membership_history(spark: SparkSession, root: str) -> DataFrame:
+    """When playlists took up each track, and how long they kept it."""
+    from crateflow.plans import history as H
+    from crateflow.sources import feeds as FD
+
+    listings, pages, _ = _feeds(spark, root)
+    return H.membership_history(listings, pages, FD.open_feed(spark, root, "page_additions"))
+
+
+def listening_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import history as H
+
+    return H.listening_trend_by_month(membership_history(spark, root), _credited_items(spark, root))
+
+
+def popularity_when_added(spark: SparkSession, root: str) -> DataFrame:
+    from crateflow.plans import history as H
+
+    return H.popularity_when_added(stored(membership_history(spark, root), "memberships"), _credited_items(spark, root))
 
 
 def feed_growth_by_month(spark: SparkSession, root: str) -> DataFrame:

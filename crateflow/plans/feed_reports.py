@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crateflow import schemas
 from crateflow.plans import normalize
 from crateflow.operators.first_wins import first_per_key
+from crateflow.session import stored
 from crateflow.sources import feeds
 
 
@@ -29,7 +30,8 @@ def compact_feeds(spark: SparkSession, landing: str, out_root: str) -> DataFrame
     late and stray rows are kept. The compacted feeds keep their schema.
     """
     parts = []
-    for feed, keys in schemas.FEED_KEYS.items():
+    for feed in feeds.LOADED_FEEDS:
+        keys = schemas.FEED_KEYS[feed]
         raw = feeds.open_feed(spark, landing, feed)
         path = feeds.feed_path(out_root, feed)
         raw.dropDuplicates().write.mode("overwrite").parquet(path)
@@ -200,27 +202,20 @@ TRACK_POPULARITY_HISTORY_SQL = _history_sql()
 # ------------------------------------------------------ playlist changes
 
 
-def playlist_changes_between_runs(
-    listings: DataFrame, pages: DataFrame, items: DataFrame, max_playlists: int = 30
-) -> DataFrame:
+def playlist_changes_between_runs(listings: DataFrame, pages: DataFrame, max_playlists: int = 30) -> DataFrame:
     """Tracks added and removed between consecutive complete fetches of a playlist.
 
     A fetch is complete when its kept pages end with a page without a
     ``next`` link. Sets are compared with anti-joins on (playlist, run,
     track), so no playlist's tracks are ever gathered into one row.
     """
-    kept_listing = feeds.playlist_listings(listings, max_playlists)
-    kept = feeds.kept_pages(pages, kept_listing)
-    complete = (
-        kept.groupBy("batch_id", "playlist_id")
-        .agg(F.max_by(F.col("payload.next").isNull(), F.col("page_no")).alias("ends"))
-        .filter(F.col("ends"))
-        .select("playlist_id", "batch_id")
-    )
+    held = stored(feeds.page_tracks(pages, feeds.playlist_listings(listings, max_playlists)), "page-tracks")
+    complete = feeds.complete_fetches(held)
     occ = complete.withColumn(
         "previous_batch_id", F.lag("batch_id").over(Window.partitionBy("playlist_id").orderBy("batch_id"))
     )
-    sets = items.filter(F.col("track_id").isNotNull()).select("playlist_id", "batch_id", "track_id").distinct()
+    sets = held.select("playlist_id", "batch_id", F.explode("track_ids").alias("track_id"))
+    sets = sets.filter(F.col("track_id").isNotNull()).distinct()
     sets = sets.join(complete, ["playlist_id", "batch_id"], "left_semi")
     pairs = occ.filter(F.col("previous_batch_id").isNotNull())
     prev_sets = sets.select("playlist_id", F.col("batch_id").alias("previous_batch_id"), "track_id")

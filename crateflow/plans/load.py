@@ -8,10 +8,11 @@ appends only new keys to each table, parents before children.
 Progress is recorded under ``<root>/_loads/<load_id>/``: the staged items
 and one marker per finished table. Restarting a load with the same
 ``load_id`` reuses the staged items and skips finished tables, so a stop at
-any point is recovered by running the load again. Keyed inserts filter out
-keys already stored, so even a table write that stopped after committing
-some files adds no duplicate keyed rows when it is redone; only rows with a
-null key, which never conflict, can be appended again.
+any point is recovered by running the load again. A load that runs through
+removes what it staged. Keyed inserts filter out keys already stored, so even
+a table write that stopped after committing some files adds no duplicate keyed
+rows when it is redone; only rows with a null key, which never conflict, can
+be appended again.
 """
 
 from __future__ import annotations
@@ -37,10 +38,11 @@ def _progress_dir(root: str, load_id: str) -> str:
     return f"{root.rstrip('/')}/_loads/{load_id}"
 
 
-def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` and read it back; reuse a finished write."""
+def _stage(spark: SparkSession, df: DataFrame, path: str, written: list[str]) -> DataFrame:
+    """Write ``df`` once to ``path`` and read it back; reuse a finished write. Adds what it writes to ``written``."""
     if not files.path_exists(spark, f"{path}/_SUCCESS"):
         df.write.mode("overwrite").parquet(path)
+        written.append(path)
     return spark.read.parquet(path)
 
 
@@ -67,26 +69,25 @@ def load_library(
     pages = feeds.open_feed(spark, landing, "track_pages")
     lookups = feeds.open_feed(spark, landing, "artist_lookups")
 
-    kept_listing = _stage(spark, feeds.playlist_listings(listings, max_playlists), f"{progress}/listings.parquet")
-    items = _stage(
-        spark,
-        normalize.flatten_track_items(pages, listings, lookups, max_playlists),
-        f"{progress}/items.parquet",
-    )
-
-    writes = 0
-    for table in schemas.WRITE_ORDER:
-        if tables is not None and table not in tables:
-            continue
-        marker = f"{progress}/{table}.done"
-        if files.path_exists(spark, marker):
-            continue
-        if stop_after_writes is not None and writes >= stop_after_writes:
+    wanted = [t for t in schemas.WRITE_ORDER if tables is None or t in tables]
+    wanted = [t for t in wanted if not files.path_exists(spark, f"{progress}/{t}.done")]
+    written: list[str] = []
+    kept_listing = items = None
+    if "playlists" in wanted:
+        kept_listing = _stage(spark, feeds.playlist_listings(listings, max_playlists), f"{progress}/listings.parquet", written)
+    if {*wanted} - {"playlists"}:
+        needed = lookups if "artists" in wanted else None
+        flat = normalize.flatten_track_items(pages, listings, needed, max_playlists)
+        items = _stage(spark, flat, f"{progress}/items.parquet", written)
+
+    for done, table in enumerate(wanted):
+        if stop_after_writes is not None and done >= stop_after_writes:
             raise LoadStopped(f"stopped before writing {table}")
         rows, order = normalize.offered_rows(table, kept_listing, items)
         insert_if_absent(spark, rows, root, table, order)
-        files.write_text(spark, marker, table)
-        writes += 1
+        files.write_text(spark, f"{progress}/{table}.done", table)
+    for path in written:  # a load that was stopped left its own; a later one has no claim on them
+        files.delete_own(spark, path)
     return table_counts(spark, root, tables)
 
 

@@ -140,7 +140,7 @@ def bridge_rows(items: DataFrame) -> DataFrame:
     return items.select(*ARRIVAL, "playlist_id", "track_id")
 
 
-def offered_rows(table: str, kept_listing: DataFrame, items: DataFrame) -> tuple[DataFrame, list[Column]]:
+def offered_rows(table: str, kept_listing: DataFrame | None, items: DataFrame | None) -> tuple[DataFrame, list[Column]]:
     """Rows a load offers to ``table`` and the order in which they arrive."""
     if table == "playlists":
         return playlist_rows(kept_listing), [F.col("batch_id").asc(), F.col("playlist_pos").asc()]

@@ -1,4 +1,4 @@
-"""Declared schemas of the five library tables and the three landed feeds.
+"""Declared schemas of the five library tables and the four landed feeds.
 
 Schemas are declared, never inferred: a feed whose files do not fit its
 schema fails the read instead of silently changing column types.
@@ -133,10 +133,19 @@ ARTIST_LOOKUPS = _struct(
     ("payload", _struct(("genres", ArrayType(StringType(), True)))),
 )
 
+PAGE_ADDITIONS = _struct(
+    ("batch_id", LongType()),
+    ("playlist_id", StringType()),
+    ("page_no", LongType()),
+    ("fetched_at", TimestampType()),
+    ("payload", _struct(("items", ArrayType(_struct(("added_at", TimestampType())), True)))),
+)
+
 FEED_SCHEMAS: dict[str, StructType] = {
     "playlist_listings": PLAYLIST_LISTINGS,
     "track_pages": TRACK_PAGES,
     "artist_lookups": ARTIST_LOOKUPS,
+    "page_additions": PAGE_ADDITIONS,
 }
 
 # Columns identifying one API response in each feed.
@@ -144,4 +153,5 @@ FEED_KEYS: dict[str, tuple[str, ...]] = {
     "playlist_listings": ("batch_id",),
     "track_pages": ("batch_id", "playlist_id", "page_no"),
     "artist_lookups": ("batch_id", "artist_id", "seq"),
+    "page_additions": ("batch_id", "playlist_id", "page_no"),
 }

@@ -1,7 +1,7 @@
-"""Readers of the three landed feeds.
+"""Readers of the landed feeds.
 
 A feed holds one row per web-API response: playlist listings, pages of a
-playlist's tracks and artist genre lookups. Each is read with its declared
+playlist's tracks, artist genre lookups, and when a page's tracks were added. Each is read with its declared
 nested schema (Parquet, or JSON lines in ``FAILFAST`` mode, so a row that
 does not fit the schema fails the read instead of being guessed at).
 
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from crateflow import schemas
 from crateflow.operators.first_wins import first_per_key
 
+#: The feeds from which a load fills the library.
+LOADED_FEEDS = ("playlist_listings", "track_pages", "artist_lookups")
+
 
 def feed_path(landing: str, feed: str) -> str:
     return f"{landing.rstrip('/')}/{feed}.parquet"
@@ -109,6 +112,23 @@ def track_pages(pages: DataFrame, listings: DataFrame, max_playlists: int = 30)
     return kept.select("batch_id", "playlist_id", "page_no", item_count().alias("item_count"))
 
 
+def page_tracks(pages: DataFrame, kept_listing: DataFrame) -> DataFrame:
+    """The kept pages as ``track_ids`` in item order, and whether the page ``ends`` its playlist.
+
+    Far narrower than the payloads. Items without a track ID hold their place as null.
+    """
+    ids = F.transform("payload.items", lambda item: item["track"]["id"])
+    return kept_pages(pages, kept_listing).select(
+        "batch_id", "playlist_id", "page_no", F.col("payload.next").isNull().alias("ends"), ids.alias("track_ids")
+    )
+
+
+def complete_fetches(held: DataFrame) -> DataFrame:
+    """``playlist_id, batch_id`` of the fetches in :func:`page_tracks` that reached the playlist's end."""
+    ends = held.groupBy("playlist_id", "batch_id").agg(F.max_by("ends", "page_no").alias("ends"))
+    return ends.filter("ends").drop("ends")
+
+
 # ------------------------------------------------------------- lookups
 
 
@@ -162,6 +182,13 @@ WHERE NOT a.failed
 
 READ_TRACK_PAGES_SQL = KEPT_PAGE_KEYS_SQL
 
+COMPLETE_FETCHES_SQL = f"""
+SELECT l.playlist_id, l.batch_id
+FROM (SELECT batch_id, playlist_id, max(page_no) AS page_no FROM ({KEPT_PAGE_KEYS_SQL}) k GROUP BY 1, 2) l
+JOIN (SELECT DISTINCT batch_id, playlist_id, page_no FROM track_pages WHERE payload.next IS NULL) p
+  ON p.batch_id = l.batch_id AND p.playlist_id = l.playlist_id AND p.page_no = l.page_no
+"""
+
 READ_ARTIST_LOOKUPS_SQL = """
 SELECT batch_id, artist_id,
        (CASE WHEN payload.genres IS NOT NULL THEN len(payload.genres) END)::BIGINT AS genre_count,

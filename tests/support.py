@@ -7,7 +7,7 @@ import pathlib
 
 import duckdb
 
-FEEDS = ("playlist_listings", "track_pages", "artist_lookups")
+FEEDS = ("playlist_listings", "track_pages", "artist_lookups", "page_additions")
 TABLES = ("playlists", "playlist_tracks", "tracks", "albums", "artists")
 
 
