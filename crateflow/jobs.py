@@ -461,6 +461,13 @@ def recommend_tracks(spark: SparkSession, root: str) -> DataFrame:
     return ML.recommend_tracks(ML.membership_pairs(lib), lib.tracks)
 
 
+def forecast_track_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Popularity of each track 30 days after the last reading in the feeds."""
+    from crateflow.plans.forecast import forecast_track_popularity as run_forecast
+
+    return run_forecast(_credited_items(spark, root))
+
+
 def predict_missing_explicit(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import learn as ML
 
