@@ -91,7 +91,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def page_derivatives(spark: SparkSession, root: str) -> DataFrame:
     """Metadata and plain-text WARC records of every page."""
-    return derive_records(_table(spark, root, "pages"), captured_at="2024-01-01T00:00:00Z")
+    return derive_records(_table(spark, root, "pages"))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,8 @@ FILTER_SHIFT = np.uint64(44)
 PAIR_SLOTS = 1 << 20
 #: Words whose pieces a task remembers before it forgets those not in use.
 REMEMBERED_WORDS = 200_000
+#: Characters of a unit beyond which it is worth looking for further cuts.
+LONG_UNIT = 24
 #: Bytes of text that are encoded together, which bounds a task's memory.
 BLOCK_BYTES = 2_000_000
 
@@ -60,6 +62,12 @@ def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
     return out
 
 
+def _pairs(text: str) -> np.ndarray:
+    """A number for each two characters that stand side by side."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+    return codes[:-1] << 32 | codes[1:]
+
+
 class PieceModel:
     """The pieces of a byte-pair SentencePiece model, laid out for lookups in arrays."""
 
@@ -97,6 +105,7 @@ class PieceModel:
             self.tables[length] = keys[order], np.array([i for _, i in found], np.int64)[order]
             self.likely[(keys >> FILTER_SHIFT).astype(np.int64)] = True
         self.unit = unit_pattern(p for p, _ in reached)
+        self.touching = np.unique(np.concatenate([_pairs(p) for p, _ in reached]))
         self.known: dict[str, bytes] = {}
         self.slots: np.ndarray | None = None
 
@@ -209,9 +218,27 @@ class PieceModel:
                 out.extend([self.byte_ids[b] for b in word[end - 1].encode()] if self.byte_ids else [self.unknown_id])
         return out
 
+    def units(self, text: str) -> list[str]:
+        """``text`` in parts that no piece reaches across.
+
+        Long ones, as in scripts without spaces, are also cut between characters
+        that stand side by side in no piece.
+        """
+        found = self.unit.findall(SPACE + text.replace(" ", SPACE))
+        if max(map(len, found)) <= LONG_UNIT:
+            return found
+        parts = []
+        for unit in found:
+            if len(unit) <= LONG_UNIT:
+                parts.append(unit)
+            else:
+                cuts = (np.flatnonzero(~np.isin(_pairs(unit), self.touching)) + 1).tolist()
+                parts += map(unit.__getitem__, map(slice, [0, *cuts], [*cuts, len(unit)]))
+        return parts
+
     def encode(self, texts: list[str | None]) -> list[bytes | None]:
         """Piece IDs of each text as 32-bit numbers: none for an empty text, None for None."""
-        split = [self.unit.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [self.units(t) if t else [] for t in texts]
         present = {*chain.from_iterable(split)}
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {w: self.known[w] for w in present.intersection(self.known)}

@@ -55,10 +55,13 @@ def minimisers(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarr
     views = np.lib.stride_tricks.sliding_window_view(keys, window)
     at = np.unique(views.argmin(axis=1) + np.arange(len(views)))
     held = keys[at]
-    fresh = np.concatenate(([True], held[1:] != held[:-1]))
-    since = at - at[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
-    step = since // window
-    stay = fresh | (np.diff(step, prepend=-1) != 0)
+    stay = np.concatenate(([True], held[1:] != held[:-1]))
+    again, kept = np.flatnonzero(~stay).tolist(), 0
+    for k in again:
+        if stay[k - 1]:
+            kept = at[k - 1]
+        # A position can go if the next one is near enough to the last that stayed.
+        stay[k] = k + 1 == len(at) or at[k + 1] - kept > window
     return at[stay], held[stay].view(np.int64)
 
 
@@ -228,6 +231,17 @@ def _common(a: str, b: str) -> Column:
     return F.when(first == 0, F.size(pairs)).otherwise(first - 1).cast("int")
 
 
+def _with_choice(rows: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``rows`` with ``chosen``: whether the row has the one text that counts where an ID comes with several."""
+    mark = F.xxhash64(text)
+    several = rows.groupBy(F.col(doc_id).cast("long").alias("several")).agg(F.min(mark).alias("least"), F.max(mark).alias("most"))
+    several = stored(several.filter("least < most").drop("most"), "ids-with-several-texts")
+    if several.isEmpty():
+        return rows.withColumn("chosen", F.lit(True))
+    joined = rows.join(several, F.col(doc_id).cast("long") == F.col("several"), "left")
+    return joined.withColumn("chosen", F.col("least").isNull() | (mark == F.col("least"))).drop("several", "least")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``doc_id, start_word, end_word, from_doc_id, from_word``: passages that stand in an earlier document too.
 
@@ -235,10 +249,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     equal to those of ``from_doc_id`` from ``from_word`` on; words are runs of
     characters other than ASCII white space. Passages that overlap or touch
     are joined into one row, which names the longest one's origin. Rows with a
-    null ID take no part; of rows that repeat an ID, one text counts. Texts
+    null ID take no part; where an ID comes with several texts, one of them counts. Texts
     that are null or too short hold no passages.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
+    texts = _with_choice(rows, "doc_id", "text").filter("chosen").select("doc_id", "text")
     suffixes = stored(texts.mapInArrow(_suffixes(min_words), SUFFIXES), "suffixes")
     span = min_words // 2 + 1
     matches, crowd = matching_suffixes(suffixes)
@@ -294,22 +309,22 @@ def cut_words(text: str | None, passages: list | None) -> str | None:
 def drop_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with each passage of ``repeated_passages`` left only in the first document that holds it.
 
-    All rows stay, also where little text is left. ``n_chars``, if there is
-    such a column, follows the text.
+    All rows stay, also where little text is left. Rows without an ID or a text
+    stay as they are, and so do other texts of an ID that comes with several.
+    ``n_chars``, if there is such a column, follows the text.
     """
-    found = repeated_passages(docs, min_words).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_list(F.struct("start_word", "end_word")).alias("_passages")
-    )
+    found = repeated_passages(docs, min_words).groupBy("doc_id").agg(F.collect_list(F.struct("start_word", "end_word")).alias("passages"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, passages: pd.Series) -> pd.Series:
         return pd.Series([cut_words(t, p) for t, p in zip(texts, passages, strict=True)], dtype=object)
 
-    joined = docs.join(found, F.col("doc_id") == F.col("_doc"), "left")
-    changed = F.col("_passages").isNotNull()
-    out = joined.withColumn("_text", F.when(changed, cut("text", "_passages")).otherwise(F.col("text")))
-    columns = {"text": F.col("_text")}
+    # The row travels as one column, so that none of its names can clash.
+    rows = _with_choice(docs.select(F.struct("*").alias("row")), "row.doc_id", "row.text")
+    joined = rows.join(found, F.when(F.col("chosen"), F.col("row.doc_id").cast("long")) == F.col("doc_id"), "left")
+    joined = joined.select("row", "passages", cut("row.text", "passages").alias("left"))
+    changed = F.col("passages").isNotNull()
+    new = {"text": F.col("left")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        columns["n_chars"] = F.when(changed, F.length("_text").cast(kind)).otherwise(F.col("n_chars"))
-    return out.select(*(columns.get(c, F.col(c)).alias(c) for c in docs.columns))
+        new["n_chars"] = F.length("left").cast(docs.schema["n_chars"].dataType)
+    return joined.select(*(F.when(changed, new[c]).otherwise(F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))

@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 
 HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 TITLE = re.compile(r"<title[^>]*>([^<]*)", re.I)
-LANGUAGE = re.compile(r"<html[^>]*?\slang\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\s[^>]*?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HEAD = re.compile(r"<head\b.*?(?:</head\s*>|(?=<body\b))", re.I | re.S)
+PAGE_TAG = re.compile(r"<html[^>]*>", re.I)
+LANGUAGE = re.compile(r"\slang\s*=\s*[\"']?([\w-]+)", re.I)
+LINK_TAG = re.compile(r"<a\s[^>]*>", re.I)
+ADDRESS = re.compile(r"href\s*=\s*", re.I)
+VALUE = re.compile(r"\"([^\"]*)\"|'([^']*)'|([^\s>]+)")
+HEAD, HEAD_END = re.compile(r"<head\b", re.I), re.compile(r"</head\s*>|(?=<body\b)", re.I)
 #: The one element of a head that holds text, besides those of ``HIDDEN``; pages may leave out the tags around the head.
-HEAD_TEXT = re.compile(r"<title\b[^>]*>(?:.*?</title\s*>|[^<]*)", re.I | re.S)
+HEAD_TEXT, HEAD_TEXT_END = re.compile(r"<title\b[^>]*>", re.I), re.compile(r"</title\s*>", re.I)
+LINE_TEXT = re.compile(r"[^<]*")
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 GAPS = re.compile(r"[^\S\n]+")
@@ -49,9 +53,33 @@ def one_line(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def without(page: str, opening: re.Pattern, closing: re.Pattern, unclosed: re.Pattern | None = None) -> str:
+    """``page`` without the elements from ``opening`` to ``closing``.
+
+    Where no end follows, only what ``unclosed`` matches goes with the opening
+    tag; without it the tag stays. Each end is looked for once, so the time is
+    in proportion to the page however its tags are broken.
+    """
+    parts, at, ends = [], 0, True
+    for start in opening.finditer(page):
+        if start.start() < at:
+            continue
+        end = closing.search(page, start.end()) if ends else None
+        ends = end is not None
+        end = end or (unclosed and unclosed.match(page, start.end()))
+        if end is None:
+            break
+        parts.append(page[at : start.start()])
+        at = end.end()
+    return "".join([*parts, page[at:]])
+
+
 def page_text(page: str) -> str:
     """The visible text of an HTML page, a line for each block."""
-    flat = TAG.sub("", BREAK.sub("\n", HEAD_TEXT.sub("", HEAD.sub("", page))))
+    page = without(page, HEAD, HEAD_END)
+    # Behind the last bracket no tag can end, and looking for one there would take long.
+    last = page.rfind(">") + 1
+    flat = TAG.sub("", BREAK.sub("\n", without(page[:last], HEAD_TEXT, HEAD_TEXT_END, LINE_TEXT))) + page[last:]
     lines = (line.strip() for line in GAPS.sub(" ", html.unescape(flat)).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -59,10 +87,17 @@ def page_text(page: str) -> str:
 def page_fields(page: str, address: str) -> str:
     """Title, language and outgoing links, in the form of WARC metadata fields."""
     fields = []
-    for name, pattern in (("title", TITLE), ("language", LANGUAGE)):
-        if (found := pattern.search(page)) and one_line(found[1]):
+    tags = page[: page.rfind(">") + 1]
+    title = TITLE.search(tags)
+    language = next(filter(None, (LANGUAGE.search(tag[0]) for tag in PAGE_TAG.finditer(tags))), None)
+    for name, found in (("title", title), ("language", language)):
+        if found and one_line(found[1]):
             fields.append(f"{name}: {one_line(found[1])}")
-    for found in LINK.finditer(page):
+    for tag in LINK_TAG.finditer(tags):
+        start = ADDRESS.search(page, *tag.span())
+        found = start and VALUE.match(page, start.end())
+        if not found:
+            continue
         link = one_line(found[1] or found[2] or found[3] or "")
         try:
             fields.append(f"outlink: {urljoin(address, link)} L a/@href")
@@ -71,11 +106,11 @@ def page_fields(page: str, address: str) -> str:
     return "".join(f"{f}\r\n" for f in fields)
 
 
-def derive_records(pages: DataFrame, captured_at: str) -> DataFrame:
+def derive_records(pages: DataFrame, captured_at: str | None = None) -> DataFrame:
     """Two rows of ``RECORDS`` for each row of ``pages(page_id, url, html)``.
 
     ``captured_at`` is the WARC-Date of pages without a ``captured_at`` column
-    of their own. A column ``record_id`` names the response; without it, or
+    of their own; where neither tells a date, it stays null. A column ``record_id`` names the response; without it, or
     where it is null, the identifier comes from the page's ID, address and
     payload. A null page counts as an empty one, and a null address stays
     null. Equal input rows give equal records.
@@ -86,7 +121,7 @@ def derive_records(pages: DataFrame, captured_at: str) -> DataFrame:
         F.regexp_replace("url", r"[\s\x00-\x1f]+", "%20").alias("url"),
         "html",
         own.get("record_id", F.lit(None).cast("string")).alias("response"),
-        F.coalesce(own.get("captured_at", F.lit(None)), F.lit(captured_at)).alias("date"),
+        F.coalesce(own.get("captured_at", F.lit(None)), F.lit(captured_at)).cast("string").alias("date"),
     )
 
     def derive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

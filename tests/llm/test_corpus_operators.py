@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from crateflow.llm.mixing import DOMAINS, copies, fit_rates, mix, mixing_rates
 from crateflow.llm.nearest import fitting_hash, nearest_neighbours
-from crateflow.llm.repeats import cut_words, drop_repeats, repeated_passages
+from crateflow.llm.repeats import cut_words, drop_repeats, minimisers, repeated_passages
 from crateflow.llm.sharding import balanced_shards
-from crateflow.llm.warc import derive_records, page_text, write_warc
+from crateflow.llm.warc import HIDDEN, derive_records, page_fields, page_text, write_warc
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +103,7 @@ def plain_repeats(texts, n):
 
 
 def test_repeats_in_documents(tables):
-    docs = tables("documents").filter(F.length("text") < 20000)
+    docs = tables("documents")
     texts = {r.doc_id: r.text for r in docs.collect()}
     want, got = plain_repeats(texts, 50), defaultdict(set)
     for r in repeated_passages(docs).collect():
@@ -304,3 +305,38 @@ def test_text_after_a_head_without_end():
         assert page_text(f'{start}<title>T</title><meta charset="utf-8"><link href="x"><p>All the <b>text</b>') == "All the text"
     assert page_text("<head><title>T</title><body>Text") == page_text("<head><title>T</title></head>Text") == "Text"
     assert page_text("<head><title>T<p>Text") == "Text"
+
+
+@pytest.mark.parametrize("markup", ["<a ", "<head ", "<title>", "<title ", "<html ", "<!-- ", "<script>", "<p ", "<a href=", "<a href='"])
+def test_broken_markup_takes_no_longer(markup):
+    page = markup * (1_000_000 // len(markup))
+    for text in (page, page + ">"):
+        start = time.process_time()
+        shown = HIDDEN.sub("", text)
+        page_text(shown), page_fields(shown, "http://a.example/")
+        assert time.process_time() - start < 5
+
+
+def test_links_with_brackets():
+    page = "<html class=x lang=en><a title='a<b' href=\"/x>y\">t</a><a name=z>u</a><a href=w"
+    assert page_fields(page, "http://a.example/") == "language: en\r\noutlink: http://a.example/x>y L a/@href\r\n"
+
+
+def test_every_window_holds_a_retained_position():
+    rng = np.random.default_rng(0)
+    for period in range(1, 41):
+        unit = rng.integers(1 << 60, size=period, dtype=np.uint64)
+        at, _ = minimisers(np.concatenate([np.tile(unit, 20), rng.integers(1 << 60, size=70, dtype=np.uint64), np.tile(unit, 9)]), 50)
+        assert np.diff(at).max() <= 25 and at[0] <= 24, period
+
+
+def test_repeats_where_an_id_has_several_texts(spark):
+    words = [f"w{i}" for i in range(400)]
+    shared = " ".join(words[:60])
+    rows = [(1, shared), (2, f"x {shared} y"), (2, "short"), (2, "short"), (3, None), (None, shared), (4, f"{shared} z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"passages": F.lit(1), "chosen": F.lit(2), "row": F.lit(3), "n_chars": F.length("text")})
+    out = drop_repeats(docs)
+    assert out.columns == docs.columns
+    got = sorted((r.doc_id or 0, r.text or "") for r in out.collect())
+    assert len(got) == 7 and (0, shared) in got and (1, shared) in got and (4, "z") in got and got.count((2, "short")) == 2
+    assert drop_repeats(docs.limit(0)).count() == 0

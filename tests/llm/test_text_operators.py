@@ -1,9 +1,12 @@
 """Text operators against plain versions of what they compute, and against the tokenizer libraries."""
 
 import os
+import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -184,3 +187,16 @@ def test_every_wording_is_found_inside_a_line():
 
 def test_tokenizer_folder_is_named():
     assert os.path.exists(piece_model_file())
+
+
+def test_pieces_of_text_without_spaces():
+    from sentencepiece import SentencePieceProcessor
+
+    rng = random.Random(4)
+    # Made up: 40,000 characters in a row, common and rare ones, with some Latin between them.
+    text = "".join(chr(rng.randrange(0x4E00, 0x5200)) if rng.random() < 0.9 else rng.choice(["。", "の", "abc", "12", "한국"]) for _ in range(40_000))
+    model, library = load_pieces(piece_model_file()), SentencePieceProcessor(model_file=piece_model_file())
+    start = time.process_time()
+    (ids,) = model.encode([text])
+    assert time.process_time() - start < 2
+    assert np.frombuffer(ids, "<i4").tolist() == library.encode(text)
