@@ -1,9 +1,9 @@
 """License notices and license texts inside documents.
 
 The words around each hint at a license are compressed once on their own and
-once with each possible license's wording as a Zstandard dictionary. The
-dictionary that saves most names the likeliest license. A comparison word by
-word then confirms it, or not.
+once with each template of a license as a Zstandard dictionary. The templates
+that save the largest shares name the likeliest licenses, and only those are
+compared word by word, which confirms one of them or none.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from difflib import SequenceMatcher
 from functools import cache
+from typing import NamedTuple
 
 import pandas as pd
 import zstandard
@@ -23,8 +24,10 @@ from crateflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_FORMS
 WORD = re.compile(r"[^\W_]+(?:[.\-][^\W_]+)*")
 #: The thorough search for matches matters for texts of a line.
 LEVEL = 19
-#: The largest savings whose licenses' wordings are compared first; several licenses can save the same.
-RANKED = 3
+#: Templates with the largest savings, whose wordings are compared; those of one family save nearly the same.
+RANKED = 6
+#: Words that a notice may hold besides its wording, as in "under the terms of".
+ADDED_WORDS = 3
 
 MATCH = "license string, first_line int, last_line int, saved_bytes int, wording string, missing_words array<string>, added_words array<string>"
 
@@ -45,80 +48,93 @@ HINT = _hint()
 HINT_PARTS = ("under", "licens", "licenc", "copyright", "permission", "redistribut", "public")
 
 
+class Template(NamedTuple):
+    """Wordings that state one license, and a compressor that knows them."""
+
+    license_id: str
+    wordings: list[str]
+    words: list[list[str]]
+    primed: zstandard.ZstdCompressor
+
+
+def template(license_id: str, wordings: list[str]) -> Template:
+    raw = zstandard.ZstdCompressionDict("\n".join(wordings).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    raw.precompute_compress(level=LEVEL)
+    return Template(license_id, wordings, [words_of(w) for w in wordings], zstandard.ZstdCompressor(dict_data=raw))
+
+
+class Match(NamedTuple):
+    """A stated license: sorted, the closest comes first. Words count from the start of the text."""
+
+    differ: int
+    shortness: int
+    license_id: str
+    wording: str
+    start: int
+    end: int
+    missing: list[str]
+    added: list[str]
+    template: Template
+
+
 class LicenseIndex:
-    """Wordings of each license, with a compressor for each."""
+    """Templates of all licenses: short notices, and longer texts."""
 
     def __init__(self) -> None:
-        self.wordings = {
-            license_id: [form.format(name) for name in names for form in NOTICE_FORMS] + list(LICENSE_TEXTS.get(license_id, ()))
-            for license_id, names in LICENSE_NAMES.items()
-        }
-        self.words = {i: [words_of(w) for w in wordings] for i, wordings in self.wordings.items()}
-        self.longest = max(len(words) for wordings in self.words.values() for words in wordings)
+        notices = [template(i, [form.format(name) for name in names for form in NOTICE_FORMS]) for i, names in LICENSE_NAMES.items()]
+        texts = [template(i, [text]) for i, wordings in LICENSE_TEXTS.items() for text in wordings]
+        #: Each kind with the words that its longest wording has.
+        self.kinds = [(max(len(w) for t in kind for w in t.words), kind) for kind in (notices, texts)]
         self.plain = zstandard.ZstdCompressor(level=LEVEL)
-        self.primed = {}
-        for license_id, wordings in self.wordings.items():
-            raw = zstandard.ZstdCompressionDict("\n".join(wordings).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.primed[license_id] = zstandard.ZstdCompressor(level=LEVEL, dict_data=raw)
-
-    def saved(self, block: str, license_id: str) -> int:
-        """The bytes that a license's wordings save when ``block`` is compressed."""
-        data = block.encode()
-        return len(self.plain.compress(data)) - len(self.primed[license_id].compress(data))
-
-    def possible(self, words: list[str], tolerance: float) -> dict[str, list[int]]:
-        """The wordings, by license and number, of which ``words`` hold enough."""
-        held, found = {*words}, {}
-        for license_id, wordings in self.words.items():
-            if numbers := [k for k, wording in enumerate(wordings) if sum(w not in held for w in wording) <= tolerance * len(wording)]:
-                found[license_id] = numbers
-        return found
-
-    def closest(self, words: list[str], license_id: str, numbers: list[int], tolerance: float) -> tuple | None:
-        """The wording out of ``numbers`` that differs least from a passage of ``words``.
-
-        Returns the differences, the wording's length and number, the passage
-        and the words missing and added; None if more than ``tolerance`` of
-        the wording's words differ.
+
+    def saved(self, block: bytes, template: Template) -> int:
+        """The bytes that a template saves when ``block`` is compressed."""
+        return len(self.plain.compress(block)) - len(template.primed.compress(block))
+
+    @staticmethod
+    def closest(words: list[str], template: Template, tolerance: float) -> Match | None:
+        """The template's wording that differs least from a passage of ``words``.
+
+        None if more than ``tolerance`` of a wording's words are missing, or as
+        many added; a few may always be added.
         """
         best = None
         whole = SequenceMatcher(None, "", words, autojunk=False)
-        for number in numbers:
-            wording = self.words[license_id][number]
+        for text, wording in zip(template.wordings, template.words, strict=True):
             whole.set_seq1(wording)
             anchor = whole.find_longest_match()
             if not anchor.size:
                 continue
             # The passage lies where the longest common part puts it, give or take the words that may differ.
-            slack = int(tolerance * len(wording))
-            low = max(0, anchor.b - anchor.a - slack)
-            near = words[low : anchor.b - anchor.a + len(wording) + slack]
+            may_miss = int(tolerance * len(wording))
+            may_add = max(ADDED_WORDS, may_miss)
+            low = max(0, anchor.b - anchor.a - may_add)
+            near = words[low : anchor.b - anchor.a + len(wording) + may_add]
             same = [m for m in SequenceMatcher(None, wording, near, autojunk=False).get_matching_blocks() if m.size]
             start, end = same[0].b, same[-1].b + same[-1].size
             kept_a = {k for m in same for k in range(m.a, m.a + m.size)}
             kept_b = {k for m in same for k in range(m.b, m.b + m.size)}
             missing = [w for k, w in enumerate(wording) if k not in kept_a]
             added = [near[k] for k in range(start, end) if k not in kept_b]
-            differ = len(missing) + len(added)
-            if differ <= tolerance * len(wording) and (best is None or (differ, -len(wording)) < best[:2]):
-                best = differ, -len(wording), number, low + start, low + end, missing, added
+            if len(missing) <= may_miss and len(added) <= may_add:
+                match = Match(len(missing) + len(added), -len(wording), template.license_id, text, low + start, low + end, missing, added, template)
+                best = min(best or match, match, key=lambda m: m[:3])
         return best
 
-    def stated(self, block: str, words: list[str], tolerance: float) -> tuple | None:
-        """The license that ``words``, those of ``block``, state most closely, and what ``closest`` tells from the wording's number on."""
-        possible = self.possible(words, tolerance)
-        if not possible:
-            return None
-        saved = {i: self.saved(block, i) for i in possible}
-        least = sorted({*saved.values()}, reverse=True)[:RANKED][-1]
-        for likely in (True, False):
-            options = []
-            for license_id, numbers in possible.items():
-                if (saved[license_id] >= least) == likely and (match := self.closest(words, license_id, numbers, tolerance)):
-                    options.append((*match[:2], -saved[license_id], license_id, *match[2:]))
-            if options:
-                return min(options, key=lambda o: o[:4])[3:]
-        return None
+    def stated(self, text: str, spans: list[tuple[int, int]], words: list[str], first: int, last: int, hint: int, tolerance: float) -> Match | None:
+        """The license that the words around number ``hint`` state, if any."""
+        ranked = []
+        for longest, templates in self.kinds:
+            start, end = max(first, hint - longest), min(last, hint + longest + ADDED_WORDS)
+            block = text[spans[start][0] : spans[end - 1][1]].encode()
+            alone = len(self.plain.compress(block))
+            ranked += [(1 - len(t.primed.compress(block)) / alone, start, end, t) for t in templates]
+        ranked.sort(key=lambda r: -r[0])
+        found = []
+        for _, start, end, likely in ranked[:RANKED]:
+            if match := self.closest(words[start:end], likely, tolerance):
+                found.append(match._replace(start=start + match.start, end=start + match.end))
+        return min(found, key=lambda m: m[:3], default=None)
 
     @staticmethod
     def hinted(text: str) -> bool:
@@ -135,26 +151,18 @@ class LicenseIndex:
         spans = [m.span() for m in WORD.finditer(low)]
         words, ends = [low[a:b] for a, b in spans], [b for _, b in spans]
         hints = sorted({bisect_left(ends, m.start() + 1) for m in HINT.finditer(low)})
-        reach = int(self.longest * (1 + tolerance)) + 1
         found, queue = [], [(0, len(words))]
         while queue:
             first, last = queue.pop()
-            at = bisect_left(hints, first)
-            while at < len(hints) and hints[at] < last:
-                # Holds every wording around this hint and those within reach.
-                start, end = max(first, hints[at] - reach), min(last, hints[at] + 2 * reach)
-                match = self.stated(text[spans[start][0] : spans[end - 1][1]], words[start:end], tolerance)
-                if match is None:
-                    at = bisect_left(hints, hints[at] + reach)
-                    continue
-                license_id, number, begin, stop, missing, added = match
-                begin, stop = start + begin, start + stop
-                passage = slice(spans[begin][0], spans[stop - 1][1])
-                lines = text.count("\n", 0, passage.start), text.count("\n", 0, passage.stop)
-                found.append((license_id, *lines, self.saved(text[passage], license_id), self.wordings[license_id][number], missing, added, begin))
-                # What stands before and after may state further licenses.
-                queue += [(start, begin), (stop, last)]
-                break
+            for hint in hints[bisect_left(hints, first) : bisect_left(hints, last)]:
+                if match := self.stated(text, spans, words, first, last, hint, tolerance):
+                    passage = slice(spans[match.start][0], spans[match.end - 1][1])
+                    lines = text.count("\n", 0, passage.start), text.count("\n", 0, passage.stop)
+                    saved = self.saved(text[passage].encode(), match.template)
+                    found.append((match.license_id, *lines, saved, match.wording, match.missing, match.added, match.start))
+                    # What stands before and after may state further licenses.
+                    queue += [(first, match.start), (match.end, last)]
+                    break
         return [row[:-1] for row in sorted(found, key=lambda row: row[-1])]
 
 
@@ -179,7 +187,8 @@ def licenses_in(text: str | Column, tolerance: float = 0.1) -> Column:
 def scan_licenses(docs: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """A row of ``MATCH`` for each license stated in ``docs(doc_id, text)``, with the document's ID.
 
-    Lines count from 0. At most ``tolerance`` of a wording's words may differ.
+    Lines count from 0. At most ``tolerance`` of a wording's words may be missing
+    or added, and up to three added in short notices.
     Documents that state no license have no row; repeated rows repeat theirs.
     """
     return docs.select("doc_id", F.explode(licenses_in("text", tolerance)).alias("m")).select("doc_id", "m.*")

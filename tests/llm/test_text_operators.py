@@ -12,7 +12,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from crateflow.llm.jobs import piece_model_file
-from crateflow.llm.license_scan import license_index, scan_licenses
+from crateflow.llm.license_scan import LicenseIndex, license_index, scan_licenses
+from crateflow.llm.licenses import LICENSE_NAMES, LICENSE_TEXTS, NOTICE_FORMS
 from crateflow.llm.line_quality import quality, train_line_model
 from crateflow.llm.pieces import decode_ids, encode_text, load_pieces
 from crateflow.llm.simhash import drop_near_duplicates, fingerprint_value, near_duplicate_groups
@@ -160,14 +161,12 @@ def test_licenses_in_documents(docs):
     assert want and got == Counter({(d, n, names[name]): c for (d, n, name), c in want.items()})
 
 
-def test_license_wordings():
+def test_license_texts():
     index = license_index()
-    for license_id, wordings in index.wordings.items():
-        text = f"Some code.\n\n{wordings[-1]}\n\nint main;"
-        found = index.scan(text)
+    for license_id, texts in LICENSE_TEXTS.items():
+        found = index.scan(f"Some code.\n\n{texts[0]}\n\nint main;")
         assert [f[0] for f in found] == [license_id], (license_id, found)
-    long = index.wordings["MIT"][-1]
-    changed = long.replace("free of charge", "without charge")
+    changed = LICENSE_TEXTS["MIT"][0].replace("free of charge", "without charge")
     assert index.scan(changed)[0][0] == "MIT" and index.scan(changed)[0][5:] == (["free", "of"], ["without"])
     assert not index.scan("You need a license to drive, and permission to park here.")
     two = "Released under the MIT License.\nLicensed under CC BY 4.0."
@@ -175,16 +174,48 @@ def test_license_wordings():
     assert index.scan(None) == index.scan("") == []
 
 
-def test_every_wording_is_found_inside_a_line():
-    index, prose = license_index(), "Children ran across green meadows while thunder rolled beyond distant hills. " * 8
-    for license_id, wordings in index.wordings.items():
-        for wording in wordings:
-            for text in (wording, f"{prose}{wording} {prose}"):
-                assert [f[0] for f in index.scan(text)] == [license_id], (license_id, wording)
-    two = f"{prose}\n{prose}Licensed under the MIT License. {prose}Available under CC BY 4.0. {prose}"
+#: How texts also put it, and the license they mean.
+LOOSE_NOTICES = {
+    "Licensed under the terms of the MIT license": "MIT",
+    "License: MIT": "MIT",
+    "Licensed under Apache 2.0.": "Apache-2.0",
+    "Licensed under the GPLv3.": "GPL-3.0",
+    "Licensed under the Mozilla Public License 2.0.": "MPL-2.0",
+    "Released under the Unlicense": "Unlicense",
+}
+PROSE = "Children ran across green meadows while thunder rolled beyond distant hills. " * 8
+
+
+def every_notice():
+    for license_id, names in LICENSE_NAMES.items():
+        for form in NOTICE_FORMS:
+            yield from ((form.format(name), license_id) for name in names)
+    yield from LOOSE_NOTICES.items()
+
+
+def test_every_notice_is_found_inside_a_line():
+    index = license_index()
+    wrong = [(t, i, index.scan(t)) for n, i in every_notice() for t in (n, f"{PROSE}{n} {PROSE}") if [f[0] for f in index.scan(t)] != [i]]
+    assert not wrong, (len(wrong), wrong[:5])
+    two = f"{PROSE}\n{PROSE}Licensed under the MIT License. {PROSE}Available under CC BY 4.0. {PROSE}"
     assert [f[:3] for f in index.scan(two)] == [("MIT", 1, 1), ("CC-BY-4.0", 1, 1)]
 
 
+def test_savings_decide_which_license_is_found():
+    index = LicenseIndex()
+    # Templates that know nothing save the same on every text.
+    index.kinds = [(n, [t._replace(primed=index.plain) for t in kind]) for n, kind in index.kinds]
+    found = [[f[0] for f in index.scan(n)] == [i] for n, i in every_notice()]
+    assert sum(found) < len(found) / 2
+
+
+def test_licenses_of_odd_rows(spark):
+    rows = [(1, "Licensed under the MIT License."), (1, "Licensed under the MIT License."), (None, "License: ISC"), (3, None), (4, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"license": F.lit("clash"), "m": F.lit(1)})
+    assert sorted((r.doc_id or 0, r.license) for r in scan_licenses(table).collect()) == [(0, "ISC"), (1, "MIT"), (1, "MIT")]
+    assert scan_licenses(table.limit(0)).count() == 0
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.exists(piece_model_file())
 
