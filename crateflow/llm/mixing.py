@@ -136,8 +136,8 @@ class MixPlan:
     wanted: list[int]
     targets: list[float]
     reached: list[float]
-    #: How much a share of each wanted domain lowers the rate.
-    prices: list[float]
+    #: The steps that led to the rates: how much each lowers a document of one wanted domain alone.
+    steps: list[np.ndarray]
 
     def kept(self, shares: str = "shares") -> Column:
         """Whether no domain without a target is likelier than all that have one."""
@@ -145,21 +145,35 @@ class MixPlan:
         others = [k for k in range(len(DOMAINS)) if k not in self.wanted]
         return best(self.wanted) >= best(others) if others else F.lit(True)
 
-    def parts(self, shares: str = "shares") -> list[Column]:
+    def parts(self, shares: str = "shares") -> Column:
         """The shares of the wanted domains, given that the document belongs to one of them."""
-        if len(self.wanted) == len(DOMAINS):
-            return [F.col(shares)[k] for k in self.wanted]
-        whole = sum((F.col(shares)[k] for k in self.wanted), F.lit(0.0))
-        return [F.col(shares)[k] / whole for k in self.wanted]
+        own = F.array(*(F.col(shares)[k] for k in self.wanted))
+        whole = F.aggregate(own, F.lit(0.0), lambda total, share: total + share)
+        return F.transform(own, lambda share: share / whole)
+
+    def rates(self, parts: str | Column) -> Column:
+        """``rate`` of documents with these parts, and ``ahead``, where the next gradient is taken."""
+        steps = self.steps
+
+        @F.pandas_udf("rate double, ahead double")
+        def of(rows: pd.Series) -> pd.DataFrame:
+            shares = np.stack(rows) if len(rows) else np.zeros((0, 1))
+            rate = ahead = np.ones(len(rows))
+            for number, step in enumerate(steps):
+                moved = np.maximum(0, ahead - shares @ step)
+                ahead = moved + number / (number + 3) * (moved - rate)
+                rate = moved
+            return pd.DataFrame({"rate": rate, "ahead": ahead})
+
+        return of(parts)
 
     def rate(self, shares: str = "shares") -> Column:
         """The rate of a document with these shares."""
-        lowered = sum((F.lit(p) * part for p, part in zip(self.prices, self.parts(shares), strict=True)), F.lit(0.0))
-        return F.when(self.kept(shares), F.greatest(F.lit(0.0), 1 - lowered)).otherwise(0.0)
+        return F.when(self.kept(shares), self.rates(self.parts(shares))["rate"]).otherwise(0.0)
 
 
-def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int = 60, tolerance: float = 1e-3) -> MixPlan:
-    """The rates nearest to 1 with which every domain meets its target.
+def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int = 200, tolerance: float = 1e-3) -> MixPlan:
+    """Rates of zero or more with which every domain meets its target.
 
     ``weights`` are the domains' target shares of all tokens. The total is set
     so that the domain with the largest weight keeps the tokens it has. Every
@@ -167,51 +181,37 @@ def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int =
     be met in expectation. Documents that most likely belong to such a domain
     get the rate 0, and the others are taken to belong to the remaining ones.
 
-    The rates with the least squared change, weighted by tokens, are 1 less a
-    price for each domain's share, cut off at zero. Newton's method finds the
-    prices; each step sums over all documents, and only the sums reach the
-    driver. Raises ``ValueError`` if a domain misses its target by more than
-    ``tolerance`` of that target.
+    Projected gradient descent on the squared errors of the domain totals, from
+    rates of 1: each step lowers a document's rate by the errors of its domains
+    and cuts it off at zero. A domain's error is scaled by its tokens in documents
+    that are still used, so rare domains move as fast as large ones. Each step
+    sums over all documents, and only the sums reach the driver. Raises
+    ``ValueError`` if a domain misses its target by more than ``tolerance`` of
+    that target.
     """
     wanted = [k for k, d in enumerate(DOMAINS) if weights.get(d, 0.0) > 0]
-    n = len(wanted)
-    plan = MixPlan(wanted, [], [], [0.0] * n)
-    kept = posteriors.filter(plan.kept()).select("mass", *(part.alias(f"s{k}") for k, part in enumerate(plan.parts())))
-
-    def sums(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Half the squared rates, the tokens by domain, and how these fall with the prices."""
-        lowered = sum((F.lit(float(p)) * F.col(f"s{k}") for k, p in enumerate(prices)), F.lit(0.0))
-        rated = kept.withColumn("rate", F.greatest(F.lit(0.0), 1 - lowered))
-        used, live = F.col("mass") * F.col("rate"), F.when(F.col("rate") > 0, F.col("mass")).otherwise(0.0)
-        terms = [used * F.col("rate") / 2, *(used * F.col(f"s{k}") for k in range(n))]
-        terms += [live * F.col(f"s{i}") * F.col(f"s{k}") for i in range(n) for k in range(n)]
-        row = np.array([x or 0.0 for x in rated.agg(*(F.sum(t).alias(f"t{k}") for k, t in enumerate(terms))).first()])
-        return row[0], row[1 : n + 1], row[n + 1 :].reshape(n, n)
-
-    prices = np.zeros(n)
-    squares, reached, slopes = sums(prices)
+    plan = MixPlan(wanted, [], [], [])
+    kept = posteriors.filter(plan.kept()).select("mass", plan.parts().alias("parts"))
+
+    def sums(*columns: Column) -> np.ndarray:
+        """The tokens of each domain, for each column of rates."""
+        rated = kept.select("mass", "parts", *(c.alias(f"r{n}") for n, c in enumerate(columns)))
+        terms = [F.sum(F.col("mass") * F.col(f"r{n}") * F.col("parts")[k]).alias(f"t{n}_{k}") for n in range(len(columns)) for k in range(len(wanted))]
+        return np.array([x or 0.0 for x in rated.agg(*terms).first()]).reshape(len(columns), -1)
+
+    (held,) = sums(F.lit(1.0))
     shares = np.array([weights[DOMAINS[k]] for k in wanted])
-    targets = shares * reached[shares.argmax()] / shares.max()
-    value = squares
-    for _ in range(max_steps):
-        if (abs(reached - targets) <= tolerance * targets).all() and (targets.any() or not reached.any()):
-            break
-        step = np.linalg.lstsq(slopes, reached - targets, rcond=1e-12)[0]
-        gain = step @ (reached - targets)
-        # Shorter steps where the full one overshoots.
-        for length in 0.5 ** np.arange(12):
-            ahead = prices + length * step
-            squares, reached_ahead, slopes_ahead = sums(ahead)
-            if squares + ahead @ targets <= value - 1e-4 * length * gain:
-                break
-        else:
-            break
-        prices, reached, slopes, value = ahead, reached_ahead, slopes_ahead, squares + ahead @ targets
-    if (abs(reached - targets) > tolerance * targets).any() or (reached.any() and not targets.any()):
-        names = [DOMAINS[k] for k in wanted]
-        raise ValueError(f"no rates give the domains {names} their targets {targets.tolist()}; the nearest found give {reached.tolist()}")
+    targets = shares * held[shares.argmax()] / shares.max()
+    reached = ahead = live = held
+    while (abs(reached - targets) > tolerance * targets).any() or (reached.any() and not targets.any()):
+        if len(plan.steps) == max_steps or not targets.any():
+            names = [DOMAINS[k] for k in wanted]
+            raise ValueError(f"no rates give the domains {names} their targets {targets.tolist()}; the nearest found give {reached.tolist()}")
+        plan.steps.append((ahead - targets) / np.maximum(live, 1e-300))
+        rated = plan.rates("parts")
+        reached, ahead, live = sums(rated["rate"], rated["ahead"], (rated["rate"] > 0).cast("double"))
     every = lambda values: [float(values[wanted.index(k)]) if k in wanted else 0.0 for k in range(len(DOMAINS))]
-    return MixPlan(wanted, every(targets), every(reached), prices.tolist())
+    return MixPlan(wanted, every(targets), every(reached), plan.steps)
 
 
 def copies(rate: Column, *key: Column) -> Column:
@@ -223,15 +223,21 @@ def copies(rate: Column, *key: Column) -> Column:
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).cast("int")
 
 
+def plan_for(model: DomainModel, posteriors: DataFrame, weights: dict[str, float]) -> MixPlan:
+    """The fitted rates; all are 1 if there were no labels to tell the domains apart."""
+    return fit_rates(posteriors, weights) if model.index else MixPlan([*range(len(DOMAINS))], [], [], [])
+
+
 def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``doc_id``, ``tokens``, the probability of each domain, ``rate`` and ``copies`` for each row.
 
     A null or empty text has no tokens and gets the rate of its domain shares.
-    Repeated rows are counted as often as they stand there.
+    Repeated rows are counted as often as they stand there. Without labels every
+    rate is 1.
     """
     model = train_domain_model(docs, labels)
     found = stored(model.posteriors(docs.select("doc_id", "text")).select("doc.doc_id", "mass", "shares"), "posteriors")
-    rate = fit_rates(found, weights).rate()
+    rate = plan_for(model, found, weights).rate()
     return found.select(
         "doc_id", F.col("mass").cast("long").alias("tokens"), *(F.col("shares")[k].alias(d) for k, d in enumerate(DOMAINS)), rate.alias("rate")
     ).withColumn("copies", copies(F.col("rate"), F.col("doc_id")))
@@ -241,6 +247,6 @@ def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float]) -> DataFr
     """The mixed corpus: each row of ``docs`` as often as its rate says, which may be never."""
     model = train_domain_model(docs, labels)
     found = stored(model.posteriors(docs).withColumn("doc_id", F.col("doc.doc_id")), "mixing")
-    rate = fit_rates(found, weights).rate()
+    rate = plan_for(model, found, weights).rate()
     times = found.select("doc", copies(rate, F.col("doc_id")).alias("times")).filter("times > 0")
     return times.select(F.explode(F.array_repeat("doc", F.col("times"))).alias("doc")).select("doc.*")

@@ -222,7 +222,8 @@ def test_mixing_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1, 0), (None, 0, 0), (2, None, None)], "doc_id long, quality int, toxic int")
     assert mixing_rates(docs, labels, {"good": 1.0}).count() == 4
     assert mix(docs, labels, {"good": 1.0}).count() == 4
-    assert mixing_rates(docs, labels.limit(0), {"good": 1.0}).count() == 4
+    for weights in ({"good": 1.0}, {"good": 0.85, "poor": 0.14, "toxic": 0.01}):
+        assert [r.rate for r in mixing_rates(docs, labels.limit(0), weights).collect()] == [1.0] * 4
     assert mix(docs.limit(0), labels, {"good": 1.0}).count() == 0
 
 
