@@ -28,7 +28,7 @@ DIMENSIONS = 3
 #: Steps of the curve's grid along each dimension, as a power of two.
 GRID_BITS = 16
 #: Words whose tokens a Python worker remembers, and characters that it encodes together.
-REMEMBERED = 3 << 18
+REMEMBERED = 1 << 19
 BLOCK_CHARACTERS = 1 << 20
 #: How the tokenizer cuts normalised text into the pieces that it encodes.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
