@@ -296,6 +296,13 @@ def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
     return run_repair(_lib(spark, root), new_work_dir(spark, "enforced"))
 
 
+def publish_library_release(spark: SparkSession, root: str) -> DataFrame:
+    """Load, refresh, enforce, fill and publish the stored library as a release; rows per table and stage."""
+    from crateflow.plans.release import publish_release
+
+    return publish_release(spark, root, root, new_work_dir(spark, "releases"))
+
+
 _TABLES = ("artists", "albums", "tracks", "playlists", "playlist_tracks")
 
 
