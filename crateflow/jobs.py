@@ -510,3 +510,10 @@ def stream_load_library(spark: SparkSession, root: str) -> DataFrame:
     copy = new_work_dir(spark, "streamed-library")
     copy_tables(spark, root, copy)
     return SL.stream_load(spark, root, copy, new_work_dir(spark, "stream-load"))
+
+
+def stream_fetch_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When the service failed, for how long and what it cost, from all four feeds read as streams."""
+    from crateflow.streaming import outages as O
+
+    return O.stream_fetch_outages(spark, root, new_work_dir(spark, "outages"))
