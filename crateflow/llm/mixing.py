@@ -169,7 +169,8 @@ class MixPlan:
 
     def rate(self, shares: str = "shares") -> Column:
         """The rate of a document with these shares."""
-        return F.when(self.kept(shares), self.rates(self.parts(shares))["rate"]).otherwise(0.0)
+        rate = self.rates(self.parts(shares))["rate"] if self.steps else F.lit(1.0)
+        return F.when(self.kept(shares), rate).otherwise(0.0)
 
 
 def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int = 200, tolerance: float = 1e-3) -> MixPlan:
