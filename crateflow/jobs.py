@@ -403,6 +403,13 @@ def artist_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return S.artist_cooccurrence(_lib(spark, root))
 
 
+def frequent_track_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of tracks that many playlists hold together, none of which can be extended."""
+    from crateflow.plans.track_sets import frequent_track_sets as find_sets
+
+    return find_sets(_lib(spark, root).playlist_tracks)
+
+
 def similar_playlists_minhash(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import similarity as S
 
