@@ -29,3 +29,21 @@ def _normalize_names(names: pd.Series) -> pd.Series:
 def normalized_name(c: Column) -> Column:
     """Column form of :func:`normalize_name_value`, evaluated in Arrow batches."""
     return _normalize_names(c)
+
+
+def plain_name_value(name: str | None) -> str | None:
+    """Accents and other marks dropped, lower case, outer white space removed, inner runs collapsed to one space."""
+    if name is None:
+        return None
+    letters = (c for c in unicodedata.normalize("NFD", name) if not unicodedata.category(c).startswith("M"))
+    return " ".join("".join(letters).lower().split())
+
+
+@pandas_udf(StringType())
+def _plain_names(names: pd.Series) -> pd.Series:
+    return names.map(plain_name_value, na_action="ignore")
+
+
+def plain_name(c: Column) -> Column:
+    """Column form of :func:`plain_name_value`, evaluated in Arrow batches."""
+    return _plain_names(c)

@@ -391,6 +391,13 @@ def duplicate_recordings(spark: SparkSession, root: str) -> DataFrame:
     return S.duplicate_recordings(_lib(spark, root))
 
 
+def duplicate_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Artists with nearly the same name, and whether their genres and titles say that they are one."""
+    from crateflow.plans.duplicate_artists import duplicate_artists as find_pairs
+
+    return find_pairs(_lib(spark, root))
+
+
 def playlist_overlap(spark: SparkSession, root: str) -> DataFrame:
     from crateflow.plans import similarity as S
 
