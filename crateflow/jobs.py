@@ -472,6 +472,13 @@ def artist_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return G.artist_pagerank(_credited_items(spark, root))
 
 
+def artist_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of artists who credit each other far more than they credit outsiders."""
+    from crateflow.plans.communities import artist_communities as find_communities
+
+    return find_communities(_credited_items(spark, root))
+
+
 # ----------------------------------------------------------------- models
 
 

@@ -70,6 +70,11 @@ def test_odd_tables(spark, odd):
             ids.setdefault(name, []).append(i)
     want = {(*sorted((a, b)), d) for x, y, d in similar_by_comparison(set(ids)) for a in ids[x] for b in ids[y]}
     want |= {(a, b, 0) for same in ids.values() for a in same for b in same if a < b}
+    genres = {i: {g.strip() for g in (min(found)[1][1] or "").split(",")} - {"", "Unknown Genre"} for i, found in rows.items()}
+    lib = open_library(spark, odd)
+    titles: dict[str, set] = {}
+    for r in lib.tracks.join(lib.albums.select("album_id", "artist_id"), "album_id").select("artist_id", "name").collect():
+        titles.setdefault(r.artist_id, set()).add(plain_name_value(r.name))
+    shared = [(a, b, d, len(genres[a] & genres[b]), len((titles.get(a, set()) & titles.get(b, set())) - {None, ""})) for a, b, d in want]
     got = jobs.duplicate_artists(spark, odd).collect()
-    assert sorted((r.artist_id_a, r.artist_id_b, r.name_distance) for r in got) == sorted(want)
-    assert {r.same_artist for r in got} == {True, False}
+    assert sorted(map(tuple, got)) == sorted((*pair, pair[3] + pair[4] >= 2) for pair in shared)
