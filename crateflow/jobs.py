@@ -289,6 +289,15 @@ def refresh_library(spark: SparkSession, root: str) -> DataFrame:
     return run_refresh(spark, root, work)
 
 
+def keep_analyses_current(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feeds into a copy of the stored library; what each run changed in artist reach and playlist diversity."""
+    from crateflow.plans.current import keep_analyses_current as run_update
+
+    work = new_work_dir(spark, "current")
+    copy_tables(spark, root, f"{work}/library")
+    return run_update(spark, root, f"{work}/library", f"{work}/analyses")
+
+
 def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Write the stored library without key violations, and the rows set aside; rows per table and outcome."""
     from crateflow.plans.repair import enforce_constraints as run_repair
