@@ -9,6 +9,7 @@ is joined once against an already narrowed table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crateflow.library import Library
 
@@ -29,6 +30,11 @@ def artists_named(lib: Library) -> DataFrame:
     return lib.artists.withColumnRenamed("name", "artist_name")
 
 
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The smallest row of each ``key``, compared column by column with nulls first, as enforced libraries keep it."""
+    return rows.groupBy(key).agg(F.min(F.struct(*rows.columns)).alias("_row")).select("_row.*")
+
+
 def track_artists(lib: Library, track_cols: list[str], artist_cols: list[str]) -> DataFrame:
     """Tracks inner-joined to their album and the album's artist.
 

@@ -97,3 +97,9 @@ def test_load_reports_all_tables(spark, small):
 def test_exploration_report_counts_its_results(spark, small):
     counts = {r[0]: r[1] for r in jobs.exploration_report(spark, small).collect()}
     assert counts["top_tracks"] == 10 and all(n >= 0 for n in counts.values())
+
+
+def test_repeated_keys_give_one_row(spark, odd):
+    for job, keys in ((jobs.membership_wide_view, ["playlist_id", "track_id"]), (jobs.hidden_gems, ["track_id"]), (jobs.top_tracks_per_playlist, ["playlist_id", "track_id"])):
+        rows = job(spark, odd)
+        assert rows.count() == rows.select(*keys).distinct().count() > 0
