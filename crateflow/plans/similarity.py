@@ -1,6 +1,6 @@
 """Similarity, co-occurrence and approximate per-group statistics.
 
-Pair searches count shared groups with a pruned self-join (see
+Pair searches count shared groups from lists of numbered members (see
 :mod:`crateflow.operators.pairs`) or narrow the pairs first with MinHash
 bands; per-playlist approximations use Spark's mergeable theta and KLL
 sketches, whose state per group is bounded whatever the group's size.
@@ -66,20 +66,12 @@ FROM n GROUP BY artist_id, normalized_name HAVING count(DISTINCT track_id) >= 2
 
 def playlist_overlap(lib: Library, min_shared: int = 5) -> DataFrame:
     """Pairs of playlists sharing at least ``min_shared`` tracks, with Jaccard."""
-    sets = _track_sets(lib)
-    sizes = sets.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = pair_counts(sets, "track_id", "playlist_id", min_shared, "playlist_id")
-    sa = sizes.select(F.col("playlist_id").alias("playlist_id_a"), F.col("n").alias("na"))
-    sb = sizes.select(F.col("playlist_id").alias("playlist_id_b"), F.col("n").alias("nb"))
-    return (
-        pairs.join(sa, "playlist_id_a")
-        .join(sb, "playlist_id_b")
-        .select(
-            "playlist_id_a",
-            "playlist_id_b",
-            F.col("shared").alias("shared_tracks"),
-            (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("jaccard"),
-        )
+    pairs = pair_counts(lib.playlist_tracks, "track_id", "playlist_id", min_shared, "playlist_id")
+    return pairs.select(
+        "playlist_id_a",
+        "playlist_id_b",
+        F.col("shared").alias("shared_tracks"),
+        (F.col("shared") / (F.col("groups_a") + F.col("groups_b") - F.col("shared"))).alias("jaccard"),
     )
 
 

@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from crateflow import jobs
 from crateflow.operators.pairs import pair_counts
 
 
@@ -34,3 +35,8 @@ def test_few_bytes_are_shuffled_for_each_pair(spark):
     counted = plan[plan.index("keys=[_x"):]
     # Between counting the pairs and unfolding the lists nothing is exchanged.
     assert "Exchange" not in counted[: counted.index("Generate explode")]
+
+
+def test_playlist_sizes_come_with_the_pairs(spark, small):
+    """The memberships of the library are read once, not again for the size of each playlist."""
+    assert not [f for f in jobs.playlist_overlap(spark, small).inputFiles() if "playlist_tracks.parquet" in f]
