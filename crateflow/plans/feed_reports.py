@@ -79,6 +79,14 @@ def batch_fetch_report(listings: DataFrame, pages: DataFrame, lookups: DataFrame
     )
     kept_listing = feeds.playlist_listings(listings, max_playlists)
     kept = kept_listing.groupBy("batch_id").agg(F.count(F.lit(1)).alias("kept_playlists"))
+    # A page is reduced to its numbers of items before anything is shuffled.
+    usable = F.size(F.filter("payload.items", lambda item: normalize.usable_track(item["track"])))
+    counts = F.struct(
+        F.col("payload.next").alias("next"),
+        F.coalesce(usable, F.lit(0)).alias("usable"),
+        (F.size(F.coalesce("payload.items", F.array())) - F.coalesce(usable, F.lit(0))).alias("unusable"),
+    )
+    pages = pages.select("batch_id", "playlist_id", "page_no", F.when(F.col("payload").isNotNull(), counts).alias("payload"))
     landed = (
         feeds.drop_redeliveries(pages, "track_pages")
         .groupBy("batch_id")
@@ -88,21 +96,17 @@ def batch_fetch_report(listings: DataFrame, pages: DataFrame, lookups: DataFrame
         )
     )
     kept_pg = feeds.kept_pages(pages, kept_listing)
-    pages_kept = kept_pg.groupBy("batch_id").agg(F.count(F.lit(1)).alias("pages_kept"))
-    entries = normalize.exploded_items(pages, listings, max_playlists)
-    usable = normalize.usable_track()
-    items = entries.filter(usable).groupBy("batch_id").agg(F.count(F.lit(1)).alias("items_kept"))
-    # Counted by page: a playlist that is listed twice in a run has its pages once.
-    unusable = F.filter("payload.items", lambda item: ~F.coalesce(normalize.usable_track(item["track"]), F.lit(False)))
-    skipped = kept_pg.groupBy("batch_id").agg(F.sum(F.size(F.coalesce(unusable, F.array()))).alias("items_skipped"))
+    # Skipped items count by page: a playlist that is listed twice in a run has its pages once.
+    pages_kept = kept_pg.groupBy("batch_id").agg(F.count(F.lit(1)).alias("pages_kept"), F.sum("payload.unusable").alias("items_skipped"))
+    listed = kept_pg.join(kept_listing.select("batch_id", "playlist_id"), ["batch_id", "playlist_id"])
+    items = listed.groupBy("batch_id").agg(F.sum("payload.usable").alias("items_kept"))
     failed_lookups = (
-        feeds.drop_redeliveries(lookups, "artist_lookups")
-        .filter(F.col("payload").isNull())
+        feeds.drop_redeliveries(lookups.filter(F.col("payload").isNull()), "artist_lookups")
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("lookups_failed"))
     )
     report = runs
-    for part in (kept, landed, pages_kept, items, skipped, failed_lookups):
+    for part in (kept, landed, pages_kept, items, failed_lookups):
         report = report.join(part, "batch_id", "left")
     return report.select(
         "batch_id",
