@@ -23,30 +23,25 @@ def _credit_lists(items: DataFrame) -> DataFrame:
     return items.select("track_id", ids.alias("ids")).filter(F.size("ids") > 0)
 
 
-def credited_artists(items: DataFrame) -> DataFrame:
-    """Every non-null artist ID credited on a usable item, once."""
-    return _credit_lists(items).select(F.explode("ids").alias("artist_id")).distinct()
-
-
-def _star_edges(items: DataFrame) -> DataFrame:
+def _star_edges(lists: DataFrame) -> DataFrame:
     """Each item's artists linked to its smallest artist: a star per item.
 
     A star keeps the same connectivity as linking every pair on the item,
     with one edge per credit instead of one per pair.
     """
-    lists = _credit_lists(items).select("ids").distinct()
-    return (
-        lists.select(F.col("ids")[0].alias("y"), F.explode(F.slice("ids", 2, 1 << 30)).alias("x"))
-        .distinct()
-    )
+    return lists.select(F.col("ids")[0].alias("y"), F.explode(F.slice("ids", 2, 1 << 30)).alias("x")).distinct()
 
 
 def artist_components(items: DataFrame) -> DataFrame:
-    """Every credited artist with its component's smallest ID and size."""
-    nodes = credited_artists(items)
-    roots = component_roots(_star_edges(items)).withColumnRenamed("node", "artist_id")
-    comp = nodes.join(roots, "artist_id", "left").select(
-        "artist_id", F.coalesce("component", "artist_id").alias("component_id")
+    """Every credited artist with its component's smallest ID and size.
+
+    The different credit lists are stored, so the items are read once.
+    """
+    lists = stored(_credit_lists(items).select("ids").distinct(), "credits")
+    nodes = lists.select(F.explode("ids").alias("artist_id")).distinct()
+    roots = component_roots(_star_edges(lists)).withColumnRenamed("node", "artist_id")
+    comp = stored(
+        nodes.join(roots, "artist_id", "left").select("artist_id", F.coalesce("component", "artist_id").alias("component_id")), "components"
     )
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component_id").select("artist_id", "component_id", "component_size")
