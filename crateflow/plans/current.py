@@ -39,11 +39,11 @@ def _dated_tables(spark: SparkSession, landing: str, root: str, update: str, las
     """
     listings, pages, lookups = (feeds.open_feed(spark, landing, f).filter(F.col("batch_id") <= newest) for f in feeds.LOADED_FEEDS)
     kept = stored(feeds.playlist_listings(listings, max_playlists), "kept-listings")
-    items = stored(normalize.flatten_track_items(pages, listings, lookups, max_playlists), "items")
+    items = stored(normalize.flatten_track_items(pages, listings, None, max_playlists), "items")
     tables = {}
     for table, schema in schemas.TABLE_SCHEMAS.items():
         keys = schemas.PRIMARY_KEYS[table]
-        rows, order = normalize.offered_rows(table, kept, items)
+        rows, order = normalize.offered_rows(table, kept, items, lookups)
         if last is not None:
             rows = rows.filter(reduce(Column.__and__, [F.col(k).isNotNull() for k in keys]) | (F.col("batch_id") > last))
         held = read_table(spark, root, table)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from crateflow import schemas
 from crateflow.library import read_table
 from crateflow.plans import normalize
+from crateflow.session import stored
 from crateflow.sources import feeds, files
 from crateflow.sources.tables import create_tables, insert_if_absent
 
@@ -41,11 +42,17 @@ def _progress_dir(root: str, load_id: str) -> str:
 def _stage(spark: SparkSession, df: DataFrame, path: str, written: list[str]) -> DataFrame:
     """Write ``df`` once to ``path`` and read it back; reuse a finished write. Adds what it writes to ``written``."""
     if not files.path_exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         written.append(path)
     return spark.read.parquet(path)
 
 
+def landed_items(spark: SparkSession, landing: str, max_playlists: int = 30) -> DataFrame:
+    """The flattened items of the feeds under ``landing``, stored for a load and a refresh to share."""
+    listings, pages = (feeds.open_feed(spark, landing, f) for f in ("playlist_listings", "track_pages"))
+    return stored(normalize.flatten_track_items(pages, listings, None, max_playlists), "items")
+
+
 def load_library(
     spark: SparkSession,
     landing: str,
@@ -54,12 +61,14 @@ def load_library(
     load_id: str | None = None,
     tables: list[str] | None = None,
     stop_after_writes: int | None = None,
+    items: DataFrame | None = None,
 ) -> DataFrame:
     """Load the feeds under ``landing`` into the library at ``root``.
 
     Returns one row per table with its row count after the load. ``tables``
     limits the load to some tables; ``stop_after_writes`` stops the load
-    after that many table writes to rehearse a restart.
+    after that many table writes to rehearse a restart. ``items`` are the
+    :func:`landed_items` if the caller has them already.
     """
     load_id = load_id or uuid.uuid4().hex
     progress = _progress_dir(root, load_id)
@@ -72,18 +81,17 @@ def load_library(
     wanted = [t for t in schemas.WRITE_ORDER if tables is None or t in tables]
     wanted = [t for t in wanted if not files.path_exists(spark, f"{progress}/{t}.done")]
     written: list[str] = []
-    kept_listing = items = None
+    kept_listing = None
     if "playlists" in wanted:
         kept_listing = _stage(spark, feeds.playlist_listings(listings, max_playlists), f"{progress}/listings.parquet", written)
-    if {*wanted} - {"playlists"}:
-        needed = lookups if "artists" in wanted else None
-        flat = normalize.flatten_track_items(pages, listings, needed, max_playlists)
+    if items is None and {*wanted} - {"playlists"}:
+        flat = normalize.flatten_track_items(pages, listings, None, max_playlists)
         items = _stage(spark, flat, f"{progress}/items.parquet", written)
 
     for done, table in enumerate(wanted):
         if stop_after_writes is not None and done >= stop_after_writes:
             raise LoadStopped(f"stopped before writing {table}")
-        rows, order = normalize.offered_rows(table, kept_listing, items)
+        rows, order = normalize.offered_rows(table, kept_listing, items, lookups)
         insert_if_absent(spark, rows, root, table, order)
         files.write_text(spark, f"{progress}/{table}.done", table)
     for path in written:  # a load that was stopped left its own; a later one has no claim on them

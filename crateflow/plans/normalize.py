@@ -34,23 +34,48 @@ def usable_track(track: str | Column = "item.track") -> Column:
     return col.isNotNull() & any_field
 
 
-def exploded_items(pages: DataFrame, listings: DataFrame, max_playlists: int = 30) -> DataFrame:
-    """Every entry of every kept page with its arrival tuple (usable or not)."""
-    kept_listing = feeds.playlist_listings(listings, max_playlists)
-    kept = feeds.kept_pages(pages, kept_listing)
-    positions = kept_listing.select("batch_id", "playlist_id", "playlist_pos")
-    items = kept.select(
-        "batch_id",
-        "playlist_id",
-        "page_no",
-        "fetched_at",
-        F.posexplode("payload.items").alias("item_pos", "item"),
-    )
-    return items.join(positions, ["batch_id", "playlist_id"])
+def _first_artist(track: Column) -> Column:
+    return F.get(track["artists"], 0)
+
+
+#: What a flat row can take from the track of its item.
+TRACK_COLUMNS = {
+    "track_id": lambda track: track["id"],
+    "track_name": lambda track: track["name"],
+    "popularity": lambda track: track["popularity"],
+    "duration_ms": lambda track: track["duration_ms"],
+    "explicit": lambda track: track["explicit"],
+    "album_id": lambda track: track["album"]["id"],
+    "album_name": lambda track: track["album"]["name"],
+    "release_date": lambda track: track["album"]["release_date"],
+    "artist_id": lambda track: _first_artist(track)["id"],
+    "artist_name": lambda track: _first_artist(track)["name"],
+    "artists": lambda track: track["artists"],
+}
+
+
+def _with_flat_items(pages: DataFrame, columns: list[str]) -> DataFrame:
+    """``pages`` whose payload holds only the usable items, as flat structs of ``columns``.
+
+    Done before pages are shuffled, so that the rest of a payload never is.
+    """
+
+    def flat(item: Column, place: Column) -> Column:
+        fields = [TRACK_COLUMNS[c](item["track"]).alias(c) for c in columns]
+        return F.when(usable_track(item["track"]), F.struct(place.cast("bigint").alias("item_pos"), *fields))
+
+    items = F.filter(F.transform("payload.items", flat), lambda item: item.isNotNull())
+    payload = F.when(F.col("payload").isNotNull(), F.struct(F.col("payload.next").alias("next"), items.alias("items")))
+    return pages.withColumn("payload", payload)
 
 
 def flatten_track_items(
-    pages: DataFrame, listings: DataFrame, lookups: DataFrame | None, max_playlists: int = 30, keep_artists: bool = False
+    pages: DataFrame,
+    listings: DataFrame,
+    lookups: DataFrame | None,
+    max_playlists: int = 30,
+    keep_artists: bool = False,
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """One flat row per usable playlist item.
 
@@ -59,37 +84,27 @@ def flatten_track_items(
     artist's first lookup in the same run, or '' when there is none; without
     ``lookups`` that column is left out and the feed is not read. With
     ``keep_artists`` the full credited-artist list and fetch time are kept
-    as well, for analyses of co-credits and feed growth.
+    as well, for analyses of co-credits and feed growth. ``columns`` limits what
+    is taken from the tracks (:data:`TRACK_COLUMNS`); the rest is not shuffled.
     """
-    items = exploded_items(pages, listings, max_playlists).filter(usable_track())
-    first_artist = F.get(F.col("item.track.artists"), 0)
-    flat = items.select(
-        "batch_id",
-        F.col("playlist_pos").cast("bigint").alias("playlist_pos"),
-        "page_no",
-        F.col("item_pos").cast("bigint").alias("item_pos"),
-        "playlist_id",
-        F.col("item.track.id").alias("track_id"),
-        F.col("item.track.name").alias("track_name"),
-        F.col("item.track.popularity").alias("popularity"),
-        F.col("item.track.duration_ms").alias("duration_ms"),
-        F.col("item.track.explicit").alias("explicit"),
-        F.col("item.track.album.id").alias("album_id"),
-        F.col("item.track.album.name").alias("album_name"),
-        F.col("item.track.album.release_date").alias("release_date"),
-        first_artist.getField("id").alias("artist_id"),
-        first_artist.getField("name").alias("artist_name"),
-        *([F.col("item.track.artists").alias("artists"), "fetched_at"] if keep_artists else []),
-    )
+    fields = [c for c in TRACK_COLUMNS if (c in columns if columns is not None else keep_artists or c != "artists")]
+    extra = ["fetched_at"] if keep_artists else []
+    kept_listing = feeds.playlist_listings(listings, max_playlists)
+    page = ["batch_id", "playlist_id", "page_no", *extra]
+    kept = feeds.kept_pages(_with_flat_items(pages, fields).select(*page, "payload"), kept_listing)
+    placed = kept.join(kept_listing.select("batch_id", "playlist_id", "playlist_pos"), ["batch_id", "playlist_id"])
+    flat = placed.select(*page, "playlist_pos", F.inline("payload.items")).select(*ARRIVAL, "playlist_id", *fields, *extra)
     if lookups is None:
         return flat
+    last = [c for c in ("artists", *extra) if c in flat.columns]
+    return with_genres(flat, lookups).select(*[c for c in flat.columns if c not in last], "genres", *last)
+
+
+def with_genres(items: DataFrame, lookups: DataFrame) -> DataFrame:
+    """``items`` with ``genres`` of the artist's first lookup in the same run, '' when there is none."""
     genres = feeds.artist_lookups(lookups).select("batch_id", "artist_id", F.col("genres").alias("_genres"))
-    joined = flat.join(genres, ["batch_id", "artist_id"], "left")
-    cols = [c for c in flat.columns if c != "artists" and c != "fetched_at"]
-    extra = ["artists", "fetched_at"] if keep_artists else []
-    return joined.select(
-        *[c for c in cols], F.coalesce(F.col("_genres"), F.lit("")).alias("genres"), *extra
-    )
+    joined = items.join(genres, ["batch_id", "artist_id"], "left")
+    return joined.select(*items.columns, F.coalesce(F.col("_genres"), F.lit("")).alias("genres"))
 
 
 FLATTENED_COLUMNS = (
@@ -132,19 +147,27 @@ def album_rows(items: DataFrame) -> DataFrame:
     return items.select(*ARRIVAL, "album_id", F.col("album_name").alias("name"), "release_date", "artist_id")
 
 
-def artist_rows(items: DataFrame) -> DataFrame:
-    return items.select(*ARRIVAL, "artist_id", F.col("artist_name").alias("name"), "genres")
+def artist_rows(items: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each artist's earliest item, and all without an artist ID. Only these are matched with their genres."""
+    rows = items.select(*ARRIVAL, "artist_id", F.col("artist_name").alias("name"))
+    firsts = first_per_key(rows.filter(F.col("artist_id").isNotNull()), ["artist_id"], arrival_order())
+    nameless = rows.filter(F.col("artist_id").isNull()).withColumn("genres", F.lit(""))
+    return with_genres(firsts, lookups).unionByName(nameless)
 
 
 def bridge_rows(items: DataFrame) -> DataFrame:
     return items.select(*ARRIVAL, "playlist_id", "track_id")
 
 
-def offered_rows(table: str, kept_listing: DataFrame | None, items: DataFrame | None) -> tuple[DataFrame, list[Column]]:
-    """Rows a load offers to ``table`` and the order in which they arrive."""
+def offered_rows(
+    table: str, kept_listing: DataFrame | None, items: DataFrame | None, lookups: DataFrame | None
+) -> tuple[DataFrame, list[Column]]:
+    """Rows a load offers to ``table`` and the order in which they arrive; only artists need ``lookups``."""
     if table == "playlists":
         return playlist_rows(kept_listing), [F.col("batch_id").asc(), F.col("playlist_pos").asc()]
-    builders = {"tracks": track_rows, "albums": album_rows, "artists": artist_rows, "playlist_tracks": bridge_rows}
+    if table == "artists":
+        return artist_rows(items, lookups), arrival_order()
+    builders = {"tracks": track_rows, "albums": album_rows, "playlist_tracks": bridge_rows}
     return builders[table](items), arrival_order()
 
 

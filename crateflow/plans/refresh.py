@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crateflow import schemas
 from crateflow.library import latest_version, read_folder
 from crateflow.plans import normalize
+from crateflow.plans.load import landed_items
 from crateflow.session import stored
 from crateflow.sources import feeds
 from crateflow.sources.tables import publish_version
@@ -73,7 +74,9 @@ def current_memberships(before: DataFrame, held: DataFrame) -> DataFrame:
     return rows.select(*before.columns, F.lit(False).alias("changed"), gone.alias("removed"))
 
 
-def refresh_library(spark: SparkSession, landing: str, root: str, max_playlists: int = 30) -> DataFrame:
+def refresh_library(
+    spark: SparkSession, landing: str, root: str, max_playlists: int = 30, items: DataFrame | None = None
+) -> DataFrame:
     """Bring the library at ``root`` up to the last values in the feeds under ``landing``.
 
     The feeds must have been loaded before. Playlists take name, owner and size
@@ -82,13 +85,14 @@ def refresh_library(spark: SparkSession, landing: str, root: str, max_playlists:
     Genres come from an artist's last lookup that found any. A playlist that
     was fetched completely keeps only the tracks of its last complete fetch.
     Rows with a null key stay as they are; rows that share a key all change.
+    ``items`` are the :func:`crateflow.plans.load.landed_items` if the caller has them already.
 
     Returns ``table_name, rows_updated, rows_removed, row_count``. Refreshing
     again changes nothing.
     """
     listings, pages, lookups = (feeds.open_feed(spark, landing, f) for f in feeds.LOADED_FEEDS)
     listed = feeds.playlist_listings(listings, max_playlists)
-    items = stored(normalize.flatten_track_items(pages, listings, None, max_playlists), "refresh-items")
+    items = landed_items(spark, landing, max_playlists) if items is None else items
     report = []
     for table in schemas.WRITE_ORDER:
         number, folder = latest_version(spark, root, table)

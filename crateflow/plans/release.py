@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crateflow.library import POINTER, open_library
-from crateflow.plans.load import load_library, table_counts
+from crateflow.plans.load import landed_items, load_library, table_counts
 from crateflow.plans.quality import fill_missing_genres
 from crateflow.plans.refresh import refresh_library
 from crateflow.plans.repair import enforce_constraints
@@ -59,8 +59,9 @@ def publish_release(spark: SparkSession, landing: str, root: str, out: str, max_
     release, work = f"{out.rstrip('/')}/{name}", f"{out.rstrip('/')}/{name}/_work"
     copy_tables(spark, root, work)
     stored = table_counts(spark, root).withColumnRenamed("row_count", "stored_rows")
-    loaded = load_library(spark, landing, work, max_playlists).withColumnRenamed("row_count", "loaded_rows")
-    refreshed = refresh_library(spark, landing, work, max_playlists).select("table_name", F.col("row_count").alias("refreshed_rows"))
+    items = landed_items(spark, landing, max_playlists)
+    loaded = load_library(spark, landing, work, max_playlists, items=items).withColumnRenamed("row_count", "loaded_rows")
+    refreshed = refresh_library(spark, landing, work, max_playlists, items).select("table_name", F.col("row_count").alias("refreshed_rows"))
     outcomes = enforce_constraints(open_library(spark, work), release)
     kept = F.col("outcome") == "kept"
     judged = outcomes.groupBy("table_name").agg(

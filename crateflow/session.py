@@ -64,5 +64,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     it runs the plan once, and columns can still be pruned when it is read.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

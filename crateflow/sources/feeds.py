@@ -118,8 +118,11 @@ def page_tracks(pages: DataFrame, kept_listing: DataFrame) -> DataFrame:
     Far narrower than the payloads. Items without a track ID hold their place as null.
     """
     ids = F.transform("payload.items", lambda item: item["track"]["id"])
+    # Narrowed before the shuffle that decides which pages are kept.
+    narrow = F.when(F.col("payload").isNotNull(), F.struct(F.col("payload.next").alias("next"), ids.alias("track_ids")))
+    pages = pages.select("batch_id", "playlist_id", "page_no", narrow.alias("payload"))
     return kept_pages(pages, kept_listing).select(
-        "batch_id", "playlist_id", "page_no", F.col("payload.next").isNull().alias("ends"), ids.alias("track_ids")
+        "batch_id", "playlist_id", "page_no", F.col("payload.next").isNull().alias("ends"), "payload.track_ids"
     )
 
 
@@ -138,16 +141,15 @@ def artist_lookups(lookups: DataFrame) -> DataFrame:
     A failed first lookup stays failed: a later success in the same run
     never repairs it. Genres are comma-joined in list order; '' when none.
     """
-    firsts = first_per_key(
-        lookups.filter(F.col("artist_id").isNotNull()), ["batch_id", "artist_id"], [F.col("seq").asc()]
-    )
     genres = F.col("payload.genres")
-    return firsts.select(
+    found = lookups.filter(F.col("artist_id").isNotNull()).select(
         "batch_id",
         "artist_id",
+        "seq",
         F.when(genres.isNotNull(), F.size(genres)).cast("bigint").alias("genre_count"),
         F.coalesce(F.array_join(genres, ","), F.lit("")).alias("genres"),
     )
+    return first_per_key(found, ["batch_id", "artist_id"], [F.col("seq").asc()]).drop("seq")
 
 
 # ------------------------------------------------ reference statements (DuckDB)

@@ -66,15 +66,14 @@ def _publish_with(spark: SparkSession, root: str, work: str, table: str, rows: D
 def refresh(spark: SparkSession, root: str, work: str, max_playlists: int = 30) -> None:
     """Bring the library at ``root`` to what all feeds staged so far make of it."""
     listings = _staged(spark, work, "playlist_listings")
-    items = normalize.flatten_track_items(
-        _staged(spark, work, "track_pages"), listings, _staged(spark, work, "artist_lookups"), max_playlists
-    )
+    lookups = _staged(spark, work, "artist_lookups")
+    items = normalize.flatten_track_items(_staged(spark, work, "track_pages"), listings, None, max_playlists)
     # Four tables read the items, which are worked out once.
     folder = f"{work}/items-{uuid.uuid4().hex}"
     items.write.parquet(folder)
     items = spark.read.schema(items.schema).parquet(folder)
     for table in schemas.WRITE_ORDER:
-        rows, order = normalize.offered_rows(table, feeds.playlist_listings(listings, max_playlists), items)
+        rows, order = normalize.offered_rows(table, feeds.playlist_listings(listings, max_playlists), items, lookups)
         _publish_with(spark, root, work, table, rows, order)
     files.delete_own(spark, folder)
 
