@@ -8,7 +8,7 @@ tree reduce. No playlist, track or label set passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -19,7 +19,7 @@ from crateflow.functions.columns import genre_list
 from crateflow.library import Library
 from crateflow.operators.first_wins import first_per_key
 from crateflow.operators.ranking import numbered_top, top_n_per_group
-from crateflow.session import checkpoint_dir, stored
+from crateflow.session import checkpoint_dir, new_work_dir, stored
 
 #: ALS takes playlist and track numbers up to this.
 MAX_ID = 2**31 - 1
@@ -158,7 +158,11 @@ def explicit_model(labelled: DataFrame, num_features: int = 1 << 18, reg: float
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True)
     train = tf.transform(labelled).select("features", F.col("explicit").cast("double").alias("label"))
     lr = LogisticRegression(regParam=reg, maxIter=max_iter, elasticNetParam=0.0)
-    return tf, lr.fit(train)
+    # A fitted model holds on to its session, which cannot be sent to executors once it has observed a query.
+    # One read back from storage does not.
+    path = new_work_dir(labelled.sparkSession, "explicit-model")
+    lr.fit(train).write().save(path)
+    return tf, LogisticRegressionModel.load(path)
 
 
 def score_explicit(tf: HashingTF, model, rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from crateflow.library import open_library
@@ -90,3 +90,12 @@ def test_explicit_predictions_cover_unlabelled_tracks_once(spark, odd):
         (F.col("probability") < 0) | (F.col("probability") > 1) | (F.col("explicit_pred") != (F.col("probability") >= 0.5))
     )
     assert bad.count() == 0
+
+
+def test_explicit_predictions_can_be_written_after_an_observed_query(spark, small, work):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    out = ML.predict_missing_explicit(open_library(spark, small))
+    out.write.parquet(f"{work}/predictions")
+    assert spark.read.parquet(f"{work}/predictions").count() == out.count()
