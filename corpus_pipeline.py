@@ -17,8 +17,8 @@ from crateflow.llm.repeats import drop_repeats
 from crateflow.llm.simhash import drop_near_duplicates
 from crateflow.session import stored
 
-#: Toxic text, and poor text that the quality rules let pass, leave the corpus.
-MIX_WEIGHTS = {"good": 1.0}
+#: Target shares of all tokens. Poor text that the quality rules let pass leaves the corpus.
+MIX_WEIGHTS = {"good": 0.98, "toxic": 0.02}
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def keep_passages_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Uses each document as often as the target weights ask for."""
-    return mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), MIX_WEIGHTS)
+    return mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), MIX_WEIGHTS, at_most=("toxic",))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

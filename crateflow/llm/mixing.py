@@ -173,7 +173,9 @@ class MixPlan:
         return F.when(self.kept(shares), rate).otherwise(0.0)
 
 
-def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int = 200, tolerance: float = 1e-3) -> MixPlan:
+def fit_rates(
+    posteriors: DataFrame, weights: dict[str, float], max_steps: int = 200, tolerance: float = 1e-3, at_most: tuple[str, ...] = ()
+) -> MixPlan:
     """Rates of zero or more with which every domain meets its target.
 
     ``weights`` are the domains' target shares of all tokens. The total is set
@@ -181,6 +183,7 @@ def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int =
     document has some probability for every domain, so a target of zero cannot
     be met in expectation. Documents that most likely belong to such a domain
     get the rate 0, and the others are taken to belong to the remaining ones.
+    A domain in ``at_most`` that has fewer tokens than its target keeps what it has.
 
     Projected gradient descent on the squared errors of the domain totals, from
     rates of 1: each step lowers a document's rate by the errors of its domains
@@ -203,6 +206,7 @@ def fit_rates(posteriors: DataFrame, weights: dict[str, float], max_steps: int =
     (held,) = sums(F.lit(1.0))
     shares = np.array([weights[DOMAINS[k]] for k in wanted])
     targets = shares * held[shares.argmax()] / shares.max()
+    targets = np.where([DOMAINS[k] in at_most for k in wanted], np.minimum(targets, held), targets)
     reached = ahead = live = held
     while (abs(reached - targets) > tolerance * targets).any() or (reached.any() and not targets.any()):
         if len(plan.steps) == max_steps or not targets.any():
@@ -224,9 +228,9 @@ def copies(rate: Column, *key: Column) -> Column:
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).cast("int")
 
 
-def plan_for(model: DomainModel, posteriors: DataFrame, weights: dict[str, float]) -> MixPlan:
+def plan_for(model: DomainModel, posteriors: DataFrame, weights: dict[str, float], at_most: tuple[str, ...] = ()) -> MixPlan:
     """The fitted rates; all are 1 if there were no labels to tell the domains apart."""
-    return fit_rates(posteriors, weights) if model.index else MixPlan([*range(len(DOMAINS))], [], [], [])
+    return fit_rates(posteriors, weights, at_most=at_most) if model.index else MixPlan([*range(len(DOMAINS))], [], [], [])
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float]) -> DataFrame:
@@ -244,10 +248,10 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, weights: dict[str, float])
     ).withColumn("copies", copies(F.col("rate"), F.col("doc_id")))
 
 
-def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as its rate says, which may be never."""
+def mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float], at_most: tuple[str, ...] = ()) -> DataFrame:
+    """The mixed corpus: each row of ``docs`` as often as its rate says (:func:`fit_rates`), which may be never."""
     model = train_domain_model(docs, labels)
     found = stored(model.posteriors(docs).withColumn("doc_id", F.col("doc.doc_id")), "mixing")
-    rate = plan_for(model, found, weights).rate()
+    rate = plan_for(model, found, weights, at_most).rate()
     times = found.select("doc", copies(rate, F.col("doc_id")).alias("times")).filter("times > 0")
     return times.select(F.explode(F.array_repeat("doc", F.col("times"))).alias("doc")).select("doc.*")
