@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as P
+from crateflow.llm.mixing import plan_for, train_domain_model
 
 #: Names that the operators use inside.
 CLASHES = ("doc", "shares", "mass", "row", "passages", "fp", "component_id", "key", "times")
@@ -43,3 +44,12 @@ def test_stages_take_effect(spark, docs, root):
     unique = kept["near duplicates"].filter("doc_id is not null")
     assert unique.count() == unique.select("doc_id").distinct().count() < docs.filter("doc_id is not null").count()
     assert kept["repeated passages"].count() == docs.count()
+
+
+def test_mixing_brings_toxic_text_to_its_target(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    model = train_domain_model(docs, labels)
+    good, _, toxic = range(3)
+    plan = plan_for(model, model.posteriors(docs), P.MIX_WEIGHTS, ("toxic",))
+    assert plan.steps
+    assert plan.reached[toxic] / (plan.reached[good] + plan.reached[toxic]) == pytest.approx(P.MIX_WEIGHTS["toxic"], rel=0.01)
