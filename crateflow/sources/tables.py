@@ -64,6 +64,14 @@ def new_rows_for(rows: DataFrame, stored: DataFrame, keys: list[str], order_by:
     return fresh.unionByName(nulls)
 
 
+def new_table_rows(table: str, rows: DataFrame, stored: DataFrame, order_by: list[Column]) -> DataFrame:
+    """The rows that an insert adds to ``table``, in its columns."""
+    columns, keys = schemas.TABLE_SCHEMAS[table].names, list(schemas.PRIMARY_KEYS[table])
+    if set(columns) == set(keys):  # rows with equal keys are equal, so it does not matter which came first
+        rows, order_by = rows.select(*keys), [F.col(keys[0])]
+    return new_rows_for(rows, stored, keys, order_by).select(*columns)
+
+
 def insert_if_absent(
     spark: SparkSession,
     rows: DataFrame,
@@ -76,11 +84,8 @@ def insert_if_absent(
     The earliest row by ``order_by`` wins among incoming rows and stored rows
     beat incoming ones. Returns nothing; the table is reopened by readers.
     """
-    schema = schemas.TABLE_SCHEMAS[table]
-    keys = list(schemas.PRIMARY_KEYS[table])
     _, folder = latest_version(spark, root, table)
-    stored = read_folder(spark, folder, table)
-    out = new_rows_for(rows, stored, keys, order_by).select(*schema.names)
+    out = new_table_rows(table, rows, read_folder(spark, folder, table), order_by)
     out.write.mode("append").parquet(folder)
     return None
 

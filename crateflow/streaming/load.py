@@ -33,7 +33,7 @@ from crateflow.library import latest_version, read_folder, versions_path
 from crateflow.plans import normalize
 from crateflow.plans.load import table_counts
 from crateflow.sources import feeds, files
-from crateflow.sources.tables import create_tables, new_rows_for, publish_version
+from crateflow.sources.tables import create_tables, new_table_rows, publish_version
 from crateflow.streaming.sources import drain, feed_stream
 
 FEED_ORDER = ("playlist_listings", "artist_lookups", "track_pages")
@@ -58,8 +58,7 @@ def _publish_with(spark: SparkSession, root: str, work: str, table: str, rows: D
     # Written first: should the job stop after publishing, the version is still known as its own.
     files.write_text(spark, record, "\n".join([base, folder, f"{versions_path(root, table)}/{name}"]))
     before = read_folder(spark, base, table)
-    columns = schemas.TABLE_SCHEMAS[table].names
-    added = new_rows_for(rows, before, list(schemas.PRIMARY_KEYS[table]), order).select(*columns)
+    added = new_table_rows(table, rows, before, order)
     publish_version(spark, root, table, before.unionByName(added), after=number, name=name)
 
 

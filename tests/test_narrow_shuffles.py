@@ -4,10 +4,15 @@ import pathlib
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from crateflow import jobs
+from crateflow.operators import components
+from crateflow.plans import communities, graph
 from crateflow.plans.load import landed_items, load_library
 from crateflow.plans.refresh import refresh_library
-from crateflow.sources.tables import copy_tables
+from crateflow.sources import feeds
+from crateflow.sources.tables import copy_tables, new_table_rows
 from support import rows_of
 
 
@@ -48,3 +53,14 @@ def test_load_and_refresh_can_share_the_items(spark, small, work, shared):
     items = landed_items(spark, small) if shared else None
     load_library(spark, small, work, items=items)
     assert rows_of(refresh_library(spark, small, work, items=items).collect()) == rows_of(jobs.refresh_library(spark, small).collect())
+
+
+def test_memberships_are_inserted_without_their_arrival(spark):
+    rows = spark.range(2000).select(
+        *(F.xxhash64("id", F.lit(c)).alias(c) for c in ("batch_id", "playlist_pos", "page_no", "item_pos")),
+        F.lit("p").alias("playlist_id"), F.when(F.col("id") > 1, F.col("id").cast("string")).alias("track_id"),
+    )
+    held = spark.createDataFrame([("p", "7"), ("q", "8")], "playlist_id string, track_id string")
+    new = new_table_rows("playlist_tracks", rows.unionByName(rows), held, [F.col("batch_id")])
+    assert shuffled_bytes(new) < 2000 * 4 * 8
+    assert new.count() == 1997 + 4  # each pair once, and every row without a track
