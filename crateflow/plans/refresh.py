@@ -17,7 +17,6 @@ from crateflow import schemas
 from crateflow.library import latest_version, read_folder
 from crateflow.plans import normalize
 from crateflow.plans.load import landed_items
-from crateflow.session import stored
 from crateflow.sources import feeds
 from crateflow.sources.tables import publish_version
 
@@ -63,13 +62,12 @@ def merge_latest(before: DataFrame, latest: DataFrame, key: str, keep: tuple[str
     return before.join(latest, key, "left").select(*columns, changed.alias("changed"), F.lit(False).alias("removed"))
 
 
-def current_memberships(before: DataFrame, held: DataFrame) -> DataFrame:
-    """``before`` with ``removed``: rows that the last complete fetch of their playlist no longer holds."""
-    complete = feeds.complete_fetches(held).groupBy("playlist_id").agg(F.max("batch_id").alias("batch_id"))
-    tracks = held.join(complete, ["playlist_id", "batch_id"], "left_semi").select("playlist_id", F.explode("track_ids").alias("track_id"))
-    tracks = tracks.filter("track_id is not null").distinct().withColumn("held", F.lit(True))
-    fetched = complete.select("playlist_id", F.lit(True).alias("fetched"))
-    rows = before.join(tracks, ["playlist_id", "track_id"], "left").join(fetched, "playlist_id", "left")
+def current_memberships(before: DataFrame, complete: DataFrame, items: DataFrame) -> DataFrame:
+    """``before`` with ``removed``: rows that the last fetch in ``complete`` of their playlist no longer holds."""
+    last = complete.groupBy("playlist_id").agg(F.max("batch_id").alias("batch_id"))
+    tracks = items.filter("track_id is not null").join(last, ["playlist_id", "batch_id"], "left_semi").select("playlist_id", "track_id")
+    fetched = last.select("playlist_id", F.lit(True).alias("fetched"))
+    rows = before.join(tracks.distinct().withColumn("held", F.lit(True)), ["playlist_id", "track_id"], "left").join(fetched, "playlist_id", "left")
     gone = F.col("fetched").isNotNull() & F.col("held").isNull() & F.col("track_id").isNotNull()
     return rows.select(*before.columns, F.lit(False).alias("changed"), gone.alias("removed"))
 
@@ -98,7 +96,7 @@ def refresh_library(
         number, folder = latest_version(spark, root, table)
         before = read_folder(spark, folder, table)
         if table == "playlist_tracks":
-            rows = current_memberships(before, stored(feeds.page_tracks(pages, listed), "refresh-pages"))
+            rows = current_memberships(before, feeds.complete_fetches(feeds.page_ends(pages, listed)), items)
         else:
             latest = latest_rows(table, listed, items, lookups)
             rows = merge_latest(before, latest, schemas.PRIMARY_KEYS[table][0], keep=("genres",))

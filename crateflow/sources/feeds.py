@@ -126,8 +126,15 @@ def page_tracks(pages: DataFrame, kept_listing: DataFrame) -> DataFrame:
     )
 
 
+def page_ends(pages: DataFrame, kept_listing: DataFrame) -> DataFrame:
+    """The kept pages without their items: only whether each ``ends`` its playlist."""
+    link = F.when(F.col("payload").isNotNull(), F.struct(F.col("payload.next").alias("next")))
+    kept = kept_pages(pages.select("batch_id", "playlist_id", "page_no", link.alias("payload")), kept_listing)
+    return kept.select("batch_id", "playlist_id", "page_no", F.col("payload.next").isNull().alias("ends"))
+
+
 def complete_fetches(held: DataFrame) -> DataFrame:
-    """``playlist_id, batch_id`` of the fetches in :func:`page_tracks` that reached the playlist's end."""
+    """``playlist_id, batch_id`` of the fetches in :func:`page_tracks` or :func:`page_ends` that reached the playlist's end."""
     ends = held.groupBy("playlist_id", "batch_id").agg(F.max_by("ends", "page_no").alias("ends"))
     return ends.filter("ends").drop("ends")
 

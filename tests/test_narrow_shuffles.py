@@ -55,6 +55,14 @@ def test_load_and_refresh_can_share_the_items(spark, small, work, shared):
     assert rows_of(refresh_library(spark, small, work, items=items).collect()) == rows_of(jobs.refresh_library(spark, small).collect())
 
 
+def test_complete_fetches_are_found_without_the_items(spark, small):
+    listings, pages = (feeds.open_feed(spark, small, f) for f in ("playlist_listings", "track_pages"))
+    kept = feeds.playlist_listings(listings)
+    ends, tracks = feeds.page_ends(pages, kept), feeds.page_tracks(pages, kept)
+    assert shuffled_bytes(ends) < shuffled_bytes(tracks) / 4
+    assert rows_of(ends.collect()) == rows_of(tracks.select(*ends.columns).collect())
+
+
 def test_memberships_are_inserted_without_their_arrival(spark):
     rows = spark.range(2000).select(
         *(F.xxhash64("id", F.lit(c)).alias(c) for c in ("batch_id", "playlist_pos", "page_no", "item_pos")),
