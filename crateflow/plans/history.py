@@ -88,11 +88,12 @@ def popularity_when_added(history: DataFrame, items: DataFrame) -> DataFrame:
     months = seen.groupBy("track_id", "month").agg(F.max("reading").alias("last"))
     asked = history.filter("added_at is not null").select("playlist_id", "track_id", F.col("added_at").alias("at"))
     asked = asked.select("playlist_id", "track_id", month, "at")
-    # One row per track and month: what was known when the month began.
+    # One row per track and month: what was known when the month began, and the track's last reading of all.
     both = months.unionByName(asked.select("track_id", "month", F.lit(None).cast(months.schema["last"].dataType).alias("last")).distinct())
     line = Window.partitionBy("track_id").orderBy("month")
     before = both.groupBy("track_id", "month").agg(F.max("last").alias("last")).select(
-        "track_id", "month", F.last("last", True).over(line.rowsBetween(Window.unboundedPreceding, -1)).alias("before")
+        "track_id", "month", F.last("last", True).over(line.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.max("last").over(Window.partitionBy("track_id")).alias("now"),
     )
     rows = asked.withColumn("reading", F.lit(None).cast(seen.schema["reading"].dataType)).unionByName(
         seen.withColumn("playlist_id", F.lit(None).cast("string"))
@@ -100,9 +101,8 @@ def popularity_when_added(history: DataFrame, items: DataFrame) -> DataFrame:
     # At the same moment the reading comes first.
     within = Window.partitionBy("track_id", "month").orderBy("at", F.col("reading").isNull()).rowsBetween(Window.unboundedPreceding, 0)
     found = rows.withColumn("then", F.last("reading", True).over(within)).filter("reading is null").join(before, ["track_id", "month"], "left")
-    now = seen.groupBy("track_id").agg(F.max("reading").alias("now"))
     then = F.coalesce("then", "before")
-    return found.join(now, "track_id", "left").select(
+    return found.select(
         "playlist_id", "track_id", F.col("at").alias("added_at"), then["popularity"].alias("popularity_then"), then["at"].alias("read_at"),
         F.col("now.popularity").alias("popularity_now"),
     )

@@ -72,3 +72,8 @@ def test_memberships_are_inserted_without_their_arrival(spark):
     new = new_table_rows("playlist_tracks", rows.unionByName(rows), held, [F.col("batch_id")])
     assert shuffled_bytes(new) < 2000 * 4 * 8
     assert new.count() == 1997 + 4  # each pair once, and every row without a track
+
+
+def test_additions_meet_their_readings_in_one_join(spark, small):
+    plan = jobs.popularity_when_added(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
