@@ -84,7 +84,8 @@ def weighted_pagerank(
     sum to 1.
 
     Each step is a join of the transition weights with the ranks and a
-    grouped sum, stored in the shared folder. One aggregate per
+    grouped sum, stored in the shared folder. The joins are merges: a broadcast
+    would collect the ranks on the driver again in every step. One aggregate per
     step yields both the largest change and the dangling mass that the
     next step spreads.
     """
@@ -102,7 +103,7 @@ def weighted_pagerank(
     dangling_mass = float(ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0)
     for _ in range(max_iter):
         flow = (
-            trans.join(ranks.select(F.col("artist_id").alias("b"), "rank"), "b")
+            trans.join(ranks.select(F.col("artist_id").alias("b"), "rank").hint("merge"), "b")
             .groupBy("a")
             .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
             .withColumnRenamed("a", "artist_id")
@@ -110,7 +111,7 @@ def weighted_pagerank(
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass / n))
         step = stored(
             ranks.select("artist_id", "dangling", F.col("rank").alias("old"))
-            .join(flow, "artist_id", "left")
+            .join(flow.hint("merge"), "artist_id", "left")
             .select("artist_id", "dangling", "old", new_rank.alias("rank")),
             "ranks",
         )

@@ -77,3 +77,20 @@ def test_memberships_are_inserted_without_their_arrival(spark):
 def test_additions_meet_their_readings_in_one_join(spark, small):
     plan = jobs.popularity_when_added(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+@pytest.mark.parametrize("module, job", [(graph, graph.weighted_pagerank)])
+def test_rounds_collect_no_nodes_on_the_driver(spark, monkeypatch, module, job):
+    plans, store = [], module.stored
+
+    def seen(df, purpose):
+        plans.append((purpose, df._jdf.queryExecution().executedPlan().toString()))
+        return store(df, purpose)
+
+    for m in (module, components):
+        monkeypatch.setattr(m, "stored", seen)
+    links = [("a", "b", 2), ("b", "c", 1), ("c", "d", 2)]
+    weights = spark.createDataFrame(links + [(b, a, w) for a, b, w in links], "a string, b string, w long")
+    assert job(spark.createDataFrame([(n,) for n in "abcd"], "artist_id string"), weights).count() == 4
+    rounds = [plan for purpose, plan in plans[2:] if purpose in ("ranks", "choices", "communities", "edges")]
+    assert rounds and not [plan for plan in rounds if "BroadcastHashJoin" in plan]
