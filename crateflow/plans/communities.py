@@ -4,7 +4,8 @@ Artists move to the neighbouring community that raises modularity most, then eac
 community becomes one node and the moves start again (Blondel et al., 2008). All
 artists of a round decide at once from stored tables, so only half of them, drawn
 by hash, may move in it: otherwise neighbours would keep changing places. Once that
-gains little, only moves that do not affect each other are made.
+gains little, only moves that do not affect each other are made. The joins of a round
+are merges: a broadcast would collect the communities on the driver again in every round.
 """
 
 from __future__ import annotations
@@ -23,11 +24,11 @@ def _choices(links: DataFrame, labels: DataFrame, total: float) -> DataFrame:
     ``own`` is what links it to its own community.
     """
     sizes = labels.groupBy("community").agg(F.sum("degree").alias("size"))
-    near = links.filter("a <> b").join(labels.select(F.col("node").alias("b"), "community"), "b").select(F.col("a").alias("node"), "community", "w")
+    near = links.filter("a <> b").join(labels.select(F.col("node").alias("b"), "community").hint("merge"), "b").select(F.col("a").alias("node"), "community", "w")
     # Staying is always a choice, also without a link into the own community.
     choices = near.unionByName(labels.select("node", "community", F.lit(0).alias("w"))).groupBy("node", "community").agg(F.sum("w").alias("w"))
     now = labels.select("node", "degree", "inner", F.col("community").alias("current"))
-    scored = choices.join(sizes, "community").join(now, "node").withColumn("stays", F.col("community") == F.col("current"))
+    scored = choices.join(sizes.hint("merge"), "community").join(now.hint("merge"), "node").withColumn("stays", F.col("community") == F.col("current"))
     others = F.col("size") - F.when(F.col("stays"), F.col("degree")).otherwise(0)
     gain = F.round(F.col("w") - F.col("degree") * others / F.lit(total), 9)
     chosen = scored.withColumn("gain", gain).groupBy("node", "degree", "inner", "current").agg(
@@ -53,7 +54,7 @@ def _moved_apart(choices: DataFrame) -> DataFrame:
     wanted = choices.filter("target <> current").select("node", "better", F.explode(F.array("current", "target")).alias("community"))
     first = wanted.groupBy("community").agg(F.max(F.struct("better", "node")).alias("first")).select("first.node")
     agreed = first.groupBy("node").agg((F.count(F.lit(1)) == 2).alias("agreed"))
-    return stored(_moved(choices.join(agreed, "node", "left"), F.coalesce("agreed", F.lit(False))), "communities")
+    return stored(_moved(choices.join(agreed.hint("merge"), "node", "left"), F.coalesce("agreed", F.lit(False))), "communities")
 
 
 def _move_nodes(links: DataFrame, total: float, least_gain: float) -> tuple[DataFrame, float]:
@@ -103,12 +104,12 @@ def communities(nodes: DataFrame, weights: DataFrame, least_gain: float = 0.002)
             else:
                 members = members.withColumnRenamed("community", "inner").join(moved.withColumnRenamed("node", "inner"), "inner").select("node", "community")
             members = stored(members, "members")
-            ends = [moved.select(F.col("node").alias(end), F.col("community").alias(f"to_{end}")) for end in "ab"]
+            ends = [moved.select(F.col("node").alias(end), F.col("community").alias(f"to_{end}")).hint("merge") for end in "ab"]
             merged = links.join(ends[0], "a").join(ends[1], "b").groupBy(F.col("to_a").alias("a"), F.col("to_b").alias("b")).agg(F.sum("w").alias("w"))
             links = stored(merged, "links")
         if members is not None:
             # Moves can leave a community in pieces; each piece is one of its own.
-            a, b = (members.select(F.col("node").alias(end), F.col("community").alias(f"in_{end}")) for end in "ab")
+            a, b = (members.select(F.col("node").alias(end), F.col("community").alias(f"in_{end}")).hint("merge") for end in "ab")
             inside = weights.filter("a > b").join(a, "a").join(b, "b").filter("in_a = in_b")
             roots = component_roots(inside.select(F.col("a").alias("x"), F.col("b").alias("y")))
     if roots is None:

@@ -79,7 +79,7 @@ def test_additions_meet_their_readings_in_one_join(spark, small):
     assert plan.count("Join ") == 1
 
 
-@pytest.mark.parametrize("module, job", [(graph, graph.weighted_pagerank)])
+@pytest.mark.parametrize("module, job", [(graph, graph.weighted_pagerank), (communities, communities.communities)])
 def test_rounds_collect_no_nodes_on_the_driver(spark, monkeypatch, module, job):
     plans, store = [], module.stored
 
