@@ -69,7 +69,7 @@ def refresh(spark: SparkSession, root: str, work: str, max_playlists: int = 30)
     items = normalize.flatten_track_items(_staged(spark, work, "track_pages"), listings, None, max_playlists)
     # Four tables read the items, which are worked out once.
     folder = f"{work}/items-{uuid.uuid4().hex}"
-    items.write.parquet(folder)
+    items.write.option("compression", "zstd").parquet(folder)
     items = spark.read.schema(items.schema).parquet(folder)
     for table in schemas.WRITE_ORDER:
         rows, order = normalize.offered_rows(table, feeds.playlist_listings(listings, max_playlists), items, lookups)
@@ -99,7 +99,8 @@ def stream_load(
     def stage(feed: str, refresh_after: bool):
         def handle(df: DataFrame, batch_id: int) -> None:
             files.write_text(spark, pending, "1")
-            feeds.drop_redeliveries(df, feed).write.mode("overwrite").parquet(f"{work}/landed/{feed}/mb={batch_id}")
+            # Copies may land in any micro-batch, so a refresh drops them, once it has narrowed the rows.
+            df.write.mode("overwrite").option("compression", "zstd").parquet(f"{work}/landed/{feed}/mb={batch_id}")
             if refresh_after and batch_id % refresh_every == 0:
                 refresh(spark, root, work, max_playlists)
                 files.write_text(spark, pending, "0")

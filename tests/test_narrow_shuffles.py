@@ -94,3 +94,11 @@ def test_rounds_collect_no_nodes_on_the_driver(spark, monkeypatch, module, job):
     assert job(spark.createDataFrame([(n,) for n in "abcd"], "artist_id string"), weights).count() == 4
     rounds = [plan for purpose, plan in plans[2:] if purpose in ("ranks", "choices", "communities", "edges")]
     assert rounds and not [plan for plan in rounds if "BroadcastHashJoin" in plan]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_load_library])
+def test_streamed_pages_are_not_shuffled_whole(spark, small, monkeypatch, job):
+    dropped, drop = [], feeds.drop_redeliveries
+    monkeypatch.setattr(feeds, "drop_redeliveries", lambda df, feed: dropped.append(feed) or drop(df, feed))
+    assert job(spark, small).count()
+    assert {*dropped} == {"playlist_listings"}
