@@ -122,20 +122,21 @@ def membership_counts(
     block = F.floor(F.col("batch_id") / F.lit(runs_per_folder)).cast("bigint")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        new = compact_pages(feeds.drop_redeliveries(df, "track_pages")).withColumn("run_block", block).persist()
-        # Appends may repeat on a replay; copies of a page are identical
-        # and kept_pages keeps one per page number. One file per folder of
-        # consecutive runs keeps the file count low.
+        new = compact_pages(df).withColumn("run_block", block).persist()
+        # Pages may be delivered again, and appends may repeat on a replay;
+        # copies of a page are identical and kept_pages keeps one per page
+        # number. One file per folder of consecutive runs keeps the file count low.
         new.repartition("run_block").write.mode("append").partitionBy("run_block").parquet(seen)
         touched = new.select("run_block", "batch_id", "playlist_id").distinct()
         # Joining on the folder column lets Spark read only touched folders.
         # A first batch without pages leaves nothing to infer a schema from.
         stored = spark.read.schema(new.schema).parquet(seen).join(touched, ["run_block", "batch_id", "playlist_id"], "left_semi")
-        kept = feeds.kept_pages(stored.drop("run_block"), touched)
+        kept = feeds.kept_pages(stored.drop("run_block"), touched).persist()
         pairs = kept.select("playlist_id", "batch_id", F.explode("payload.track_ids").alias("track_id")).distinct()
         runs = kept.filter(F.col("payload.usable_items") > 0).select("playlist_id", "batch_id").distinct()
         pairs.write.mode("overwrite").parquet(f"{work}/tracks/mb={batch_id}")
         runs.write.mode("overwrite").parquet(f"{work}/runs/mb={batch_id}")
+        kept.unpersist()
         new.unpersist()
 
     drain(feed_stream(spark, pages_path, "track_pages", max_files_per_trigger), handle, f"{work}/_checkpoint")

@@ -96,7 +96,7 @@ def test_rounds_collect_no_nodes_on_the_driver(spark, monkeypatch, module, job):
     assert rounds and not [plan for plan in rounds if "BroadcastHashJoin" in plan]
 
 
-@pytest.mark.parametrize("job", [jobs.stream_load_library])
+@pytest.mark.parametrize("job", [jobs.stream_load_library, jobs.stream_playlist_membership_counts])
 def test_streamed_pages_are_not_shuffled_whole(spark, small, monkeypatch, job):
     dropped, drop = [], feeds.drop_redeliveries
     monkeypatch.setattr(feeds, "drop_redeliveries", lambda df, feed: dropped.append(feed) or drop(df, feed))
