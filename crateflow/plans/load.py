@@ -85,8 +85,10 @@ def load_library(
     if "playlists" in wanted:
         kept_listing = _stage(spark, feeds.playlist_listings(listings, max_playlists), f"{progress}/listings.parquet", written)
     if items is None and {*wanted} - {"playlists"}:
-        flat = normalize.flatten_track_items(pages, listings, None, max_playlists)
-        items = _stage(spark, flat, f"{progress}/items.parquet", written)
+        # Only what the tables take from the items is shuffled and staged. A restart may ask for other tables.
+        fed = [t for t in schemas.WRITE_ORDER if t != "playlists" and (tables is None or t in tables)]
+        flat = normalize.flatten_track_items(pages, listings, None, max_playlists, columns=normalize.columns_for(fed))
+        items = _stage(spark, flat, f"{progress}/items-{'-'.join(fed)}.parquet", written)
 
     for done, table in enumerate(wanted):
         if stop_after_writes is not None and done >= stop_after_writes:

@@ -159,6 +159,20 @@ def bridge_rows(items: DataFrame) -> DataFrame:
     return items.select(*ARRIVAL, "playlist_id", "track_id")
 
 
+#: What the rows of each table take from the tracks of the items.
+TABLE_TRACK_COLUMNS = {
+    "tracks": ("track_id", "track_name", "album_id", "popularity", "duration_ms", "explicit"),
+    "albums": ("album_id", "album_name", "release_date", "artist_id"),
+    "artists": ("artist_id", "artist_name"),
+    "playlist_tracks": ("track_id",),
+}
+
+
+def columns_for(tables: list[str]) -> tuple[str, ...]:
+    """The track columns that items need for the rows of ``tables``."""
+    return tuple(c for c in TRACK_COLUMNS if any(c in TABLE_TRACK_COLUMNS[t] for t in tables))
+
+
 def offered_rows(
     table: str, kept_listing: DataFrame | None, items: DataFrame | None, lookups: DataFrame | None
 ) -> tuple[DataFrame, list[Column]]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crateflow import jobs
 from crateflow.operators import components
-from crateflow.plans import communities, graph
+from crateflow.plans import communities, graph, normalize
 from crateflow.plans.load import landed_items, load_library
 from crateflow.plans.refresh import refresh_library
 from crateflow.sources import feeds
@@ -102,3 +102,12 @@ def test_streamed_pages_are_not_shuffled_whole(spark, small, monkeypatch, job):
     monkeypatch.setattr(feeds, "drop_redeliveries", lambda df, feed: dropped.append(feed) or drop(df, feed))
     assert job(spark, small).count()
     assert {*dropped} == {"playlist_listings"}
+
+
+def test_a_load_of_one_table_shuffles_what_it_needs(spark, small, work, monkeypatch):
+    flat, flatten = [], normalize.flatten_track_items
+    monkeypatch.setattr(normalize, "flatten_track_items", lambda *a, **k: flat.append(flatten(*a, **k)) or flat[-1])
+    load_library(spark, small, work, tables=["artists"])
+    (items,) = flat
+    assert items.columns == [*normalize.ARRIVAL, "playlist_id", "artist_id", "artist_name"]
+    assert shuffled_bytes(items) < shuffled_bytes(flatten(*(feeds.open_feed(spark, small, f) for f in ("track_pages", "playlist_listings")), None)) / 2
