@@ -46,6 +46,8 @@ def _dated_tables(spark: SparkSession, landing: str, root: str, update: str, las
         rows, order = normalize.offered_rows(table, kept, items, lookups)
         if last is not None:
             rows = rows.filter(reduce(Column.__and__, [F.col(k).isNotNull() for k in keys]) | (F.col("batch_id") > last))
+        if {*keys} == {*schema.names}:  # of equal rows only the run matters, not the place in it
+            rows, order = rows.select(*keys, "batch_id"), [F.col("batch_id")]
         held = read_table(spark, root, table)
         new = new_rows_for(rows, held, list(keys), order).select(*schema.names, F.col("batch_id").alias("run"))
         new.write.parquet(f"{update}/rows/{table}")
@@ -89,11 +91,14 @@ def _updates(spark: SparkSession, out: str) -> list[tuple[int, str]]:
     return [(int(run), f"{out}/{name}") for run, name in records]
 
 
-def _add_rows(spark: SparkSession, root: str, update: str) -> None:
-    """Add an update's rows to the library; tables that are done already are left alone."""
+def _add_rows(spark: SparkSession, root: str, update: str, resumed: bool) -> None:
+    """Add an update's rows to the library; tables that are done already are left alone.
+
+    The library lacks all of them, unless the update is ``resumed`` after a stop.
+    """
     for table in schemas.WRITE_ORDER:
         if not files.path_exists(spark, f"{update}/{table}.done"):
-            insert_if_absent(spark, spark.read.parquet(f"{update}/rows/{table}"), root, table, [F.col("run").asc()])
+            insert_if_absent(spark, spark.read.parquet(f"{update}/rows/{table}"), root, table, [F.col("run").asc()], not resumed)
             files.write_text(spark, f"{update}/{table}.done", table)
 
 
@@ -113,7 +118,7 @@ def keep_analyses_current(spark: SparkSession, landing: str, root: str, out: str
     last = None
     if updates:
         last, update = updates[-1]
-        _add_rows(spark, root, update)
+        _add_rows(spark, root, update, resumed=True)
     runs = feeds.open_feed(spark, landing, "playlist_listings").select("batch_id")
     first, newest = (runs if last is None else runs.filter(F.col("batch_id") > last)).agg(F.min("batch_id"), F.max("batch_id")).first()
     if newest is None:
@@ -125,7 +130,7 @@ def keep_analyses_current(spark: SparkSession, landing: str, root: str, out: str
         changes = changes.filter(F.col("batch_id") != STORED)
     changes.write.parquet(f"{out}/{name}/changes")
     files.write_text(spark, f"{out}/updates/{len(updates) + 1:010d}{RECORDED}", f"{newest} {name}")
-    _add_rows(spark, root, f"{out}/{name}")
+    _add_rows(spark, root, f"{out}/{name}", resumed=False)
     return spark.read.schema(CHANGES).parquet(f"{out}/{name}/changes").filter(F.col("batch_id") != STORED)
 
 

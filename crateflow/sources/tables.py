@@ -78,14 +78,20 @@ def insert_if_absent(
     root: str,
     table: str,
     order_by: list[Column],
+    known_new: bool = False,
 ) -> int | None:
     """Append to ``table`` the rows whose primary key it does not hold yet.
 
     The earliest row by ``order_by`` wins among incoming rows and stored rows
     beat incoming ones. Returns nothing; the table is reopened by readers.
+    With ``known_new`` the caller has made sure that the rows are just those to
+    add, so they are appended as they are.
     """
     _, folder = latest_version(spark, root, table)
-    out = new_table_rows(table, rows, read_folder(spark, folder, table), order_by)
+    if known_new:
+        out = rows.select(*schemas.TABLE_SCHEMAS[table].names)
+    else:
+        out = new_table_rows(table, rows, read_folder(spark, folder, table), order_by)
     out.write.mode("append").parquet(folder)
     return None
 

@@ -78,3 +78,13 @@ def test_two_updates_and_a_stop_equal_one(spark, small, work, monkeypatch):
     reach = {(r.artist_id, r.playlist_count) for r in A.most_featured_artists_all(library).collect()}
     latest = current.values_after(spark, f"{work}/out", max(r[0] for r in whole)).filter("measure = 'playlist_count'")
     assert {(r.subject, r.value) for r in latest.collect()} == reach
+
+
+def test_new_rows_are_chosen_once_and_narrow(spark, small, monkeypatch):
+    offered, known_new = {}, []
+    choose, insert = current.new_rows_for, current.insert_if_absent
+    monkeypatch.setattr(current, "new_rows_for", lambda rows, held, keys, order: offered.update({tuple(keys): rows.columns}) or choose(rows, held, keys, order))
+    monkeypatch.setattr(current, "insert_if_absent", lambda *args: known_new.append(args[5:]) or insert(*args))
+    jobs.keep_analyses_current(spark, small)
+    assert offered["playlist_id", "track_id"] == ["playlist_id", "track_id", "batch_id"]
+    assert known_new == [(True,)] * len(TABLES)
