@@ -11,14 +11,15 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from crateflow.session import stored
 
@@ -27,74 +28,88 @@ BUCKETS = 256
 DIMENSIONS = 3
 #: Steps of the curve's grid along each dimension, as a power of two.
 GRID_BITS = 16
-#: Words whose tokens a Python worker remembers, and characters that it encodes together.
-REMEMBERED = 1 << 19
-BLOCK_CHARACTERS = 1 << 20
-#: How the tokenizer cuts normalised text into the pieces that it encodes.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+")
+#: Pieces of words whose tokens a Python worker remembers, and bytes of text that it encodes together.
+REMEMBERED = 1 << 20
+BLOCK_BYTES = 1 << 23
+#: How the tokenizer cuts normalised text into the pieces that it encodes; here, spaces between words are found too.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\p{White_Space}\p{L}\p{N}]+| ")
 TOKEN = np.dtype("<u4")
 
 
-class WordEncoder(dict):
-    """Tokens of words by a tokenizer that never joins words, as little-endian 32-bit numbers.
+def joined(rows: pa.Array, order: pa.Array | np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Binary ``rows`` taken in ``order``, and joined up to each of ``ends``."""
+    bounds = pa.array(np.concatenate([[0], ends]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, rows.take(pa.array(order))), pa.scalar(b"", rows.type))
 
-    Texts hold most words often, so each is encoded once, and so are the pieces
-    that words with other capitals or punctuation share. New pieces go through
-    the library together. It marks the token that ends a piece, which tells
-    them apart again.
+
+class WordEncoder:
+    """Tokens of texts by a tokenizer that never joins words, as little-endian 32-bit numbers.
+
+    Texts hold most words often, so each different word of a block is cut into
+    pieces once. Words with other capitals or punctuation share pieces, whose
+    tokens are remembered. New pieces go through the library together. It marks
+    the token that ends a piece, which tells them apart again.
     """
 
     def __init__(self, file: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
+        # The library gets pieces, which are normalised and cut already.
+        self.tokenizer.normalizer = normalizers.Sequence([])
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith("</w>")]] = True
-        self.pieces: dict[str, bytes] = {}
-
-    def _encoded(self, text: str) -> np.ndarray:
-        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN)
-
-    def _learn_pieces(self, pieces: list[str]) -> None:
-        ids = self._encoded(" ".join(pieces))
-        cuts = 4 * np.flatnonzero(self.ends[ids]) + 4
-        if len(cuts) != len(pieces):
-            raise ValueError("the vocabulary doesn't mark the ends of words")
-        raw, at = ids.tobytes(), cuts.tolist()
-        self.pieces.update(zip(pieces, map(raw.__getitem__, map(slice, [0, *at], at)), strict=True))
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encodes ``words`` that are not known yet."""
-        if len(self) + len(words) > REMEMBERED:
-            self.clear()
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        new = [*(words - self.keys())]
+        self._forget()
+
+    def _forget(self) -> None:
+        # A space has no tokens and is number 0, so it marks where a word ends.
+        self.numbers, self.tokens = {" ": 0}, pa.array([b""], pa.binary())
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encodes ``pieces`` that are not known yet."""
+        new = [*(pieces - self.numbers.keys())]
+        if len(self.numbers) + len(new) > REMEMBERED:
+            self._forget()
+            new = [*(pieces - self.numbers.keys())]
         if not new:
             return
+        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN)
+        cuts = np.flatnonzero(self.ends[ids]) + 1
+        if len(cuts) != len(new):
+            raise ValueError("the vocabulary doesn't mark the ends of words")
+        single = pa.array(ids).view(pa.binary(TOKEN.itemsize)).cast(pa.binary())
+        self.tokens = pa.concat_arrays([self.tokens, joined(single, np.arange(len(ids)), cuts)])
+        self.numbers.update(zip(new, range(len(self.numbers), len(self.tokens)), strict=True))
+
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
         # Each letter is lowered by itself; Python would lower a sigma by its place in the word.
-        plain = unicodedata.normalize("NFC", b" ".join(new).decode()).replace("\u03a3", "\u03c3").lower()
-        found = [(w,) if w.isalpha() else PIECE.findall(w) for w in plain.split(" ")]
-        if pieces := [*{*chain.from_iterable(found)} - self.pieces.keys()]:
-            self._learn_pieces(pieces)
-        self.update(zip(new, (b"".join(map(self.pieces.__getitem__, f)) for f in found), strict=True))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The tokens of each text. A few texts at a time are taken apart, which bounds the memory."""
-        split, size = [], 0
-        for at, text in enumerate(texts, 1):
-            split.append(text.encode().split())
-            size += len(text)
-            if size >= BLOCK_CHARACTERS or at == len(texts):
-                self.learn(set().union(*split))
-                yield from (b"".join(map(self.__getitem__, words)) for words in split)
-                split, size = [], 0
+        plain = unicodedata.normalize("NFC", " ".join([*words, ""])).replace("\u03a3", "\u03c3").lower()
+        found = PIECE.findall(plain)
+        self._learn({*found})
+        order = np.fromiter(map(self.numbers.__getitem__, found), np.int64, len(found))
+        return joined(self.tokens, order, np.flatnonzero(order == 0) + 1)
+
+    def encode(self, texts: list[str | None] | pa.Array) -> Iterator[bytes]:
+        """The tokens of each text; a null text has none. A few texts at a time are taken apart, which bounds the memory."""
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        blocks = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // BLOCK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
+        for start, end in pairwise(cuts):
+            split = pc.ascii_split_whitespace(texts.slice(start, end - start))
+            words = split.flatten().dictionary_encode()
+            tokens = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+            ends = np.cumsum(split.value_lengths().to_numpy(zero_copy_only=False))
+            yield from joined(tokens, words.indices, ends).to_pylist()
 
 
 @lru_cache(maxsize=1)
 def word_encoder(file: str) -> WordEncoder:
     return WordEncoder(file)
+
+
 def document_tokens(text: str | Column, tokenizer_file: str, end_token: int | None = None) -> Column:
     """Tokens of a text as little-endian 32-bit numbers, and ``place``, where its words put it in space.
 
@@ -107,7 +122,7 @@ def document_tokens(text: str | Column, tokenizer_file: str, end_token: int | No
 
     @F.arrow_udf("struct<tokens: binary, place: array<double>>")
     def of(texts: pa.Array) -> pa.Array:
-        tokens = [t + last for t in word_encoder(tokenizer_file).encode([t or "" for t in texts.to_pylist()])]
+        tokens = [t + last for t in word_encoder(tokenizer_file).encode(texts)]
         places = np.zeros((len(tokens), DIMENSIONS))
         for n, raw in enumerate(tokens):
             counts = np.bincount(bucket[np.frombuffer(raw, TOKEN) % len(bucket)], minlength=BUCKETS)

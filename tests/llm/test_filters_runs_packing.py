@@ -7,10 +7,12 @@ from collections import defaultdict
 from itertools import permutations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from crateflow.llm import packing
 from crateflow.llm.filter_audit import bit_counts, document_filters, filter_interactions
 from crateflow.llm.packing import TOKEN, hilbert_keys, pack_documents, word_encoder
 from crateflow.llm.periods import collapse, find_runs, periodic_runs
@@ -150,6 +152,18 @@ def test_words_encode_as_the_library_does():
     assert [*word_encoder(TOKENIZER).encode(texts)] == want
 
 
+def test_texts_encode_from_arrow_in_small_blocks(monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK_BYTES", 40)
+    monkeypatch.setattr(packing, "REMEMBERED", 12)
+    texts = [None, *(f"Word{i} word{i % 3}, other  {i}" for i in range(50)), None, ""]
+    plain = Tokenizer.from_file(TOKENIZER)
+    want = [np.array(plain.encode(t or "", add_special_tokens=False).ids, TOKEN).tobytes() for t in texts]
+    encoder = packing.WordEncoder(TOKENIZER)
+    assert [*encoder.encode(pa.array(texts))] == want
+    assert [*encoder.encode(pa.array(texts)[3:9])] == want[3:9]
+    assert [*encoder.encode(pa.array([], pa.string()))] == []
+
+
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(2)
     texts = {i: " ".join(rng.choices(["red", "blue", "tree", "engine", "seven"], k=rng.randint(0, 90))) for i in range(200)}
