@@ -93,11 +93,28 @@ def flatten_track_items(
     page = ["batch_id", "playlist_id", "page_no", *extra]
     kept = feeds.kept_pages(_with_flat_items(pages, fields).select(*page, "payload"), kept_listing)
     placed = kept.join(kept_listing.select("batch_id", "playlist_id", "playlist_pos"), ["batch_id", "playlist_id"])
-    flat = placed.select(*page, "playlist_pos", F.inline("payload.items")).select(*ARRIVAL, "playlist_id", *fields, *extra)
     if lookups is None:
-        return flat
+        return placed.select(*page, "playlist_pos", F.inline("payload.items")).select(*ARRIVAL, "playlist_id", *fields, *extra)
+    # Pages and their genres lie together by playlist. As a key, the page number would have whole pages shuffled again.
+    same_page = F.expr("p.batch_id = g.batch_id AND p.playlist_id = g.playlist_id AND p.page_no - g.page_no = 0")
+    matched = placed.alias("p").join(page_genres(pages, lookups).alias("g"), same_page, "left").select("p.*", "artist_genres")
+    flat = matched.select(*page, "playlist_pos", "artist_genres", F.inline("payload.items"))
     last = [c for c in ("artists", *extra) if c in flat.columns]
-    return with_genres(flat, lookups).select(*[c for c in flat.columns if c not in last], "genres", *last)
+    genres = F.coalesce(F.col("artist_genres")[F.col("artist_id")], F.lit("")).alias("genres")
+    return flat.select(*ARRIVAL, "playlist_id", *[c for c in fields if c not in last], genres, *last)
+
+
+def page_genres(pages: DataFrame, lookups: DataFrame) -> DataFrame:
+    """For each page, the ``artist_genres`` that its run found for the first artists of its items, by artist ID.
+
+    Artists without genres are left out. Rows lie together by run and playlist.
+    """
+    artists = F.array_distinct(F.transform("payload.items.track.artists", lambda credited: F.get(credited, 0)["id"]))
+    credited = pages.select("batch_id", "playlist_id", "page_no", F.explode(artists).alias("artist_id"))
+    genres = feeds.artist_lookups(lookups).filter("genres != ''").select("batch_id", "artist_id", "genres")
+    found = credited.join(genres, ["batch_id", "artist_id"]).repartition("batch_id", "playlist_id")
+    pairs = F.collect_set(F.struct("artist_id", "genres"))  # redelivered pages repeat them
+    return found.groupBy("batch_id", "playlist_id", "page_no").agg(F.map_from_entries(pairs).alias("artist_genres"))
 
 
 def with_genres(items: DataFrame, lookups: DataFrame) -> DataFrame:

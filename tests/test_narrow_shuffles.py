@@ -33,6 +33,20 @@ def shuffled_bytes(df) -> int:
     return total
 
 
+def shuffled_columns(df) -> list[str]:
+    """The columns of each exchange in the plan of ``df``."""
+    found, plans = [], [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind == "ShuffleExchangeExec":
+            found.append(plan.output().mkString(" "))
+        plans += [plan.children().apply(k) for k in range(plan.children().size())]
+    return found
+
+
 def test_fetch_report_shuffles_counts_of_pages(spark, small):
     pages = pathlib.Path(small, "track_pages.parquet").stat().st_size
     assert shuffled_bytes(jobs.batch_fetch_report(spark, small)) < pages / 2
@@ -43,6 +57,16 @@ def test_items_are_stored_without_genres(spark, small):
     assert "genres" not in landed_items(spark, small).columns
 
 
+def test_genres_are_found_without_shuffling_the_items_again(spark, small):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        columns = shuffled_columns(jobs.flatten_track_items(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len([c for c in columns if "payload" in c or "track_name" in c]) == 1
+
+
 def test_components_read_the_items_once(spark, small):
     assert not [f for f in jobs.artist_components(spark, small).inputFiles() if "track_pages" in f]
 
